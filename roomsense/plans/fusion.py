@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomsense.operators import decode, fuse
-from roomsense.session import use_utc
-from roomsense.sources.tables import FeedTables
-
-
-def _tables(spark: SparkSession, tables_dir: str) -> FeedTables:
-    use_utc(spark)
-    return FeedTables(spark, tables_dir)
+from roomsense.plans.common import tables as _tables
 
 
 def decode_humidity(spark: SparkSession, tables_dir: str) -> DataFrame:
