@@ -64,3 +64,9 @@ def fuse_sensors(spark: SparkSession, tables_dir: str, unit: str = "F") -> DataF
     """Merged Celsius rows per room and minute from the three feed tables."""
     t = _tables(spark, tables_dir)
     return fuse.fuse_sensors(t.pushes(), t.light_messages(), t.thermo_messages(), unit)
+
+
+def encode_json_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged rows plus their JSON message text."""
+    from roomsense.operators.envelopes import encode_json_rows as encode
+    return encode(fuse_sensors(spark, tables_dir))
