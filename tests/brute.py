@@ -149,3 +149,41 @@ def counter_of(df, columns=None) -> Counter:
     """Multiset of a Spark DataFrame's rows, floats normalised like ``norm``."""
     cols = columns or df.columns
     return Counter(tuple(norm(r[c]) for c in cols) for r in df.select(*cols).collect())
+
+
+def decoded_long(base: str) -> list[dict]:
+    """All decoded feed rows with arrival order and measures (brute force)."""
+    out = []
+    for r in rows(base, "feed_pushes"):
+        if r["route"] == "/api/moisturemate":
+            ts, room, h, hr = decode_push(r["body"], ["humidity", "humidity_ratio"])
+            out.append(dict(feed="humidity", room_id=room, timestamp=ts, arrival=r["received_at"],
+                            order=(r["received_at"], r["push_id"], 0, 0), humidity=h, humidity_ratio=hr))
+        elif r["route"] == "/api/carbonsense":
+            ts, room, c = decode_push(r["body"], ["co2"])
+            out.append(dict(feed="co2", room_id=room, timestamp=ts, arrival=r["received_at"],
+                            order=(r["received_at"], r["push_id"], 0, 0), co2=c))
+    for r in rows(base, "luxmeter_messages"):
+        room, ts, lvl = decode_light_value(r["value"])
+        out.append(dict(feed="light", room_id=room, timestamp=ts, arrival=r["broker_ts"],
+                        order=(r["broker_ts"], r["partition"], r["offset"], 0), light_level=lvl))
+    for r in rows(base, "thermo_messages"):
+        for line, ts, room, t in decode_thermo_value(r["value"]):
+            out.append(dict(feed="temperature", room_id=room, timestamp=ts, arrival=r["broker_ts"],
+                            order=(r["broker_ts"], r["partition"], r["offset"], line), temperature=t))
+    return out
+
+
+MEASURE_NAMES = ["humidity", "humidity_ratio", "co2", "light_level", "temperature"]
+
+
+def deduped(base: str) -> dict:
+    """(feed, room_id, timestamp) -> kept row, first arrival wins."""
+    best = {}
+    for r in decoded_long(base):
+        if r["room_id"] is None or r["timestamp"] is None:
+            continue
+        key = (r["feed"], r["room_id"], r["timestamp"])
+        if key not in best or r["order"] < best[key]["order"]:
+            best[key] = r
+    return best
