@@ -16,6 +16,20 @@ from roomsense.schemas import READING
 HISTORY_DEPTH = 15
 
 
+# Reference SQL (DuckDB) for the snapshot picks; strings compare byte-wise.
+LATEST_SNAPSHOT_SQL = """
+SELECT object_key, last_modified, body FROM thermo_objects
+WHERE right(object_key, 4) = '.csv' ORDER BY object_key DESC LIMIT 1
+"""
+LATEST_SNAPSHOT_PER_CONTROLLER_SQL = """
+SELECT prefix, object_key, last_modified, body FROM (
+  SELECT regexp_extract(object_key, '^(.*/)', 1) AS prefix, object_key, last_modified, body,
+         row_number() OVER (PARTITION BY regexp_extract(object_key, '^(.*/)', 1)
+                            ORDER BY object_key DESC) AS rn
+  FROM thermo_objects WHERE right(object_key, 4) = '.csv')
+WHERE rn = 1
+"""
+
 def light_readings(flat_light: DataFrame) -> DataFrame:
     """Distinct (room_id, timestamp, light_level) with a non-null key;
     repeated messages count once."""

@@ -8,6 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
+# Reference SQL (DuckDB) for the per-hub delivery report.
+DUPLICATE_DELIVERY_SQL = """
+SELECT sender, count(*) AS rows,
+       count(*) - count(DISTINCT push_id) AS duplicate_rows,
+       count(DISTINCT push_id) - count(DISTINCT (route, body)) AS resent
+FROM feed_pushes GROUP BY sender
+"""
+
 def duplicate_delivery_report(pushes: DataFrame) -> DataFrame:
     """Per sender: rows, rows landed twice (rows minus distinct push_id) and
     bodies resent under a new id (distinct push_id minus distinct (route, body))."""

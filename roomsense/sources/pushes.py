@@ -7,6 +7,22 @@ from pyspark.sql import DataFrame, functions as F
 from roomsense.schemas import PUSH_ROUTES
 
 
+# Reference SQL (DuckDB, tables as views) for the landed push tables.
+HUMIDITY_PUSHES_SQL = """
+SELECT push_id, received_at, 'humidity' AS feed, body
+FROM feed_pushes WHERE route = '/api/moisturemate'
+"""
+CO2_PUSHES_SQL = """
+SELECT push_id, received_at, 'co2' AS feed, body
+FROM feed_pushes WHERE route = '/api/carbonsense'
+"""
+ACCEPTED_PUSHES_SQL = """
+SELECT push_id,
+       CASE route WHEN '/api/moisturemate' THEN 'humidity' ELSE 'co2' END AS feed,
+       received_at, body
+FROM feed_pushes WHERE route IN ('/api/moisturemate', '/api/carbonsense')
+"""
+
 def _feed_of_route() -> F.Column:
     expr = None
     for route, feed in PUSH_ROUTES.items():
