@@ -44,3 +44,12 @@ def json_string_literal(text) -> Column:
     """The text as a JSON string literal (quoted and escaped)."""
     wrapped = F.to_json(F.array(_as_column(text)))
     return wrapped.substr(F.lit(2), F.length(wrapped) - 2)
+
+
+def bare_non_finite(json_text, numeric_fields: list[str]) -> Column:
+    """Rewrite quoted "NaN"/"Infinity"/"-Infinity" values of the given numeric
+    fields as bare JSON tokens (Spark's writer quotes them). Only key-value
+    pairs are touched: inside a string value the quotes would be escaped."""
+    names = "|".join(numeric_fields)
+    pattern = r'([{,])"(' + names + r')":"(NaN|Infinity|-Infinity)"'
+    return F.regexp_replace(_as_column(json_text), pattern, '$1"$2":$3')

@@ -207,3 +207,17 @@ def test_validate_rooms_job(spark, odd_dir, scratch_dir):
     for r in out:
         assert r["valid"] == (r["room_id"] in registered)
         assert r["error"] == (None if r["valid"] else f"Room {r['room_id']} not exists!")
+
+
+def test_json_rows_write_nan_as_bare_token(spark):
+    from datetime import datetime
+    from roomsense.operators.envelopes import encode_json_rows
+    from roomsense.sinks.messages import decode_merged_messages
+    df = spark.createDataFrame([(datetime(2024, 1, 1, 10), float("nan"), 1.0, None, 2.0, 0.5, 'x"NaN')],
+                               "date timestamp, Temperature double, Humidity float, Light float, CO2 float, "
+                               "HumidityRatio float, room_id string")
+    enc = encode_json_rows(df)
+    value = enc.first()["value"]
+    assert '"Temperature":NaN' in value and '"Light"' not in value
+    back = decode_merged_messages(enc).first()
+    assert back["Temperature"] != back["Temperature"] and back["room_id"] == 'x"NaN' and back["Light"] is None
