@@ -63,6 +63,27 @@ def decode_co2(pushes: DataFrame, keep: list[str] | None = None) -> DataFrame:
                               F.col("body"), schemas.CO2)
 
 
+def decode_pushes(pushes: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Humidity and CO2 pushes decoded in one pass over the pushes.
+
+    Columns: push_id, [keep...], feed ('humidity' or 'co2'), timestamp,
+    room_id, humidity, humidity_ratio, co2 (measures of the other feed are
+    null). Each body is parsed once against both records; the fields of each
+    feed follow exactly the rules of ``decode_humidity`` and ``decode_co2``.
+    """
+    keep = list(keep or [])
+    on_routes = pushes.where(F.col("route").isin(HUMIDITY_ROUTE, CO2_ROUTE))
+    parsed = parse_into_columns(on_routes, ["push_id", "route"] + keep, F.col("body"), schemas.PUSH_EITHER)
+    is_humidity = F.col("route") == F.lit(HUMIDITY_ROUTE)
+    return parsed.select(
+        "push_id", *keep,
+        F.when(is_humidity, F.lit("humidity")).otherwise(F.lit("co2")).alias("feed"),
+        "timestamp", "room_id",
+        F.when(is_humidity, F.col("humidity")).alias("humidity"),
+        F.when(is_humidity, F.col("humidity_ratio")).alias("humidity_ratio"),
+        F.when(~is_humidity, F.col("co2")).alias("co2"))
+
+
 def decode_light_nested(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Light messages as (partition, offset, room_id, measurements struct).
 

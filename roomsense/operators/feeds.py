@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from roomsense.operators.decode import (
-    decode_co2, decode_humidity, decode_light, decode_temperature_csv_messages)
+    decode_co2, decode_humidity, decode_light, decode_pushes, decode_temperature_csv_messages)
 
 MEASURES = {"humidity": "float", "humidity_ratio": "float", "co2": "float",
             "light_level": "float", "temperature": "float"}
@@ -47,6 +47,19 @@ def co2_long(pushes: DataFrame) -> DataFrame:
                  F.col("push_id").cast("string"), F.lit(0))
 
 
+def pushes_long(pushes: DataFrame) -> DataFrame:
+    """Humidity and CO2 pushes in the long shape from a single parse."""
+    rows = decode_pushes(pushes, keep=["received_at"])
+    cols = [F.col("feed")] + [F.col(c) for c in LONG_COLUMNS[1:]]
+    shaped = rows.select(
+        "feed", "room_id", "timestamp", F.col("received_at").alias("arrival"),
+        F.col("push_id").cast("bigint").alias("ord1"), F.lit(0).cast("bigint").alias("ord2"),
+        F.lit(0).cast("bigint").alias("ord3"), F.col("push_id").cast("string").alias("message_id"),
+        F.lit(0).alias("line"),
+        *[(F.col(m) if m in rows.columns else F.lit(None)).cast(t).alias(m) for m, t in MEASURES.items()])
+    return shaped.select(*cols)
+
+
 def light_long(messages: DataFrame) -> DataFrame:
     rows = decode_light(messages, keep=["broker_ts"])
     return _long(rows, "light", "broker_ts", [F.col("partition"), F.col("offset")],
@@ -62,8 +75,7 @@ def temperature_long(messages: DataFrame) -> DataFrame:
 def feed_readings(pushes: DataFrame, light_messages: DataFrame,
                   thermo_messages: DataFrame) -> DataFrame:
     """The four decoded feeds in one long table (see module docstring)."""
-    return (humidity_long(pushes)
-            .unionByName(co2_long(pushes))
+    return (pushes_long(pushes)
             .unionByName(light_long(light_messages))
             .unionByName(temperature_long(thermo_messages)))
 

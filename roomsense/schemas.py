@@ -29,6 +29,9 @@ TEMPERATURE = T.StructType([
     T.StructField("temperature", T.FloatType()),
 ])
 
+# Both push records in one, so one parse serves humidity and CO2 bodies.
+PUSH_EITHER = T.StructType(HUMIDITY.fields + [T.StructField("co2", T.FloatType())])
+
 # Light as the stream job declares it: room_id plus one nested reading.
 LIGHT = T.StructType([
     T.StructField("room_id", T.StringType()),
