@@ -10,10 +10,11 @@ def write_day_partitioned(df: DataFrame, path: str, day_col: str = "day") -> Non
 
     Dynamic partition overwrite: only the days present in ``df`` are replaced,
     other days stay untouched, so rerunning one day never doubles it. Rows are
-    clustered by day first so each day is written by few tasks (few files).
+    not regrouped by day: a day holds a large share of all rows, so every task
+    writes its own file for each day it holds, and the write stays as wide as
+    the upstream stage.
     """
-    (df.repartition(day_col)
-     .write.mode("overwrite")
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col)
      .parquet(path))
