@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from roomsense.operators.decode import (
-    decode_co2, decode_humidity, decode_light, decode_pushes, decode_temperature_csv_messages)
+from roomsense.operators.decode import decode_light, decode_pushes, decode_temperature_csv_messages
 
 MEASURES = {"humidity": "float", "humidity_ratio": "float", "co2": "float",
             "light_level": "float", "temperature": "float"}
@@ -35,18 +34,6 @@ def _message_id() -> Column:
     return F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
 
 
-def humidity_long(pushes: DataFrame) -> DataFrame:
-    rows = decode_humidity(pushes, keep=["received_at"])
-    return _long(rows, "humidity", "received_at", [F.col("push_id")],
-                 F.col("push_id").cast("string"), F.lit(0))
-
-
-def co2_long(pushes: DataFrame) -> DataFrame:
-    rows = decode_co2(pushes, keep=["received_at"])
-    return _long(rows, "co2", "received_at", [F.col("push_id")],
-                 F.col("push_id").cast("string"), F.lit(0))
-
-
 def pushes_long(pushes: DataFrame) -> DataFrame:
     """Humidity and CO2 pushes in the long shape from a single parse."""
     rows = decode_pushes(pushes, keep=["received_at"])

@@ -45,17 +45,6 @@ def merged_stream(streams: dict[str, DataFrame], watermark: str | None = None,
     return fuse.fuse_decoded(*parts, unit=unit)
 
 
-def start_message_sink(merged: DataFrame, folder: str, checkpoint: str, query_name: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Append each merged row as one keyless JSON message (one text line) to
-    ``folder``; the file sink's checkpoint makes output exactly-once."""
-    msgs = envelopes.encode_json_rows(merged).select("value")
-    writer = (msgs.writeStream.queryName(query_name).outputMode("append").format("text")
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(**trigger) if trigger else writer
-    return writer.start(folder)
-
-
 def start_preview(merged: DataFrame, query_name: str, sink: str = "console",
                   checkpoint: str | None = None, path: str | None = None,
                   trigger: dict | None = None) -> StreamingQuery:
