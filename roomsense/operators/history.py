@@ -155,3 +155,37 @@ def latest_snapshot_per_controller(csv_objects: DataFrame) -> DataFrame:
             .agg(F.max_by(F.struct("object_key", "last_modified", "body"), F.col("object_key"))
                  .alias("o")))
     return best.select("prefix", "o.object_key", "o.last_modified", "o.body")
+
+
+def room_conditions_hourly(merged: DataFrame) -> DataFrame:
+    """Per room and UTC hour of merged readings: count, mean/min/max
+    Temperature (Celsius), and mean Humidity, Light, CO2 and HumidityRatio.
+    Means skip nulls; NaN measures propagate as Spark's aggregates define."""
+    return (merged.groupBy("room_id", F.date_trunc("hour", "date").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.avg("Temperature").alias("avg_temperature"),
+                 F.min("Temperature").alias("min_temperature"),
+                 F.max("Temperature").alias("max_temperature"),
+                 F.avg("Humidity").alias("avg_humidity"),
+                 F.avg("Light").alias("avg_light"),
+                 F.avg("CO2").alias("avg_co2"),
+                 F.avg("HumidityRatio").alias("avg_humidity_ratio")))
+
+
+def silent_rooms(rooms: DataFrame, readings: DataFrame) -> DataFrame:
+    """Registered rooms still in service (no retired_at) with the time of
+    their last keyed reading in any feed and the minutes since then, measured
+    from the newest reading of all rooms. A room never heard from has null
+    last_seen and silent_minutes.
+
+    The per-room maxima are an aggregate; the overall newest time is one
+    scalar, computed first and applied as a literal.
+    """
+    keyed = readings.where(F.col("room_id").isNotNull() & F.col("timestamp").isNotNull())
+    last = keyed.groupBy("room_id").agg(F.max("timestamp").alias("last_seen"))
+    newest = keyed.agg(F.max("timestamp")).first()[0]
+    active = rooms.where(F.col("retired_at").isNull()).select("room_id").distinct()
+    joined = active.join(last, "room_id", "left")
+    reference = F.lit(newest).cast("timestamp")
+    silent = (F.unix_seconds(reference) - F.unix_seconds(F.col("last_seen"))) / F.lit(60.0)
+    return joined.select("room_id", "last_seen", silent.alias("silent_minutes"))

@@ -56,3 +56,15 @@ def recover_light_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = polls.ingest_light_responses(t.light_polls())
     flat = decode.decode_light(t.light_messages(), keep=["broker_ts"])
     return history.recover_light_minutes(responses, flat)
+
+
+def room_conditions_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly per-room summary of the repeat-free merged readings."""
+    return history.room_conditions_hourly(merged_deduped(spark, tables_dir))
+
+
+def silent_rooms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active registered rooms and how long each has been silent."""
+    t = tables(spark, tables_dir)
+    readings = feeds.feed_readings(t.pushes(), t.light_messages(), t.thermo_messages())
+    return history.silent_rooms(t.rooms(), readings)

@@ -128,3 +128,34 @@ def test_recover_light_minutes_flags_poll_only_keys(spark, odd_dir):
     assert len({(r["room_id"], r["timestamp"]) for r in rows}) == len(rows)
     for r in rows:
         assert r["from_polls_only"] == ((r["room_id"], r["timestamp"]) not in msg_keys)
+
+
+def test_room_conditions_hourly_brute(spark, odd_dir):
+    merged = quality.fuse_sensors_deduped(spark, odd_dir).collect()
+    groups = defaultdict(list)
+    for r in merged:
+        groups[(r["room_id"], r["date"].replace(minute=0, second=0, microsecond=0))].append(r)
+    got = {(r["room_id"], r["hour"]): r for r in history_plans.room_conditions_hourly(spark, odd_dir).collect()}
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        g = got[key]
+        assert g["readings"] == len(rows)
+        temps = [r["Temperature"] for r in rows if r["Temperature"] is not None]
+        if temps and all(t == t for t in temps):
+            assert abs(g["max_temperature"] - max(temps)) < 1e-9
+            assert abs(g["avg_temperature"] - sum(temps) / len(temps)) < 1e-9
+
+
+def test_silent_rooms_brute(spark, odd_dir):
+    last = {}
+    for r in brute.decoded_long(odd_dir):
+        if r["room_id"] is not None and r["timestamp"] is not None:
+            last[r["room_id"]] = max(last.get(r["room_id"], r["timestamp"]), r["timestamp"])
+    newest = max(last.values())
+    active = {r["room_id"] for r in brute.rows(odd_dir, "rooms") if r["retired_at"] is None}
+    got = {r["room_id"]: (r["last_seen"], r["silent_minutes"])
+           for r in history_plans.silent_rooms(spark, odd_dir).collect()}
+    assert set(got) == active
+    for room, (seen, minutes) in got.items():
+        assert seen == last.get(room)
+        assert minutes == (None if seen is None else (newest - seen).total_seconds() / 60)
