@@ -98,3 +98,22 @@ def test_join_multiplies_repeats_and_is_exact(spark):
                                 "room_id string, timestamp string, co2 float") \
         .selectExpr("room_id", "cast(timestamp as timestamp) timestamp", "co2")
     assert fuse.join_humidity_co2(hum, co2).count() == 6
+
+
+def test_decode_temperature_objects_only(spark, odd_dir):
+    got = brute.counter_of(fusion.decode_temperature(spark, odd_dir), ["timestamp", "room_id", "temperature"])
+    want = Counter()
+    for r in brute.rows(odd_dir, "thermo_messages"):
+        d = brute.load_object(r["value"].decode("utf-8", "replace"))
+        d = d or {}
+        want[(brute.parse_ts(d.get("timestamp")), brute.text(d.get("room_id")),
+              brute.norm(brute.num(d.get("temperature"))))] += 1
+    assert got == want
+
+
+def test_join_steps_keep_counts(spark, odd_dir):
+    full = sum(brute.fused(odd_dir).values())
+    assert fusion.join_temperature(spark, odd_dir).count() == full
+    assert fusion.project_merged_schema(spark, odd_dir).count() == full
+    assert fusion.join_light(spark, odd_dir).count() >= full
+    assert fusion.join_humidity_co2(spark, odd_dir).count() >= fusion.join_light(spark, odd_dir).count()

@@ -221,3 +221,15 @@ def test_json_rows_write_nan_as_bare_token(spark):
     assert '"Temperature":NaN' in value and '"Light"' not in value
     back = decode_merged_messages(enc).first()
     assert back["Temperature"] != back["Temperature"] and back["room_id"] == 'x"NaN' and back["Light"] is None
+
+
+def test_wrap_light_message_one_row_per_element(spark, odd_dir):
+    out = ingest.wrap_light_message(spark, odd_dir)
+    want = 0
+    for r in brute.rows(odd_dir, "light_polls"):
+        d = brute.load_object(r["body"])
+        if d and isinstance(d.get("measurements"), list):
+            want += len(d["measurements"])
+    assert out.count() == want
+    assert out.columns == ["poll_id", "pos", "room", "measurement"]
+    assert out.where("pos < 1").count() == 0

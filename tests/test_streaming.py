@@ -70,3 +70,14 @@ def test_inspection_queries(spark, tiny_dir, scratch_dir):
     counts = {r["feed"]: r["count"] for r in out.groupBy("feed").count().collect()}
     assert counts["light"] == spark.read.parquet(f"{tiny_dir}/luxmeter_messages.parquet").count()
     assert counts["co2"] == fusion.decode_co2(spark, tiny_dir).count()
+
+
+def test_scored_stream_equals_batch_predictions(spark, tiny_dir, small_dir, scratch_dir):
+    from roomsense.operators import occupancy as occ
+    from roomsense.plans import occupancy
+    model_path = f"{scratch_dir}/model"
+    occupancy.train_occupancy_job(spark, small_dir, model_path)
+    scored = jobs.score_merged_stream(spark, tiny_dir, f"{scratch_dir}/s", model_path=model_path)
+    batch = occ.predict(occ.load_model(model_path), fusion.fuse_sensors(spark, tiny_dir))
+    cols = MERGED + ["prediction"]
+    assert brute.counter_of(scored, cols) == brute.counter_of(batch, cols)
