@@ -54,7 +54,8 @@ def _replay_partitions(spark: SparkSession) -> int:
 
 
 def _drive(frames: dict[str, DataFrame], landing: Landing, cuts, queries: list[StreamingQuery]) -> None:
-    """Land each wave, then let every query consume it; always stop them."""
+    """Land each wave, then let every query consume it; always stop them.
+    Each query's last progress report stays readable after the stop."""
     try:
         for lower, upper in waves_of(cuts):
             land_wave(frames, landing, lower, upper)
@@ -83,14 +84,21 @@ def start_fusion(spark: SparkSession, landing: Landing, out: str, table_schemas:
         return start_fused_sinks(merged, sinks, f"{out}/checkpoints/{query_name}", query_name, trigger)
 
 
-def _replay_fusion(spark: SparkSession, tables_dir: str, out: str, waves: int,
-                   watermark: str | None, preview: str | None) -> None:
+def replay_fusion(spark: SparkSession, tables_dir: str, out: str, waves: int,
+                  watermark: str | None, preview: str | None) -> dict:
+    """Replay the fusion feeds in ``waves`` arrival-time waves through
+    ``start_fusion``; returns the query's last progress report (state-store
+    sizes are under ``stateOperators``)."""
     frames = _frames(spark, tables_dir, FUSION_TABLES)
     landing = Landing(f"{out}/landing")
     prepare_folders(spark, frames, landing)
     query = start_fusion(spark, landing, out, {n: df.schema for n, df in frames.items()},
                          watermark, preview, partitions=_replay_partitions(spark))
     _drive(frames, landing, arrival_cuts(frames, waves), [query])
+    progress = query.lastProgress or {}
+    states = progress.get("stateOperators", [])
+    log.info("fusion state rows after replay: %s", [op.get("numRowsTotal") for op in states])
+    return progress
 
 
 def stream_fuse_sensors(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -98,7 +106,7 @@ def stream_fuse_sensors(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Replay the feeds as streams and fuse them without a watermark; returns
     the merged rows decoded from the message sink."""
     out = _out(spark, out_dir, "stream-fusion")
-    _replay_fusion(spark, tables_dir, out, waves, None, "parquet")
+    replay_fusion(spark, tables_dir, out, waves, None, "parquet")
     return read_merged_messages(spark, f"{out}/messages")
 
 
@@ -106,14 +114,14 @@ def sink_merged_topic(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Merged rows written as keyless JSON messages under a checkpoint,
     decoded again from the message folder."""
     out = _out(spark, out_dir, "merged-topic")
-    _replay_fusion(spark, tables_dir, out, DEFAULT_WAVES, None, None)
+    replay_fusion(spark, tables_dir, out, DEFAULT_WAVES, None, None)
     return read_merged_messages(spark, f"{out}/messages")
 
 
 def sink_preview(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rows the append-mode preview sink received (Parquet preview)."""
     out = _out(spark, out_dir, "preview")
-    _replay_fusion(spark, tables_dir, out, DEFAULT_WAVES, None, "parquet")
+    replay_fusion(spark, tables_dir, out, DEFAULT_WAVES, None, "parquet")
     return spark.read.parquet(f"{out}/preview").select(*schemas.MERGED_COLUMNS)
 
 
@@ -122,7 +130,7 @@ def stream_fuse_watermarked(spark: SparkSession, tables_dir: str, out_dir: str |
     """Streaming fusion with a watermark delay on every feed: bounded state,
     parts later than the delay behind event time are dropped."""
     out = _out(spark, out_dir, "stream-fusion-wm")
-    _replay_fusion(spark, tables_dir, out, waves, delay, None)
+    replay_fusion(spark, tables_dir, out, waves, delay, None)
     return read_merged_messages(spark, f"{out}/messages")
 
 

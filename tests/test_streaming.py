@@ -81,3 +81,12 @@ def test_scored_stream_equals_batch_predictions(spark, tiny_dir, small_dir, scra
     batch = occ.predict(occ.load_model(model_path), fusion.fuse_sensors(spark, tiny_dir))
     cols = MERGED + ["prediction"]
     assert brute.counter_of(scored, cols) == brute.counter_of(batch, cols)
+
+
+def test_watermark_bounds_join_state(spark, tiny_dir, scratch_dir):
+    def state_rows(progress):
+        return sum(op["numRowsTotal"] for op in progress["stateOperators"])
+
+    unbounded = jobs.replay_fusion(spark, tiny_dir, f"{scratch_dir}/a", 3, None, None)
+    bounded = jobs.replay_fusion(spark, tiny_dir, f"{scratch_dir}/b", 3, "20 minutes", None)
+    assert state_rows(bounded) < state_rows(unbounded) / 2
