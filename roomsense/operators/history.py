@@ -16,7 +16,7 @@ from roomsense.schemas import READING
 HISTORY_DEPTH = 15
 
 
-# Reference SQL (DuckDB) for the snapshot picks; strings compare byte-wise.
+# Plain SQL (DuckDB) for the snapshot picks; strings compare byte-wise.
 LATEST_SNAPSHOT_SQL = """
 SELECT object_key, last_modified, body FROM thermo_objects
 WHERE right(object_key, 4) = '.csv' ORDER BY object_key DESC LIMIT 1

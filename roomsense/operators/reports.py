@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
-# Reference SQL (DuckDB) for the per-hub delivery report.
+# Plain SQL (DuckDB) for the per-hub delivery report.
 DUPLICATE_DELIVERY_SQL = """
 SELECT sender, count(*) AS rows,
        count(*) - count(DISTINCT push_id) AS duplicate_rows,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 ERROR_FORMAT = "Room %s not exists!"
 
 
-# Reference SQL (DuckDB): light-poll lookups checked against the register.
+# Plain SQL (DuckDB): light-poll lookups checked against the register.
 VALIDATE_ROOMS_SQL = """
 SELECT p.poll_id, p.room_id, r.room_id IS NOT NULL AS valid,
        CASE WHEN r.room_id IS NULL THEN 'Room ' || p.room_id || ' not exists!' END AS error

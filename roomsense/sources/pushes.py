@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from roomsense.schemas import PUSH_ROUTES
 
 
-# Reference SQL (DuckDB, tables as views) for the landed push tables.
+# Plain SQL (DuckDB, tables as views) for the landed push tables.
 HUMIDITY_PUSHES_SQL = """
 SELECT push_id, received_at, 'humidity' AS feed, body
 FROM feed_pushes WHERE route = '/api/moisturemate'

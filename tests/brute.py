@@ -1,4 +1,4 @@
-"""Brute-force reference decoders in plain Python, used as test oracles.
+"""Brute-force decoders in plain Python, used as test oracles.
 
 They follow the documented field rules directly with the json module, row by
 row, on small tables only.

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the landed Parquet tables and compare
+"""Run plain SQL statements in DuckDB over the landed Parquet tables and compare
 multisets with Spark results (timestamps as naive UTC, floats rounded)."""
 
 from __future__ import annotations
