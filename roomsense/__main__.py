@@ -6,6 +6,7 @@
     python -m roomsense light-extract --tables DIR --out DIR
     python -m roomsense temperature-extract --tables DIR --out DIR
     python -m roomsense quarantine --tables DIR --out DIR
+    python -m roomsense decode --tables DIR --out DIR
     python -m roomsense train --tables DIR [--model PATH]
     python -m roomsense stream-fusion --landing DIR --out DIR [--watermark "20 minutes"]
 
@@ -24,7 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roomsense", description="Room-sensor jobs on Spark.")
     sub = parser.add_subparsers(dest="job", required=True)
     for name in ("fuse", "backfill", "push-collect", "light-extract", "temperature-extract",
-                 "quarantine", "train"):
+                 "quarantine", "decode", "train"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder of landed Parquet tables")
         p.add_argument("--out", default=None, help="output folder (default: under spark.checkpoint.dir)")
@@ -71,6 +72,8 @@ def main(argv: list[str] | None = None) -> None:
         out = jobs.temperature_extract_job(spark, args.tables, args.out)
     elif args.job == "quarantine":
         out = jobs.quarantine_job(spark, args.tables, args.out)
+    elif args.job == "decode":
+        out = jobs.decoded_readings_job(spark, args.tables, args.out)
     else:
         out = occupancy.train_occupancy_job(spark, args.tables, args.model)
         out.show(truncate=False)

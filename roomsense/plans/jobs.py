@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roomsense import schemas
 from roomsense.functions.jsonio import JSON_READ_OPTIONS
-from roomsense.operators import decode, envelopes, fuse, history, quarantine, rooms
+from roomsense.operators import decode, envelopes, feeds, fuse, history, quarantine, rooms
 from roomsense.plans.common import tables
 from roomsense.session import run_folder
 from roomsense.sinks import snapshots, topics
@@ -205,3 +205,23 @@ def measurement_scan_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     write_table(faults, f"{out}/rejected")
     return spark.read.parquet(f"{out}/rows")
 
+
+
+def decoded_readings_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode the four raw feeds once into a stored long table, partitioned by
+    feed and UTC day of the reading (rows without a timestamp go to a null
+    day). The quality reports take this table instead of re-parsing the raw
+    JSON for every report. Returns the table read back."""
+    out = _out(spark, out_dir, "decoded-readings")
+    t = tables(spark, tables_dir)
+    readings = feeds.feed_readings(t.pushes(), t.light_messages(), t.thermo_messages())
+    (readings.withColumn(DAY, F.to_date("timestamp"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("feed", DAY).parquet(f"{out}/readings"))
+    return read_decoded_readings(spark, f"{out}/readings")
+
+
+def read_decoded_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The stored long table with its columns in the long-table order."""
+    stored = spark.read.parquet(path)
+    return stored.select(*feeds.LONG_COLUMNS)

@@ -233,3 +233,20 @@ def test_wrap_light_message_one_row_per_element(spark, odd_dir):
     assert out.count() == want
     assert out.columns == ["poll_id", "pos", "room", "measurement"]
     assert out.where("pos < 1").count() == 0
+
+
+def test_reports_from_stored_decoded_readings(spark, odd_dir, scratch_dir):
+    from roomsense.operators import dedup, reports
+    from roomsense.plans import quality
+    stored = jobs.decoded_readings_job(spark, odd_dir, scratch_dir)
+    assert brute.counter_of(dedup.dedup_feed_readings(stored)) == \
+        brute.counter_of(quality.dedup_feed_readings(spark, odd_dir))
+    lag = {r["feed"]: r["n"] for r in reports.feed_arrival_lag_quantiles(stored).collect()}
+    assert lag == {r["feed"]: r["n"] for r in quality.feed_arrival_lag_quantiles(spark, odd_dir).collect()}
+
+
+def test_command_line_fuse(spark, tiny_dir, scratch_dir):
+    from roomsense.__main__ import main
+    main(["fuse", "--tables", tiny_dir, "--out", scratch_dir])
+    written = jobs.read_day_partitioned(spark, f"{scratch_dir}/{jobs.MERGED_TABLE}")
+    assert written.count() == sum(brute.fused(tiny_dir).values())
