@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from roomsense import schemas
-from roomsense.functions.jsonio import parse_timestamp_text
+from roomsense.functions.jsonio import parse_json, parse_timestamp_text
 from roomsense.functions.text import bytes_to_text
 from roomsense.operators.decode import (
     CO2_ROUTE, HUMIDITY_ROUTE, csv_snapshot_lines, parse_into_columns)
@@ -73,36 +73,39 @@ def _light_units(messages: DataFrame) -> DataFrame:
 
 
 def _temperature_units(messages: DataFrame) -> DataFrame:
+    """Temperature units in one pass: each message is decoded once into an
+    array of units (its CSV lines, or itself) that ``inline`` expands."""
     text = bytes_to_text("value")
     head = F.ltrim(text).substr(1, 1)
+    csv = F.when(head == F.lit('"'), F.get_json_object(text, "$"))
     staged = messages.select(
-        "partition", "offset",
-        F.when(head == F.lit('"'), F.get_json_object(text, "$")).alias("csv"),
-        text.alias("text"))
-    # Message level: everything that is not a snapshot string must be an object.
-    others = staged.where(F.col("csv").isNull()).select(
-        "partition", "offset", "text", (F.trim(F.col("text")) == F.lit("")).alias("blank"))
-    objects = parse_into_columns(others, ["partition", "offset", "blank"], F.col("text"),
-                                 schemas.TEMPERATURE, with_corrupt=True)
-    message_units = _units(objects, "temperature", _message_id(), F.lit(0),
-                           F.col("corrupt") | F.col("blank"))
-    # Line level: one unit per nonblank CSV line after the header.
-    lines = (staged.where(F.col("csv").isNotNull())
-             .select("partition", "offset", F.posexplode(csv_snapshot_lines(F.col("csv"))).alias("line", "t"))
-             .where((F.col("line") > 0) & (F.trim(F.col("t")) != F.lit(""))))
-    cells = F.split(F.col("t"), ",")
-    ts_text = F.try_element_at(cells, F.lit(2))
-    temp_text = F.try_element_at(cells, F.lit(4))
-    typed = lines.select(
-        "partition", "offset", "line",
-        parse_timestamp_text(ts_text).alias("timestamp"),
-        F.try_element_at(cells, F.lit(3)).alias("room_id"),
-        F.nullif(temp_text, F.lit("")).try_cast("float").alias("temperature"),
-        ((ts_text.isNotNull() & (ts_text != F.lit("")) & parse_timestamp_text(ts_text).isNull())
-         | (temp_text.isNotNull() & (temp_text != F.lit(""))
-            & F.nullif(temp_text, F.lit("")).try_cast("float").isNull())).alias("bad_cell"))
-    line_units = _units(typed, "temperature", _message_id(), F.col("line"), F.col("bad_cell"))
-    return message_units.unionByName(line_units)
+        "partition", "offset", csv.alias("csv"),
+        F.when(csv.isNull(), parse_json(text, schemas.TEMPERATURE, with_corrupt=True)).alias("obj"),
+        F.when(csv.isNull(), (F.trim(text) == F.lit("")) | F.json_object_keys(text).isNull()).alias("not_object"))
+
+    def from_line(s: Column) -> Column:
+        cells = F.split(s["text"], ",")
+        ts_text = F.try_element_at(cells, F.lit(2))
+        t_text = F.nullif(F.try_element_at(cells, F.lit(4)), F.lit(""))
+        bad_ts = ts_text.isNotNull() & (ts_text != F.lit("")) & parse_timestamp_text(ts_text).isNull()
+        bad_t = t_text.isNotNull() & t_text.try_cast("float").isNull()
+        return F.struct(s["line"].cast("int").alias("line"),
+                        parse_timestamp_text(ts_text).alias("timestamp"),
+                        F.try_element_at(cells, F.lit(3)).alias("room_id"),
+                        t_text.try_cast("float").alias("temperature"),
+                        (bad_ts | bad_t).alias("bad"))
+
+    numbered = F.transform(csv_snapshot_lines(F.col("csv")),
+                           lambda x, i: F.struct(i.alias("line"), x.alias("text")))
+    lines = F.transform(F.filter(numbered, lambda u: (u["line"] > 0) & (F.trim(u["text"]) != F.lit(""))),
+                        from_line)
+    obj = F.col("obj")
+    whole = F.array(F.struct(F.lit(0).alias("line"), obj["timestamp"].alias("timestamp"),
+                             obj["room_id"].alias("room_id"), obj["temperature"].alias("temperature"),
+                             (obj["_corrupt_record"].isNotNull() | F.col("not_object")).alias("bad")))
+    units = staged.select("partition", "offset",
+                          F.inline(F.when(F.col("csv").isNotNull(), lines).otherwise(whole)))
+    return _units(units, "temperature", _message_id(), F.col("line"), F.col("bad"))
 
 
 def feed_units(pushes: DataFrame, light_messages: DataFrame, thermo_messages: DataFrame) -> DataFrame:
