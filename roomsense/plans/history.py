@@ -40,7 +40,7 @@ def lookup_room_light(spark: SparkSession, tables_dir: str, room_id: str | None
 def merged_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     readings = feeds.feed_readings(t.pushes(), t.light_messages(), t.thermo_messages())
-    return dedup.fuse_sensors_deduped(dedup.dedup_feed_readings(readings))
+    return dedup.fuse_sensors_deduped(readings)
 
 
 def latest_reading_per_room(spark: SparkSession, tables_dir: str) -> DataFrame:

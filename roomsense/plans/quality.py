@@ -18,15 +18,15 @@ def dedup_feed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fuse_sensors_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedup.fuse_sensors_deduped(dedup.dedup_feed_readings(_readings(spark, tables_dir)))
+    return dedup.fuse_sensors_deduped(_readings(spark, tables_dir))
 
 
 def unmatched_feed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedup.unmatched_feed_keys(dedup.dedup_feed_readings(_readings(spark, tables_dir)))
+    return dedup.unmatched_feed_keys(_readings(spark, tables_dir))
 
 
 def feed_coverage_by_room_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dedup.feed_coverage_by_room_day(dedup.dedup_feed_readings(_readings(spark, tables_dir)))
+    return dedup.feed_coverage_by_room_day(_readings(spark, tables_dir))
 
 
 def feed_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
