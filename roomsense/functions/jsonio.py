@@ -27,6 +27,13 @@ def parse_json(text, schema: T.StructType, with_corrupt: bool = False) -> Column
     return F.from_json(_as_column(text), schema, JSON_READ_OPTIONS)
 
 
+def is_json_object(text) -> Column:
+    """True when the text is a whole JSON object (bare NaN and Infinity
+    allowed, as the record parser allows them); false for broken text, other
+    JSON values and empty text."""
+    return F.from_json(_as_column(text), "map<string,string>", JSON_READ_OPTIONS).isNotNull()
+
+
 def parse_timestamp_text(text) -> Column:
     """ISO-8601 date-time text ('T' or space, optional fraction and offset) to a
     timestamp, naive text read in the session zone (UTC); anything else is null.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from roomsense import schemas
-from roomsense.functions.jsonio import parse_json, parse_timestamp_text
+from roomsense.functions.jsonio import is_json_object, parse_json, parse_timestamp_text
 from roomsense.functions.text import bytes_to_text
 
 HUMIDITY_ROUTE = "/api/moisturemate"
@@ -38,7 +38,7 @@ def parse_into_columns(rows: DataFrame, keep: list[str], text: Column,
     """
     parsed = rows.select(*keep, F.inline(F.array(parse_json(text, schema, with_corrupt=True))))
     bad_text = F.col("_corrupt_record")
-    broken = bad_text.isNotNull() & F.json_object_keys(bad_text).isNull()
+    broken = bad_text.isNotNull() & ~is_json_object(bad_text)
     fields = [F.when(~broken, F.col(f.name)).alias(f.name) for f in schema.fields]
     extra = [bad_text.isNotNull().alias("corrupt")] if with_corrupt else []
     return parsed.select(*keep, *fields, *extra)
@@ -165,7 +165,7 @@ def with_temperature_parts(messages: DataFrame, keep: list[str]) -> DataFrame:
     object value; both are null for anything else."""
     text = bytes_to_text("value")
     head = F.ltrim(text).substr(1, 1)
-    is_object = (head == F.lit("{")) & F.json_object_keys(text).isNotNull()
+    is_object = (head == F.lit("{")) & is_json_object(text)
     return messages.select(
         *keep,
         F.when(head == F.lit('"'), F.get_json_object(text, "$")).alias("csv"),

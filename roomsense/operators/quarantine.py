@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from roomsense import schemas
-from roomsense.functions.jsonio import parse_json, parse_timestamp_text
+from roomsense.functions.jsonio import is_json_object, parse_json, parse_timestamp_text
 from roomsense.functions.text import bytes_to_text
 from roomsense.operators.decode import (
     CO2_ROUTE, HUMIDITY_ROUTE, csv_snapshot_lines, parse_into_columns)
@@ -81,7 +81,7 @@ def _temperature_units(messages: DataFrame) -> DataFrame:
     staged = messages.select(
         "partition", "offset", csv.alias("csv"),
         F.when(csv.isNull(), parse_json(text, schemas.TEMPERATURE, with_corrupt=True)).alias("obj"),
-        F.when(csv.isNull(), (F.trim(text) == F.lit("")) | F.json_object_keys(text).isNull()).alias("not_object"))
+        F.when(csv.isNull(), (F.trim(text) == F.lit("")) | ~is_json_object(text)).alias("not_object"))
 
     def from_line(s: Column) -> Column:
         cells = F.split(s["text"], ",")

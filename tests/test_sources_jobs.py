@@ -114,13 +114,17 @@ def test_parse_json_permissive_flags(spark):
     bodies = ['{"timestamp": "2024-01-01T10:00:00", "room_id": "a", "humidity": 1.5}',
               '{"timestamp": "2024-01-01T10:00:00", "room_id": "a", "humidity": "1.5"}',
               '{"timestamp": 1704103200, "room_id": "a", "humidity": NaN, "fw": "1"}',
-              '{"timestamp": "nope"}', '[1]', '{"timest', '', '{"co2": 5}']
+              '{"timestamp": "nope"}', '[1]', '{"timest', '', '{"co2": 5}',
+              '{"timestamp": 1704103200, "room_id": "b", "humidity": NaN, "humidity_ratio": "0.1"}']
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "push_id bigint, body string")
     from roomsense import schemas
     from roomsense.operators.decode import parse_into_columns
     out = {r["push_id"]: r for r in parse_into_columns(df, ["push_id"], F.col("body"), schemas.HUMIDITY,
                                                         with_corrupt=True).collect()}
-    assert [out[i]["corrupt"] for i in range(len(bodies))] == [False, True, False, True, True, True, False, False]
+    assert [out[i]["corrupt"] for i in range(len(bodies))] == [False, True, False, True, True, True, False, False,
+                                                               True]
+    assert out[8]["room_id"] == "b" and out[8]["humidity"] != out[8]["humidity"]
+    assert out[8]["humidity_ratio"] is None
     assert out[1]["room_id"] == "a" and out[1]["humidity"] is None
     assert out[5]["timestamp"] is None and out[5]["room_id"] is None
 
