@@ -9,6 +9,7 @@
     python -m roomsense decode --tables DIR --out DIR
     python -m roomsense train --tables DIR [--model PATH]
     python -m roomsense stream-fusion --landing DIR --out DIR [--watermark "20 minutes"]
+    python -m roomsense inspect --landing DIR --out DIR
 
 Streaming runs until stopped; batch jobs print a row count of what they wrote.
 """
@@ -40,6 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--out", required=True, help="messages, preview and checkpoints go here")
     s.add_argument("--watermark", default=None, help="event-time delay for bounded state, e.g. '20 minutes'")
     s.add_argument("--period", default="60 seconds", help="trigger period")
+    i = sub.add_parser("inspect")
+    i.add_argument("--landing", required=True, help="folder with the push and light landing folders")
+    i.add_argument("--out", required=True, help="checkpoints go here")
     return parser
 
 
@@ -58,6 +62,17 @@ def main(argv: list[str] | None = None) -> None:
                      trigger={"processingTime": args.period})
         spark.streams.awaitAnyTermination()
         return
+    if args.job == "inspect":
+        from roomsense.streaming.jobs import start_inspection
+        from roomsense.streaming.landing import Landing
+        landing = Landing(args.landing)
+        schemas = {n: spark.read.parquet(landing.folder(n)).schema
+                   for n in ("feed_pushes", "luxmeter_messages")}
+        queries = start_inspection(spark, landing, args.out, schemas, "console")
+        for name, q in queries.items():
+            logging.getLogger("roomsense").info("%s: %s", name, q.status)
+        spark.streams.awaitAnyTermination()
+        return
     if args.job == "fuse":
         out = jobs.fuse_sensors_job(spark, args.tables, args.out, args.unit)
     elif args.job == "backfill":
