@@ -92,7 +92,10 @@ class FusionSinks:
         self.preview_path = preview_path.rstrip("/") if preview_path else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # The batch is computed once; it is kept only when a second sink reads it.
+        twice = self.preview in ("console", "parquet")
+        if twice:
+            batch.persist()
         try:
             msgs = envelopes.encode_json_rows(batch).select("value")
             msgs.write.mode("overwrite").text(f"{self.messages}/batch={batch_id}")
@@ -101,7 +104,8 @@ class FusionSinks:
             elif self.preview == "parquet" and self.preview_path:
                 batch.write.mode("overwrite").parquet(f"{self.preview_path}/batch={batch_id}")
         finally:
-            batch.unpersist()
+            if twice:
+                batch.unpersist()
 
 
 def start_fused_sinks(merged: DataFrame, sinks: FusionSinks, checkpoint: str, query_name: str,
