@@ -145,13 +145,10 @@ def csv_snapshot_lines(text: Column) -> Column:
     return F.split(text, r"\r?\n")
 
 
-def snapshot_line_fields(line: Column) -> tuple[Column, Column, Column, Column]:
-    """(index, timestamp, room_id, temperature) of one snapshot CSV line.
-
-    Cells are split on commas with no quoting; a missing or empty temperature
-    cell is null, timestamp text is read like JSON timestamps, room_id verbatim.
-    """
-    cells = F.split(line, ",")
+def snapshot_cell_fields(cells: Column) -> tuple[Column, Column, Column, Column]:
+    """(index, timestamp, room_id, temperature) from the comma-split cells of
+    one snapshot CSV line: no quoting; a missing or empty temperature cell is
+    null, timestamp text is read like JSON timestamps, room_id verbatim."""
     idx = F.try_element_at(cells, F.lit(1)).try_cast(T.IntegerType())
     ts = parse_timestamp_text(F.try_element_at(cells, F.lit(2)))
     room = F.try_element_at(cells, F.lit(3))
@@ -159,6 +156,11 @@ def snapshot_line_fields(line: Column) -> tuple[Column, Column, Column, Column]:
     return idx, ts, room, temp
 
 
+def snapshot_line_fields(line: Column) -> tuple[Column, Column, Column, Column]:
+    """(index, timestamp, room_id, temperature) of one snapshot CSV line."""
+    return snapshot_cell_fields(F.split(line, ","))
+
+
 def with_temperature_parts(messages: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus the message text split by form: ``csv`` is the
     decoded text of a JSON string value, ``obj`` the parsed record of a JSON
@@ -182,16 +184,19 @@ def temperature_rows(csv: Column, obj: Column) -> Column:
     numbered = F.transform(csv_snapshot_lines(csv),
                            lambda x, i: F.struct(i.alias("line"), x.alias("text")))
     kept = F.filter(numbered, lambda s: (s["line"] > 0) & (F.trim(s["text"]) != F.lit("")))
+    # Split each kept line once; the fields below read the cells array.
+    split_lines = F.transform(kept, lambda s: F.struct(s["line"].alias("line"),
+                                                       F.split(s["text"], ",").alias("cells")))
 
     def from_line(s: Column) -> Column:
-        _, ts, room, temp = snapshot_line_fields(s["text"])
+        _, ts, room, temp = snapshot_cell_fields(s["cells"])
         return F.struct(s["line"].cast("int").alias("line"), ts.alias("timestamp"),
                         room.alias("room_id"), temp.alias("temperature"))
 
     single = F.array(F.struct(F.lit(0).alias("line"), obj["timestamp"].alias("timestamp"),
                               obj["room_id"].alias("room_id"),
                               obj["temperature"].alias("temperature")))
-    return F.when(csv.isNotNull(), F.transform(kept, from_line)).when(obj.isNotNull(), single)
+    return F.when(csv.isNotNull(), F.transform(split_lines, from_line)).when(obj.isNotNull(), single)
 
 
 def decode_temperature_csv_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
