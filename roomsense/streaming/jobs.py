@@ -193,11 +193,9 @@ def stream_inspect_feeds(spark: SparkSession, tables_dir: str, out_dir: str | No
         df = spark.read.parquet(f"{out}/inspect/{feed}")
         if feed == "light":
             df = decode.flatten_light(df)
-        cols = [F.lit(feed).alias("feed")]
-        for c in INSPECT_COLUMNS[1:]:
-            cols.append(F.col(c) if c in df.columns else F.lit(None).cast(
-                "timestamp" if c == "timestamp" else "string" if c == "room_id" else "float").alias(c))
-        return df.select(*cols)
+        measures = [F.col(c) if c in df.columns else F.lit(None).cast("float").alias(c)
+                    for c in INSPECT_COLUMNS[3:]]
+        return df.select(F.lit(feed).alias("feed"), "room_id", "timestamp", *measures)
 
     return read("co2").unionByName(read("humidity")).unionByName(read("light"))
 
