@@ -10,6 +10,7 @@
     python -m roomsense train --tables DIR [--model PATH]
     python -m roomsense stream-fusion --landing DIR --out DIR [--watermark "20 minutes"]
     python -m roomsense inspect --landing DIR --out DIR
+    python -m roomsense stream-kafka --servers HOST:PORT --checkpoint DIR [--watermark ...]
 
 Streaming runs until stopped; batch jobs print a row count of what they wrote.
 """
@@ -41,6 +42,11 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--out", required=True, help="messages, preview and checkpoints go here")
     s.add_argument("--watermark", default=None, help="event-time delay for bounded state, e.g. '20 minutes'")
     s.add_argument("--period", default="60 seconds", help="trigger period")
+    k = sub.add_parser("stream-kafka")
+    k.add_argument("--servers", required=True, help="Kafka bootstrap servers")
+    k.add_argument("--checkpoint", required=True, help="checkpoint folder of the query")
+    k.add_argument("--start", default="latest", choices=["earliest", "latest"])
+    k.add_argument("--watermark", default=None, help="event-time delay for bounded state")
     i = sub.add_parser("inspect")
     i.add_argument("--landing", required=True, help="folder with the push and light landing folders")
     i.add_argument("--out", required=True, help="checkpoints go here")
@@ -62,6 +68,11 @@ def main(argv: list[str] | None = None) -> None:
                      trigger={"processingTime": args.period})
         spark.streams.awaitAnyTermination()
         return
+    if args.job == "stream-kafka":
+        from roomsense.streaming.kafka import start_kafka_fusion
+        start_kafka_fusion(spark, args.servers, args.checkpoint, args.start, args.watermark)
+        spark.streams.awaitAnyTermination()
+        return
     if args.job == "inspect":
         from roomsense.streaming.jobs import start_inspection
         from roomsense.streaming.landing import Landing

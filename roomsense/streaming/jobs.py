@@ -309,13 +309,6 @@ def stream_periodic_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
 TOPIC_TABLES = {"luxmeter_messages": "luxmeter", "thermo_messages": "smartthermo"}
 
 
-def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, start: str = "latest") -> DataFrame:
-    """One Kafka topic as a stream of raw messages (needs the Kafka connector)."""
-    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic).option("startingOffsets", start).load()
-            .select("partition", "offset", F.col("timestamp").alias("broker_ts"), "value"))
-
-
 def topic_stream(spark: SparkSession, landing: Landing, table: str, schema, start: str = "earliest",
                  started_at: datetime | None = None) -> DataFrame:
     """A landed topic folder as a stream of raw messages. 'latest' keeps only

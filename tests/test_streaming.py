@@ -90,3 +90,21 @@ def test_watermark_bounds_join_state(spark, tiny_dir, scratch_dir):
     unbounded = jobs.replay_fusion(spark, tiny_dir, f"{scratch_dir}/a", 3, None, None)
     bounded = jobs.replay_fusion(spark, tiny_dir, f"{scratch_dir}/b", 3, "20 minutes", None)
     assert state_rows(bounded) < state_rows(unbounded) / 2
+
+
+def test_topic_messages_feed_the_same_fusion(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from roomsense.operators import fuse
+    from roomsense.streaming.kafka import topic_feeds
+    pushes = spark.read.parquet(f"{odd_dir}/feed_pushes.parquet")
+
+    def as_topic(route):
+        return pushes.where(F.col("route") == route).select(
+            F.lit(0).alias("partition"), F.col("push_id").alias("offset"),
+            F.col("received_at").alias("broker_ts"), F.encode("body", "UTF-8").alias("value"))
+
+    feeds = topic_feeds(as_topic("/api/moisturemate"), as_topic("/api/carbonsense"),
+                        spark.read.parquet(f"{odd_dir}/luxmeter_messages.parquet"),
+                        spark.read.parquet(f"{odd_dir}/thermo_messages.parquet"))
+    merged = fuse.fuse_sensors(feeds["feed_pushes"], feeds["luxmeter_messages"], feeds["thermo_messages"])
+    assert brute.counter_of(merged, MERGED) == brute.fused(odd_dir)
