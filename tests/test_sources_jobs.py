@@ -254,3 +254,21 @@ def test_command_line_fuse(spark, tiny_dir, scratch_dir):
     main(["fuse", "--tables", tiny_dir, "--out", scratch_dir])
     written = jobs.read_day_partitioned(spark, f"{scratch_dir}/{jobs.MERGED_TABLE}")
     assert written.count() == sum(brute.fused(tiny_dir).values())
+
+
+def test_list_objects_from_files(spark, scratch_dir):
+    import os
+    from roomsense.sources.objects import list_objects, scan_temperature_csv
+    body = ",timestamp,room_id,temperature\n0,2024-01-01T10:00:00,kitchen,68.0\n"
+    for rel in ["smart_thermo/s1/20240101T1000.csv", "smart_thermo/s1/20240101T1001.CSV",
+                "smart_thermo/s2/notes.txt"]:
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{rel}"), exist_ok=True)
+        with open(f"{scratch_dir}/{rel}", "w") as fh:
+            fh.write(body)
+    listed = list_objects(spark, scratch_dir)
+    keys = sorted(r["object_key"] for r in listed.collect())
+    assert keys == ["smart_thermo/s1/20240101T1000.csv", "smart_thermo/s1/20240101T1001.CSV",
+                    "smart_thermo/s2/notes.txt"]
+    rows = scan_temperature_csv(listed).collect()
+    assert [(r["object_key"], r["room_id"], r["temperature"]) for r in rows] == \
+        [("smart_thermo/s1/20240101T1000.csv", "kitchen", 68.0)]
