@@ -10,8 +10,13 @@ from roomsense.operators import envelopes
 
 
 def write_merged_messages(merged: DataFrame, folder: str) -> None:
-    """Each merged row as one keyless JSON message text, one line each."""
-    envelopes.encode_json_rows(merged).select("value").write.mode("append").text(folder)
+    """Each merged row as one keyless JSON message text, one line each, in
+    folders by UTC day of ``date``. Days present are replaced (dynamic
+    partition overwrite), so rerunning a job over the same days does not
+    repeat their messages."""
+    msgs = envelopes.encode_json_rows(merged).select("value", F.to_date("date").alias("day"))
+    (msgs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").text(folder))
 
 
 def decode_merged_messages(messages: DataFrame) -> DataFrame:

@@ -272,3 +272,14 @@ def test_list_objects_from_files(spark, scratch_dir):
     rows = scan_temperature_csv(listed).collect()
     assert [(r["object_key"], r["room_id"], r["temperature"]) for r in rows] == \
         [("smart_thermo/s1/20240101T1000.csv", "kitchen", 68.0)]
+
+
+def test_fuse_job_rerun_does_not_repeat_messages(spark, tiny_dir, scratch_dir):
+    from roomsense.sinks.messages import read_merged_messages
+    jobs.fuse_sensors_job(spark, tiny_dir, scratch_dir)
+    jobs.fuse_sensors_job(spark, tiny_dir, scratch_dir)
+    want = brute.fused(tiny_dir)
+    assert brute.counter_of(read_merged_messages(spark, f"{scratch_dir}/merged")) == want
+    assert brute.counter_of(jobs.read_day_partitioned(spark, f"{scratch_dir}/{jobs.MERGED_TABLE}"),
+                            ["date", "Temperature", "Humidity", "Light", "CO2", "HumidityRatio",
+                             "room_id"]) == want
