@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = build_session(f"roomsense-{args.job}")

@@ -48,12 +48,14 @@ def pushes_long(pushes: DataFrame) -> DataFrame:
 
 
 def light_long(messages: DataFrame) -> DataFrame:
+    """Light messages in the long shape."""
     rows = decode_light(messages, keep=["broker_ts"])
     return _long(rows, "light", "broker_ts", [F.col("partition"), F.col("offset")],
                  _message_id(), F.lit(0))
 
 
 def temperature_long(messages: DataFrame) -> DataFrame:
+    """Temperature readings (both forms) in the long shape."""
     rows = decode_temperature_csv_messages(messages, keep=["broker_ts"])
     return _long(rows, "temperature", "broker_ts",
                  [F.col("partition"), F.col("offset"), F.col("line")], _message_id(), F.col("line"))

@@ -20,6 +20,7 @@ FROM light_polls p LEFT JOIN (SELECT DISTINCT room_id FROM rooms) r ON p.room_id
 """
 
 def registered_ids(rooms: DataFrame) -> DataFrame:
+    """Distinct non-null room ids of the register."""
     return rooms.select("room_id").where(F.col("room_id").isNotNull()).distinct()
 
 

@@ -14,16 +14,19 @@ def _light_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def last_n_per_room(spark: SparkSession, tables_dir: str, n: int = history.HISTORY_DEPTH) -> DataFrame:
+    """The newest n distinct light readings of every room, pos 1 = oldest kept."""
     return history.last_n_per_room(_light_readings(spark, tables_dir), n)
 
 
 def collect_light_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each registered room's last 15 light readings as an oldest-first array."""
     t = tables(spark, tables_dir)
     kept = history.last_n_per_room(_light_readings(spark, tables_dir), history.HISTORY_DEPTH)
     return history.collect_light_history(t.rooms(), kept)
 
 
 def retain_recent_minutes(spark: SparkSession, tables_dir: str, n: int = history.HISTORY_DEPTH) -> DataFrame:
+    """Light readings at the n most recent distinct minute keys over all rooms."""
     return history.retain_recent_minutes(_light_readings(spark, tables_dir), n)
 
 
@@ -38,20 +41,24 @@ def lookup_room_light(spark: SparkSession, tables_dir: str, room_id: str | None
 
 
 def merged_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat-free merged rows: one per key where all four feeds reported."""
     t = tables(spark, tables_dir)
     readings = feeds.feed_readings(t.pushes(), t.light_messages(), t.thermo_messages())
     return dedup.fuse_sensors_deduped(readings)
 
 
 def latest_reading_per_room(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each room's most recent complete merged reading."""
     return history.latest_per_room(merged_deduped(spark, tables_dir))
 
 
 def recent_history_per_room(spark: SparkSession, tables_dir: str, n: int = history.HISTORY_DEPTH) -> DataFrame:
+    """Each room's last n merged readings, oldest first."""
     return history.recent_history_per_room(merged_deduped(spark, tables_dir), n)
 
 
 def recover_light_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Light per key from every poll history element and every light message."""
     t = tables(spark, tables_dir)
     responses = polls.ingest_light_responses(t.light_polls())
     flat = decode.decode_light(t.light_messages(), keep=["broker_ts"])

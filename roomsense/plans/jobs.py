@@ -109,6 +109,7 @@ def light_extract_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def publish_light(spark: SparkSession, tables_dir: str, topic_root: str) -> DataFrame:
+    """Publish new light envelopes (one per poll) to the light topic folder."""
     responses = polls.ingest_light_responses(tables(spark, tables_dir).light_polls())
     last = history.latest_light_reading(responses)
     text = envelopes.light_envelope_text("room_id", "timestamp", "light_level")
@@ -117,6 +118,7 @@ def publish_light(spark: SparkSession, tables_dir: str, topic_root: str) -> Data
 
 
 def read_light_topic(spark: SparkSession, topic_root: str) -> DataFrame:
+    """The light topic messages decoded: poll_id, room, timestamp, light_level, value."""
     msgs = topics.read_topic(spark, topic_root, schemas.TOPICS["light"])
     text = F.col("value").cast("string")
     env = F.from_json(text, schemas.LIGHT_ENVELOPE, JSON_READ_OPTIONS)
@@ -136,6 +138,7 @@ def temperature_extract_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def publish_temperature(spark: SparkSession, tables_dir: str, topic_root: str) -> DataFrame:
+    """Publish new '.csv' snapshots, in key order, to the temperature topic folder."""
     csv = objects.csv_objects(tables(spark, tables_dir).thermo_objects())
     encoded = envelopes.encode_csv_message(csv).orderBy("object_key")
     msgs = topics.messages(encoded, "object_key", "value")
@@ -143,6 +146,7 @@ def publish_temperature(spark: SparkSession, tables_dir: str, topic_root: str) -
 
 
 def read_temperature_topic(spark: SparkSession, topic_root: str) -> DataFrame:
+    """The temperature topic messages: object_key, value."""
     msgs = topics.read_topic(spark, topic_root, schemas.TOPICS["temperature"])
     return msgs.select(F.col("source_id").alias("object_key"), F.col("value").cast("string").alias("value"))
 

@@ -26,4 +26,5 @@ def read_day_partitioned(spark: SparkSession, path: str, day_col: str = "day") -
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a DataFrame as a Parquet table."""
     df.write.mode(mode).parquet(path)

@@ -42,10 +42,12 @@ def ingest_push(pushes: DataFrame, feed: str) -> DataFrame:
 
 
 def ingest_humidity_push(pushes: DataFrame) -> DataFrame:
+    """Humidity pushes, verbatim, tagged with the feed."""
     return ingest_push(pushes, "humidity")
 
 
 def ingest_co2_push(pushes: DataFrame) -> DataFrame:
+    """CO2 pushes, verbatim, tagged with the feed."""
     return ingest_push(pushes, "co2")
 
 

@@ -16,6 +16,7 @@ FEED_TABLES = ["feed_pushes", "luxmeter_messages", "thermo_messages", "thermo_ob
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of one landed table under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
@@ -32,6 +33,7 @@ class FeedTables:
     base: str
 
     def table(self, name: str) -> DataFrame:
+        """Any landed table by name."""
         return read_table(self.spark, self.base, name)
 
     def pushes(self) -> DataFrame:

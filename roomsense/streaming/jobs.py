@@ -218,6 +218,7 @@ def start_latest_reading(spark: SparkSession, landing: Landing, out: str, table_
 
 def stream_latest_reading_per_room(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                    waves: int = DEFAULT_WAVES) -> DataFrame:
+    """Replay the latest-reading upserts; returns the final table."""
     out = _out(spark, out_dir, "latest-reading")
     frames = _frames(spark, tables_dir, FUSION_TABLES)
     landing = Landing(f"{out}/landing")

@@ -27,6 +27,7 @@ class Landing:
     root: str
 
     def folder(self, table: str) -> str:
+        """The landing folder of one table."""
         return f"{self.root.rstrip('/')}/{table}"
 
 
@@ -45,6 +46,7 @@ def arrival_cuts(frames: dict[str, DataFrame], waves: int) -> list[datetime]:
 
 
 def wave_filter(arrival: str, lower: datetime | None, upper: datetime | None):
+    """Rows with lower < arrival <= upper (open ends when None)."""
     cond = F.lit(True)
     if lower is not None:
         cond = cond & (F.col(arrival) > F.lit(lower).cast(T.TimestampType()))
@@ -61,6 +63,7 @@ def land_wave(frames: dict[str, DataFrame], landing: Landing, lower: datetime |
 
 
 def waves_of(cuts: list[datetime]) -> list[tuple[datetime | None, datetime | None]]:
+    """The (lower, upper) bounds of the waves between the cuts."""
     bounds = [None, *cuts, None]
     return list(zip(bounds[:-1], bounds[1:]))
 

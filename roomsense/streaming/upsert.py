@@ -18,6 +18,8 @@ LATEST_COLUMNS = ["room_id", "date", "Temperature", "Humidity", "Light", "CO2",
 
 
 class LatestTable:
+    """A room-keyed latest-reading table kept as versioned Parquet folders."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -44,6 +46,7 @@ class LatestTable:
         return f"{self.root}/version={version}"
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """foreachBatch writer: fold one micro-batch into a new version."""
         previous = [v for v in self.committed_versions() if v < batch_id]
         fresh = latest_per_room(batch).select(*LATEST_COLUMNS)
         if previous:
@@ -52,6 +55,7 @@ class LatestTable:
         fresh.write.mode("overwrite").parquet(self._version_path(batch_id))
 
     def read(self) -> DataFrame:
+        """The newest committed version of the table."""
         versions = self.committed_versions()
         if not versions:
             return self.spark.createDataFrame(
