@@ -123,11 +123,10 @@ def attach_parsed_payload(messages: DataFrame) -> DataFrame:
     """Add ``message_content``: the light value parsed against the declared
     record {room_id, measurements} only. The struct is never null: text that is
     not a JSON object gives a struct of null fields."""
-    parsed = parse_json(bytes_to_text("value"), schemas.LIGHT)
-    empty = F.struct(F.lit(None).cast("string").alias("room_id"),
-                     F.lit(None).cast(schemas.READING).alias("measurements"))
-    content = F.when(parsed.isNull(), empty).otherwise(parsed)
-    return messages.select("partition", "offset", "value", content.alias("message_content"))
+    keep = ["partition", "offset", "value"]
+    parsed = parse_into_columns(messages, keep, bytes_to_text("value"), schemas.LIGHT)
+    content = F.struct(*[F.col(f.name) for f in schemas.LIGHT.fields])
+    return parsed.select(*keep, content.alias("message_content"))
 
 
 def decode_temperature(messages: DataFrame) -> DataFrame:

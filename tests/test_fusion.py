@@ -72,11 +72,13 @@ def test_light_both_spellings_and_bad_values(spark):
 
 
 def test_attach_parsed_payload_never_null(spark):
-    msgs = _messages(spark, ['', '{"room": "k"}', '{"room_id": "k", "measurements": {"light_level": 2}}'])
+    msgs = _messages(spark, ['', '{"room": "k"}', '{"room_id": "k", "measurements": {"light_level": 2}}',
+                             '{"room_id": "k", "measurements": {"timest'])
     out = {r["offset"]: r["message_content"] for r in decode.attach_parsed_payload(msgs).collect()}
     assert out[0] is not None and out[0]["room_id"] is None
     assert out[1]["room_id"] is None and out[1]["measurements"] is None
     assert out[2]["room_id"] == "k" and out[2]["measurements"]["light_level"] == 2.0
+    assert out[3] is not None and out[3]["room_id"] is None and out[3]["measurements"] is None
 
 
 def test_temperature_csv_and_object_forms(spark):
