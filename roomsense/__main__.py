@@ -10,6 +10,7 @@
     python -m roomsense train --tables DIR [--model PATH]
     python -m roomsense stream-fusion --landing DIR --out DIR [--watermark "20 minutes"]
     python -m roomsense inspect --landing DIR --out DIR
+    python -m roomsense periodic-ingest --landing DIR --out DIR [--period "60 seconds"] [--backfill]
     python -m roomsense stream-kafka --servers HOST:PORT --checkpoint DIR [--watermark ...]
 
 Streaming runs until stopped; batch jobs print a row count of what they wrote.
@@ -47,6 +48,11 @@ def _parser() -> argparse.ArgumentParser:
     k.add_argument("--checkpoint", required=True, help="checkpoint folder of the query")
     k.add_argument("--start", default="latest", choices=["earliest", "latest"])
     k.add_argument("--watermark", default=None, help="event-time delay for bounded state")
+    g = sub.add_parser("periodic-ingest")
+    g.add_argument("--landing", required=True, help="folder with the thermo_objects and light_polls landing folders")
+    g.add_argument("--out", required=True, help="ingested rows and checkpoints go here")
+    g.add_argument("--period", default="60 seconds", help="trigger period")
+    g.add_argument("--backfill", action="store_true", help="process what is there and stop")
     i = sub.add_parser("inspect")
     i.add_argument("--landing", required=True, help="folder with the push and light landing folders")
     i.add_argument("--out", required=True, help="checkpoints go here")
@@ -74,6 +80,18 @@ def main(argv: list[str] | None = None) -> None:
         start_kafka_fusion(spark, args.servers, args.checkpoint, args.start, args.watermark)
         spark.streams.awaitAnyTermination()
         return
+    if args.job == "periodic-ingest":
+        from roomsense.streaming.jobs import start_periodic_ingest
+        from roomsense.streaming.landing import Landing
+        landing = Landing(args.landing)
+        schemas = {n: spark.read.parquet(landing.folder(n)).schema for n in ("thermo_objects", "light_polls")}
+        queries = start_periodic_ingest(spark, landing, args.out, schemas, args.period, args.backfill)
+        if args.backfill:
+            for q in queries:
+                q.awaitTermination()
+        else:
+            spark.streams.awaitAnyTermination()
+        return
     if args.job == "inspect":
         from roomsense.streaming.jobs import start_inspection
         from roomsense.streaming.landing import Landing
