@@ -2,7 +2,10 @@
 back from storage (so callers never re-run the job's plan by accident).
 
 Output folders default to a fresh folder under the session's shared
-checkpoint root; pass ``out_dir`` to choose one.
+checkpoint root; pass ``out_dir`` to choose one. Outputs that a rerun is meant
+to replace (day partitions of the merged table and messages, a saved model)
+are replaced; every other output must not exist yet, so a job never removes
+data it did not write.
 """
 
 from __future__ import annotations
@@ -167,8 +170,8 @@ def sink_temperature_snapshots(spark: SparkSession, tables_dir: str, out_dir: st
     and read the files back: file, idx, timestamp, room_id, temperature."""
     out = _out(spark, out_dir, "snapshots")
     readings = objects.scan_temperature_csv(tables(spark, tables_dir).thermo_objects())
-    snapshots.write_snapshots(readings.select("timestamp", "room_id", "temperature"), out)
-    return snapshots.read_snapshots(spark, out)
+    snapshots.write_snapshots(readings.select("timestamp", "room_id", "temperature"), f"{out}/snapshots")
+    return snapshots.read_snapshots(spark, f"{out}/snapshots")
 
 
 def validate_rooms_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -177,7 +180,7 @@ def validate_rooms_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = _out(spark, out_dir, "validate-rooms")
     t = tables(spark, tables_dir)
     flagged = rooms.validate_rooms(t.light_polls(), t.rooms(), "poll_id")
-    flagged.write.mode("overwrite").partitionBy("valid").parquet(f"{out}/lookups")
+    flagged.write.mode("errorifexists").partitionBy("valid").parquet(f"{out}/lookups")
     written = spark.read.parquet(f"{out}/lookups")
     return written.select("poll_id", "room_id", F.col("valid").cast("boolean").alias("valid"), "error")
 
@@ -189,7 +192,7 @@ def quarantine_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = _out(spark, out_dir, "quarantine")
     t = tables(spark, tables_dir)
     units = quarantine.feed_units(t.pushes(), t.light_messages(), t.thermo_messages())
-    units.write.mode("overwrite").parquet(f"{out}/units")
+    units.write.mode("errorifexists").parquet(f"{out}/units")
     written = spark.read.parquet(f"{out}/units")
     write_table(quarantine.quarantined(written), f"{out}/quarantine")
     good = quarantine.good_units(written)

@@ -25,6 +25,7 @@ def read_day_partitioned(spark: SparkSession, path: str, day_col: str = "day") -
     return spark.read.parquet(path).withColumn(day_col, F.col(day_col).cast("date"))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a DataFrame as a Parquet table."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a DataFrame as a Parquet table; by default it must not exist yet,
+    so nothing already at ``path`` is replaced."""
     df.write.mode(mode).parquet(path)
