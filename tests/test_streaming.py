@@ -108,3 +108,23 @@ def test_topic_messages_feed_the_same_fusion(spark, odd_dir):
                         spark.read.parquet(f"{odd_dir}/thermo_messages.parquet"))
     merged = fuse.fuse_sensors(feeds["feed_pushes"], feeds["luxmeter_messages"], feeds["thermo_messages"])
     assert brute.counter_of(merged, MERGED) == brute.fused(odd_dir)
+
+
+def test_latest_table_keeps_newest_and_replays_idempotently(spark, scratch_dir):
+    from datetime import datetime
+    from roomsense.streaming.upsert import LatestTable
+    cols = "date timestamp, Temperature double, Humidity float, Light float, CO2 float, " \
+           "HumidityRatio float, room_id string"
+
+    def batch(rows):
+        return spark.createDataFrame(rows, cols)
+
+    table = LatestTable(spark, f"{scratch_dir}/latest")
+    t1, t2 = datetime(2024, 1, 1, 10, 0), datetime(2024, 1, 1, 10, 5)
+    table.upsert(batch([(t2, 20.0, 1.0, 1.0, 1.0, 0.1, "a"), (t1, 19.0, 1.0, 1.0, 1.0, 0.1, "b")]), 0)
+    late = batch([(t1, 18.0, 1.0, 1.0, 1.0, 0.1, "a"), (t2, 21.0, 1.0, 1.0, 1.0, 0.1, "b")])
+    table.upsert(late, 1)
+    table.upsert(late, 1)  # a replayed batch rewrites its own version
+    got = {r["room_id"]: (r["date"], r["Temperature"]) for r in table.read().collect()}
+    assert got == {"a": (t2, 20.0), "b": (t2, 21.0)}
+    assert table.committed_versions() == [0, 1]
