@@ -45,12 +45,26 @@ class LatestTable:
     def _version_path(self, version: int) -> str:
         return f"{self.root}/version={version}"
 
+    def _committed(self, version: int) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        _, fs = self._fs()
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self._version_path(version)}/_SUCCESS"))
+
+    def previous_version(self, batch_id: int) -> int | None:
+        """The newest committed version before ``batch_id``. Each batch writes
+        one version, so this is normally ``batch_id - 1`` (checked directly);
+        the folder is listed only when that one is missing."""
+        if batch_id > 0 and self._committed(batch_id - 1):
+            return batch_id - 1
+        earlier = [v for v in self.committed_versions() if v < batch_id]
+        return earlier[-1] if earlier else None
+
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch writer: fold one micro-batch into a new version."""
-        previous = [v for v in self.committed_versions() if v < batch_id]
+        previous = self.previous_version(batch_id)
         fresh = latest_per_room(batch).select(*LATEST_COLUMNS)
-        if previous:
-            stored = self.spark.read.parquet(self._version_path(previous[-1])).select(*LATEST_COLUMNS)
+        if previous is not None:
+            stored = self.spark.read.parquet(self._version_path(previous)).select(*LATEST_COLUMNS)
             fresh = latest_per_room(stored.unionByName(fresh)).select(*LATEST_COLUMNS)
         fresh.write.mode("overwrite").parquet(self._version_path(batch_id))
 
