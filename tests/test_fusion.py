@@ -119,3 +119,18 @@ def test_join_steps_keep_counts(spark, odd_dir):
     assert fusion.project_merged_schema(spark, odd_dir).count() == full
     assert fusion.join_light(spark, odd_dir).count() >= full
     assert fusion.join_humidity_co2(spark, odd_dir).count() >= fusion.join_light(spark, odd_dir).count()
+
+
+def test_light_spelling_precedence(spark):
+    msgs = _messages(spark, [
+        '{"room_id": "new", "room": "old", "measurements": {"timestamp": "2024-01-01T10:00:00", "light_level": 1},'
+        ' "measurement": {"timestamp": "2024-01-01T11:00:00", "light_level": 2}}',
+        '{"room_id": null, "room": "old", "measurements": null,'
+        ' "measurement": {"timestamp": "2024-01-01T11:00:00", "light_level": 2}}',
+        '{"room_id": "", "measurements": {"light_level": null}}',
+    ])
+    got = {r["offset"]: (r["room_id"], str(r["timestamp"]), r["light_level"])
+           for r in decode.decode_light(msgs).collect()}
+    assert got[0] == ("new", "2024-01-01 10:00:00", 1.0)
+    assert got[1] == ("old", "2024-01-01 11:00:00", 2.0)
+    assert got[2] == ("", "None", None)
