@@ -283,3 +283,15 @@ def test_fuse_job_rerun_does_not_repeat_messages(spark, tiny_dir, scratch_dir):
     assert brute.counter_of(jobs.read_day_partitioned(spark, f"{scratch_dir}/{jobs.MERGED_TABLE}"),
                             ["date", "Temperature", "Humidity", "Light", "CO2", "HumidityRatio",
                              "room_id"]) == want
+
+
+def test_snapshot_export_hour_grain(spark, tiny_dir, scratch_dir):
+    from roomsense.sinks import snapshots
+    readings = ingest.scan_temperature_csv(spark, tiny_dir).where(F.col("timestamp").isNotNull()) \
+        .select("timestamp", "room_id", "temperature")
+    snapshots.write_snapshots(readings, f"{scratch_dir}/hourly", grain="hour")
+    back = snapshots.read_snapshots(spark, f"{scratch_dir}/hourly", grain="hour")
+    cols = ["timestamp", "room_id", "temperature"]
+    assert brute.counter_of(back, cols) == brute.counter_of(readings, cols)
+    hours = {r["timestamp"].strftime("%Y%m%dT%H") for r in readings.select("timestamp").collect()}
+    assert {r["file"] for r in back.select("file").distinct().collect()} == hours
