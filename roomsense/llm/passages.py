@@ -57,7 +57,7 @@ def remove_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame
     words; rows without an id keep all theirs, and rows that repeat an id do not count
     as earlier than one another.
     """
-    how = Windows(hashing.word_hashes, hashing.word_bounds, words, max(1, words // 8),
+    how = Windows(hashing.word_hashes, hashing.word_bounds, words, max(1, words // 5),
                   lambda texts, firsts, copies: first_holders(texts, firsts, words))
     known = documents.where(F.col("doc_id").isNotNull())
     later = repeated_spans(known, how).where(F.col("first") < F.col("doc_id"))

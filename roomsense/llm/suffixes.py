@@ -167,7 +167,7 @@ def remove_repeated_strings(documents: DataFrame, width: int = 200) -> DataFrame
     bytes kept. Null counts as empty, strings never cross documents and are judged on
     the input, and rows that repeat an id or a text count as separate documents.
     """
-    how = Windows(hashing.byte_values, byte_bounds, width, max(1, width // 8),
+    how = Windows(hashing.byte_values, byte_bounds, width, max(1, width // 3),
                   lambda texts, firsts, copies: repeated_strings(texts, copies, width))
     spans = repeated_spans(documents, how)
 

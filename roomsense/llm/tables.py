@@ -9,13 +9,13 @@ from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsense.session import run_folder
 
 #: Rows of a join side that may be broadcast; beyond it Spark shuffles both sides.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -28,9 +28,13 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it has at most ``limit`` rows."""
-    return F.broadcast(frame) if frame.limit(limit + 1).count() <= limit else frame
+def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_ROWS, weight: Column | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if it has at most ``limit`` rows.
+
+    For rows that hold arrays, ``weight`` counts the elements and the limit holds for their sum.
+    """
+    size = frame.agg(F.sum(F.lit(1) if weight is None else weight + 1)).first()[0] or 0
+    return F.broadcast(frame) if size <= limit else frame
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomsense.llm import hashing
@@ -44,7 +44,7 @@ class Windows:
     #: An anchor with more different pieces than this has its windows counted one by one.
     crowd: int = 20_000
     #: Bytes of text judged together.
-    bucket_bytes: int = 1 << 20
+    bucket_bytes: int = 1 << 19
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -109,7 +109,7 @@ def repeated_spans(documents: DataFrame, how: Windows) -> DataFrame:
     found = (alone.unionByName(_judged(texts.where(F.col("kinds") <= how.crowd), how))
              .unionByName(_counted(texts.where(F.col("kinds") > how.crowd), how)))
     found = stored(found, "found")
-    return (shared.join(broadcast_if_small(found), ["anchor", "whole"])
+    return (shared.join(broadcast_if_small(found, 200_000), ["anchor", "whole"])
             .select("row", "doc_id", "start", F.inline("spans"))
             .select("row", "doc_id", (F.col("start") + F.col("begin")).alias("begin"),
                     (F.col("start") + F.col("end") + how.width - 1).alias("end"), "first"))
@@ -121,13 +121,23 @@ def with_row(documents: DataFrame) -> DataFrame:
 
 
 def spans_by_row(spans: DataFrame) -> DataFrame:
-    """One row for each document that has spans, holding them as an array in text order."""
-    return spans.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("spans"))
+    """One row for each document that has spans, holding them merged and in text order."""
+    def merge(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["begin"].alias("begin"), F.greatest(last["end"], span["end"]).alias("end"))
+        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
+        return F.when(span["begin"] <= last["end"], joined).otherwise(F.concat(done, F.array(span)))
+
+    sorted_spans = F.array_sort(F.collect_list(F.struct("begin", "end")))
+    none = F.array().cast("array<struct<begin: int, end: int>>")
+    return spans.groupBy("row").agg(sorted_spans.alias("spans")).select(
+        "row", F.aggregate("spans", none, merge).alias("spans"))
 
 
 def join_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Each document with the array of its spans, null where it has none."""
-    return with_row(documents).join(broadcast_if_small(stored(spans_by_row(spans), "spans"), 200_000), "row", "left")
+    spans = stored(spans_by_row(spans), "spans")
+    return with_row(documents).join(broadcast_if_small(spans, weight=F.size("spans")), "row", "left")
 
 
 def covered(row: dict, size: int) -> np.ndarray:
@@ -144,7 +154,7 @@ def _texts(rows: DataFrame, kinds: DataFrame, how: Windows) -> DataFrame:
     wanted = kinds.groupBy("sample.row").agg(F.collect_list(
         F.struct("anchor", "whole", "copies", "first", "kinds", "sample.start", "sample.windows")).alias("wanted"))
     texts = rows.select("row", "text").join(
-        broadcast_if_small(stored(wanted, "wanted"), 200_000), "row")
+        broadcast_if_small(stored(wanted, "wanted"), 300_000, F.size("wanted")), "row")
 
     def look_up(row: dict) -> Iterator[tuple]:
         begins, ends = how.bounds(row["text"])
