@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.llm import language, mixing, passages, suffixes, topk
+from roomsense.llm import contamination, jaccard, language, mixing, pages, passages, suffixes, topk
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,19 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 50-word runs of earlier documents; the kept words as a digest."""
     kept = passages.remove_repeated_passages(table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of every document: five-word shingles, three quarters alike."""
+    return jaccard.link_near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark text, with the text's words found in them."""
+    return contamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.extract_articles(table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

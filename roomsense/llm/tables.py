@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,21 +57,40 @@ def map_rows(frame: DataFrame, rows: Callable[[dict], Iterable[tuple]], schema:
 
     Text columns arrive as UTF-8 bytes, other columns as Python values.
     """
+    return _map(frame, lambda row: [(x,) for x in rows(row)], schema, rows_per_batch,
+                lambda parts, target: record_batch([x[0] for x in parts], target), lambda part: 1)
+
+
+def map_arrays(frame: DataFrame, arrays: Callable[[dict], tuple[np.ndarray, ...]], schema: str,
+               rows_per_batch: int = 50_000) -> DataFrame:
+    """Like ``map_rows``, but each row gives its output rows as one numpy array per column."""
+    def joined(parts: list[tuple], target: pa.Schema) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*parts)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c.astype(f.type.to_pandas_dtype(), copy=False)) for c, f in zip(columns, target)], schema=target)
+
+    return _map(frame, lambda row: [arrays(row)], schema, rows_per_batch, joined, lambda part: len(part[0]))
+
+
+def _map(frame: DataFrame, parts: Callable, schema: str, most: int, joined: Callable, size: Callable) -> DataFrame:
     ship_package(frame.sparkSession)
     target = _arrow_schema(frame.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[tuple] = []
+        held: list = []
+        count = 0
         for batch in batches:
             columns = [(c.cast(pa.binary()) if pa.types.is_string(c.type) else c).to_pylist()
                        for c in batch.columns]
             for values in zip(*columns):
-                out.extend(rows(dict(zip(batch.schema.names, values))))
-                if len(out) >= rows_per_batch:
-                    yield record_batch(out, target)
-                    out = []
-        if out:
-            yield record_batch(out, target)
+                for part in parts(dict(zip(batch.schema.names, values))):
+                    held.append(part)
+                    count += size(part)
+                if count >= most:
+                    yield joined(held, target)
+                    held, count = [], 0
+        if count:
+            yield joined(held, target)
 
     return frame.mapInArrow(run, schema)
 

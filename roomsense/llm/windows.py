@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomsense.llm import hashing
-from roomsense.llm.tables import broadcast_if_small, map_rows, ship_package, stored
+from roomsense.llm.tables import map_arrays, map_rows, ship_package, stored
 
 #: Bits for a position inside a document.
 _PLACE = np.uint64(30)
@@ -85,18 +85,17 @@ def repeated_spans(documents: DataFrame, how: Windows) -> DataFrame:
     """
     rows = with_row(documents).select("row", "doc_id", "text")
 
-    def anchors(row: dict) -> Iterator[tuple]:
-        for anchor in pieces(how.items(row["text"] or b""), how.width, how.gram)[2].tolist():
-            yield (anchor,)
+    def anchors(row: dict) -> tuple[np.ndarray]:
+        return (pieces(how.items(row["text"] or b""), how.width, how.gram)[2],)
 
-    def cut(row: dict) -> Iterator[tuple]:
-        for piece in zip(*(x.tolist() for x in pieces(how.items(row["text"] or b""), how.width, how.gram))):
-            yield row["row"], row["doc_id"], *piece
+    def cut(row: dict) -> tuple[np.ndarray, ...]:
+        found = pieces(how.items(row["text"] or b""), how.width, how.gram)
+        return np.full(len(found[0]), row["row"]), np.full(len(found[0]), row["doc_id"] or 0), *found
 
-    again = stored(map_rows(rows.select("text"), anchors, "anchor long")
+    again = stored(map_arrays(rows.select("text"), anchors, "anchor long")
                    .groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
-    shared = stored(map_rows(rows, cut, "row long, doc_id long, start int, windows int, anchor long, whole long")
-                    .join(broadcast_if_small(again), "anchor", "left_semi"), "pieces")
+    shared = stored(map_arrays(rows, cut, "row long, doc_id long, start int, windows int, anchor long, whole long")
+                    .join(again, "anchor", "left_semi"), "pieces")
     kinds = shared.groupBy("anchor", "whole").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first"),
         F.min(F.struct("row", "start", "windows")).alias("sample"))
@@ -109,7 +108,7 @@ def repeated_spans(documents: DataFrame, how: Windows) -> DataFrame:
     found = (alone.unionByName(_judged(texts.where(F.col("kinds") <= how.crowd), how))
              .unionByName(_counted(texts.where(F.col("kinds") > how.crowd), how)))
     found = stored(found, "found")
-    return (shared.join(broadcast_if_small(found, 200_000), ["anchor", "whole"])
+    return (shared.join(found, ["anchor", "whole"])
             .select("row", "doc_id", "start", F.inline("spans"))
             .select("row", "doc_id", (F.col("start") + F.col("begin")).alias("begin"),
                     (F.col("start") + F.col("end") + how.width - 1).alias("end"), "first"))
@@ -136,8 +135,7 @@ def spans_by_row(spans: DataFrame) -> DataFrame:
 
 def join_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Each document with the array of its spans, null where it has none."""
-    spans = stored(spans_by_row(spans), "spans")
-    return with_row(documents).join(broadcast_if_small(spans, weight=F.size("spans")), "row", "left")
+    return with_row(documents).join(spans_by_row(spans), "row", "left")
 
 
 def covered(row: dict, size: int) -> np.ndarray:
@@ -153,8 +151,7 @@ def _texts(rows: DataFrame, kinds: DataFrame, how: Windows) -> DataFrame:
     """Look up the text of one copy of each kind of piece."""
     wanted = kinds.groupBy("sample.row").agg(F.collect_list(
         F.struct("anchor", "whole", "copies", "first", "kinds", "sample.start", "sample.windows")).alias("wanted"))
-    texts = rows.select("row", "text").join(
-        broadcast_if_small(stored(wanted, "wanted"), 300_000, F.size("wanted")), "row")
+    texts = rows.select("row", "text").join(wanted, "row")
 
     def look_up(row: dict) -> Iterator[tuple]:
         begins, ends = how.bounds(row["text"])
@@ -200,14 +197,14 @@ def _judged(texts: DataFrame, how: Windows) -> DataFrame:
 
 def _counted(texts: DataFrame, how: Windows) -> DataFrame:
     """Count windows one by one, for anchors with too many different pieces for one task."""
-    def single(row: dict) -> Iterator[tuple]:
+    def single(row: dict) -> tuple[np.ndarray, ...]:
         items = how.items(row["text"])
         at = np.arange(len(items) - how.width + 1)
         hashes = hashing.range_hash(hashing.prefix_sums(items), at, at + how.width).view(np.int64)
-        for offset, window in zip(at.tolist(), hashes.tolist()):
-            yield row["anchor"], row["whole"], offset, window, row["copies"], row["first"]
+        same = [np.full(len(at), row[c]) for c in ("anchor", "whole", "copies", "first")]
+        return *same[:2], at, hashes, *same[2:]
 
-    windows = map_rows(texts.select("anchor", "whole", "copies", "first", "text"), single,
+    windows = map_arrays(texts.select("anchor", "whole", "copies", "first", "text"), single,
                        "anchor long, whole long, begin int, window long, copies long, first long")
     again = (windows.groupBy("window").agg(F.sum("copies").alias("copies"), F.min("first").alias("first"))
              .where("copies > 1").drop("copies"))
