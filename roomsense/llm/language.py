@@ -9,14 +9,16 @@ n-gram bucket instead of the embeddings.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomsense.llm.tables import map_rows
+from roomsense.llm.tables import map_rows, ship_package
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
@@ -146,3 +148,16 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     return map_rows(documents.select("doc_id", "text"), predict,
                     "doc_id long, lang_pred string, score double, accepted boolean")
+
+
+def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows whose text the model accepts, with all their columns."""
+    ship_package(documents.sparkSession)
+    place = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            accepted = [model.predict(text)[2] for text in batch.column(place).cast(pa.binary()).to_pylist()]
+            yield batch.filter(pa.array(accepted, pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)

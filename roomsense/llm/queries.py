@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.llm import contamination, jaccard, language, mixing, pages, passages, suffixes, topk
+from roomsense.llm import (contamination, jaccard, language, licenses, mixing, pages, passages, pii, suffixes,
+                           topk)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +63,17 @@ def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = pages.extract_articles(table(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of personal data in every document, and counts of those with a fixed form."""
+    found = pii.find_personal_data(table(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.BASE_KINDS), F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document, by family."""
+    return licenses.find_licenses(table(spark, tables_dir, "documents"))
