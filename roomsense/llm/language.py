@@ -85,7 +85,8 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 1500, dim
 
     The sample holds the ``rows_per_language`` rows of each language that come first
     by a hash of the id. A fifth of it calibrates the temperature and the rejection
-    threshold, which turns away at most a share ``false_rejects`` of known text.
+    threshold, which turns away at most a share ``false_rejects`` of known text and never
+    asks for more than one and a half times the certainty of a guess.
     Rows with a null text or language teach nothing; without rows the model knows
     no language and rejects everything.
     """
@@ -116,7 +117,7 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 1500, dim
             for t in np.geomspace(0.05, 20, 60)}
     temperature = float(min(loss, key=loss.get))
     best = softmax(logits / temperature).max(axis=1)
-    threshold = min(float(np.quantile(best, false_rejects)), 0.5 + 0.5 / len(languages))
+    threshold = min(float(np.quantile(best, false_rejects)), 1.5 / len(languages))
     return LanguageModel(languages, scores, temperature, threshold)
 
 
