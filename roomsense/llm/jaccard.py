@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsense.llm import hashing
@@ -35,6 +35,15 @@ def prefix_size(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1 if size else 0
 
 
+def enough_shared(early: Column, x: Column, y: Column, percent: int) -> Column:
+    """Whether sets of sizes ``x`` and ``y`` that share ``early`` of their first shingles can be alike.
+
+    Behind the end of the prefix that ends first they can only share what is left of that set.
+    """
+    rest = F.ceil(F.greatest(x, y) * percent / 100.0) - 1
+    return (early + rest) * (100 + percent) >= (x + y) * percent
+
+
 def ordered(found: np.ndarray, common: np.ndarray, order: int = 0) -> np.ndarray:
     """Shingles in the global order: common ones last, then by a hash of their own."""
     keys = hashing.mix(found + np.uint64(order)) if order else found
@@ -75,7 +84,10 @@ def link_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75
     classes = signed.where("n_shingles > 0").groupBy("sign", "n_shingles").agg(F.min("doc_id").alias("node"))
     common = _common_shingles(documents, words, percent)
     members = _members(documents, words, percent, common)
-    first = members.where("lead != node").groupBy("node", "lead").count()
+    first = (members.where("lead != node").groupBy("node", "lead")
+             .agg(F.count("*").alias("count"), F.first("size").alias("size"), F.first("lead_size").alias("lead_size"))
+             # Shingles that an even smaller id shares are not counted here, so half of those needed will do.
+             .where(enough_shared(2 * F.col("count"), F.col("size"), F.col("lead_size"), percent)))
     first = first.groupBy("node").agg(F.max_by("lead", F.struct("count", "lead")).alias("lead"))
     links = stored(_verified(documents, first.select(F.col("lead").alias("a"), F.col("node").alias("b")),
                              words, percent, common), "first-links")
@@ -108,17 +120,19 @@ def _common_shingles(documents: DataFrame, words: int, percent: int) -> np.ndarr
 
 
 def _members(documents: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """``shingle, lead, node, size, place``: documents that share an early shingle, with the least of them."""
+    """``shingle, node, size, lead, lead_size``: documents that share an early shingle, with the least of them."""
     def early(row: dict) -> tuple[np.ndarray, ...]:
         found = hashing.shingles(row["text"] or b"", words)
         if row["doc_id"] is None:
             found = found[:0]
         first = ordered(found, common)[:prefix_size(len(found), percent)].view(np.int64)
-        return first, np.full(len(first), row["doc_id"] or 0), np.full(len(first), len(found)), np.arange(len(first))
+        return first, np.full(len(first), row["doc_id"] or 0), np.full(len(first), len(found))
 
-    rows = map_arrays(documents, early, "shingle long, node long, size int, place int")
+    rows = map_arrays(documents, early, "shingle long, node long, size int")
     group = Window.partitionBy("shingle").orderBy("node")
-    shared = (rows.withColumn("lead", F.first("node").over(group.rowsBetween(Window.unboundedPreceding, 0)))
+    so_far = group.rowsBetween(Window.unboundedPreceding, 0)
+    shared = (rows.withColumn("lead", F.first("node").over(so_far))
+              .withColumn("lead_size", F.first("size").over(so_far))
               .withColumn("next", F.lead("node").over(group)))
     return stored(shared.where("lead != node or next is not null").drop("next"), "members")
 
@@ -127,20 +141,26 @@ def _across_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataF
     """Candidates ``a, b`` that share an early shingle but no group.
 
     For each shingle only documents outside its largest group look for partners. Partners
-    must be of fitting size and have enough shingles left after the one they share.
+    must share as many early shingles as their sizes ask for.
     """
     names = groups.select("node", F.col("component").alias("group"))
-    rows = members.drop("lead").join(names, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    rows = (members.drop("lead", "lead_size").join(names, "node", "left")
+            .withColumn("group", F.coalesce("group", "node")))
     sizes = rows.groupBy("shingle", "group").count()
     largest = (sizes.groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("largest"),
                                             F.count("*").alias("groups")).where("groups > 1").drop("groups"))
     open_ = stored(rows.join(largest, "shingle").dropDuplicates(["shingle", "node"]), "open")
     x, y = open_.where("group != largest").alias("x"), open_.alias("y")
-    left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
     fits = ((F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
             & ((F.col("y.group") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
-            & (left * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent))
-    return x.join(y, fits).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+            & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent))
+    low = F.col("x.node") < F.col("y.node")
+    either = lambda c: (F.when(low, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}")),
+                        F.when(low, F.col(f"y.{c}")).otherwise(F.col(f"x.{c}")))
+    (a, b), (a_size, b_size) = either("node"), either("size")
+    return (x.join(y, fits).select(a.alias("a"), b.alias("b"), a_size.alias("a_size"), b_size.alias("b_size"))
+            .groupBy("a", "b", "a_size", "b_size").count()
+            .where(enough_shared(F.col("count"), F.col("a_size"), F.col("b_size"), percent)).select("a", "b"))
 
 
 def _verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
