@@ -34,34 +34,40 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[order], vectors[order]
-        self.rising = np.argsort(self.vectors, axis=0, kind="stable")
+        self.rising = np.argsort(self.vectors, axis=0, kind="stable").astype(np.int32)
         self.largest = int(np.abs(vectors).max(initial=0))
+        self.floats = self.vectors.astype(np.float64)
 
     def best(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best vectors except ``own``, ties to the smaller id."""
-        used = np.flatnonzero(query)
-        lists = np.where(query[used] > 0, self.rising[::-1, used], self.rising[:, used])
+        up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
         vectors = self.vectors
         if self.largest * int(np.abs(query).sum()) < 1 << 53:  # exact in floating point, and faster
-            vectors, query = vectors.astype(np.float64, copy=False), query.astype(np.float64)
-        seen = self.ids == own
+            vectors, query = self.floats, query.astype(np.float64)
+        unseen = self.ids != own
         ids, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
         depth, n = 0, len(self.ids)
         while depth < n:
-            until = min(n, max(16, depth * 4))
-            fresh = np.zeros(n, bool)
-            fresh[lists[depth:until].ravel()] = True
-            if until == n or not len(used):
-                fresh[:] = True
-            fresh = np.flatnonzero(fresh & ~seen)
-            seen[fresh] = True
+            until = min(n, max(8, depth * 8)) if len(up) + len(down) else n
+            fresh = np.full(n, until == n)
+            if until < n:
+                fresh[self.rising[n - until:n - depth, up]] = True
+                fresh[self.rising[depth:until, down]] = True
+            fresh = np.flatnonzero(fresh & unseen)
+            unseen[fresh] = False
+            found = vectors[fresh] @ query if 2 * len(fresh) < n else (vectors @ query)[fresh]
             ids = np.concatenate((ids, self.ids[fresh]))
-            scores = np.concatenate((scores, (vectors[fresh] @ query).astype(np.int64)))
+            scores = np.concatenate((scores, found.astype(np.int64)))
+            if len(ids) > k:
+                high = scores >= np.partition(scores, len(scores) - k)[-k]
+                ids, scores = ids[high], scores[high]
             top = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[top], scores[top]
-            depth = until if len(used) else n
+            depth = until
             if depth < n and len(ids) == k:
-                bound = int(vectors[lists[depth - 1], used] @ query[used])
+                # No unread vector can beat the last value read of every list.
+                bound = (vectors[self.rising[n - depth, up], up] @ query[up]
+                         + vectors[self.rising[depth - 1, down], down] @ query[down])
                 if bound < scores[-1]:
                     break
         return ids, scores
