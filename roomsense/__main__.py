@@ -31,7 +31,7 @@ def _parser() -> argparse.ArgumentParser:
                  "quarantine", "decode", "train"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True, help="folder of landed Parquet tables")
-        p.add_argument("--out", default=None, help="output folder (default: under spark.checkpoint.dir)")
+        p.add_argument("--out", default=None, required=name == "backfill", help="output folder (default: under spark.checkpoint.dir)")
         if name == "fuse":
             p.add_argument("--unit", default="F", choices=["F", "C"], help="unit of incoming temperatures")
         if name == "backfill":

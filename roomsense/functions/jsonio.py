@@ -3,8 +3,14 @@
 from pyspark.sql import Column, functions as F
 from pyspark.sql import types as T
 
-# Read naive timestamp text as UTC; keep Spark's lenient ISO fallback parser.
-JSON_READ_OPTIONS = {"timeZone": "UTC"}
+# ISO-8601 date-times only: 'T' or a space, optional seconds, fraction and offset. A pattern
+# turns off Spark's fallback parser, which would read "10:15:00" as a time of today.
+_FRACTIONS = "".join(f"[.{'S' * n}]" for n in range(9, 0, -1))
+TIMESTAMP_PATTERN = f"yyyy-MM-dd['T'][ ]HH:mm[:ss]{_FRACTIONS}[XXX][XX][X]"
+# Naive timestamp text is UTC; single quotes are not JSON.
+JSON_READ_OPTIONS = {"timeZone": "UTC", "timestampFormat": TIMESTAMP_PATTERN, "allowSingleQuotes": "false"}
+# Characters that may stand before a JSON value.
+JSON_BLANKS = " \t\r\n"
 # Timestamps written as ISO-8601 text in UTC.
 JSON_WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                       "ignoreNullFields": "true"}
@@ -37,8 +43,9 @@ def is_json_object(text) -> Column:
 def parse_timestamp_text(text) -> Column:
     """ISO-8601 date-time text ('T' or space, optional fraction and offset) to a
     timestamp, naive text read in the session zone (UTC); anything else is null.
-    The same lenient rules the JSON reader applies to timestamp fields."""
-    return _as_column(text).try_cast(T.TimestampType())
+    The same rules as for timestamp fields of JSON records."""
+    whole = _as_column(text).rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$")
+    return F.when(whole, _as_column(text).try_cast(T.TimestampType()))
 
 
 def encode_json_row(*cols) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from roomsense import schemas
-from roomsense.functions.jsonio import is_json_object, parse_json, parse_timestamp_text
+from roomsense.functions.jsonio import JSON_BLANKS, is_json_object, parse_json, parse_timestamp_text
 from roomsense.functions.text import bytes_to_text
 
 HUMIDITY_ROUTE = "/api/moisturemate"
@@ -165,7 +165,7 @@ def with_temperature_parts(messages: DataFrame, keep: list[str]) -> DataFrame:
     decoded text of a JSON string value, ``obj`` the parsed record of a JSON
     object value; both are null for anything else."""
     text = bytes_to_text("value")
-    head = F.ltrim(text).substr(1, 1)
+    head = F.ltrim(text, F.lit(JSON_BLANKS)).substr(1, 1)
     is_object = (head == F.lit("{")) & is_json_object(text)
     return messages.select(
         *keep,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from roomsense import schemas
-from roomsense.functions.jsonio import is_json_object, parse_json, parse_timestamp_text
+from roomsense.functions.jsonio import JSON_BLANKS, is_json_object, parse_json, parse_timestamp_text
 from roomsense.functions.text import bytes_to_text
 from roomsense.operators.decode import (
     CO2_ROUTE, HUMIDITY_ROUTE, csv_snapshot_lines, parse_into_columns)
@@ -76,7 +76,7 @@ def _temperature_units(messages: DataFrame) -> DataFrame:
     """Temperature units in one pass: each message is decoded once into an
     array of units (its CSV lines, or itself) that ``inline`` expands."""
     text = bytes_to_text("value")
-    head = F.ltrim(text).substr(1, 1)
+    head = F.ltrim(text, F.lit(JSON_BLANKS)).substr(1, 1)
     csv = F.when(head == F.lit('"'), F.get_json_object(text, "$"))
     staged = messages.select(
         "partition", "offset", csv.alias("csv"),

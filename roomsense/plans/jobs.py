@@ -143,9 +143,10 @@ def temperature_extract_job(spark: SparkSession, tables_dir: str, out_dir: str |
 def publish_temperature(spark: SparkSession, tables_dir: str, topic_root: str) -> DataFrame:
     """Publish new '.csv' snapshots, in key order, to the temperature topic folder."""
     csv = objects.csv_objects(tables(spark, tables_dir).thermo_objects())
-    encoded = envelopes.encode_csv_message(csv).orderBy("object_key")
+    encoded = envelopes.encode_csv_message(csv)
     msgs = topics.messages(encoded, "object_key", "value")
-    return topics.publish_new(spark, msgs, topic_root, schemas.TOPICS["temperature"], uuid.uuid4().hex[:12])
+    return topics.publish_new(spark, msgs, topic_root, schemas.TOPICS["temperature"], uuid.uuid4().hex[:12],
+                              in_order=True)
 
 
 def read_temperature_topic(spark: SparkSession, topic_root: str) -> DataFrame:

@@ -15,12 +15,14 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "roomsense", master: str | None = None,
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, initial_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
     AQE is on so that shuffle widths coalesce at run time and skewed join
-    partitions are split; the UI is off for batch runs.
+    partitions are split, even where that costs a further shuffle. It starts from
+    ``initial_partitions``; give a large input so many that one fits a task.
+    Streaming joins keep their state in RocksDB, outside the heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,8 +32,13 @@ def build_session(app_name: str = "roomsense", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
+    if initial_partitions:
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(initial_partitions)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -52,15 +59,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
     Read from ``spark.checkpoint.dir`` (the cluster names a shared folder there).
-    Only when the session has none, as in local tests, a fresh local folder is
-    made and registered as the checkpoint folder.
+    A local session without one gets a fresh temporary folder, which serves until
+    it ends; on a cluster no machine's own folder would do, so the setting is needed.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines share, or pass out_dir")
         root = tempfile.mkdtemp(prefix="roomsense-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import Row, functions as F
 
 from roomsense.plans import fusion, ingest, jobs
+from roomsense.sinks import snapshots
 from roomsense.sources import objects, pushes
 from tests import brute
 
@@ -188,6 +189,12 @@ def test_extract_jobs_publish_once(spark, odd_dir, scratch_dir):
     env = json.loads(msgs[0]["value"])
     assert set(env) == {"room", "measurement"}
     t1 = jobs.temperature_extract_job(spark, odd_dir, scratch_dir).count()
+    written = spark.read.parquet(f"{scratch_dir}/smartthermo").withColumn("file", F.input_file_name()).collect()
+    by_file = {}
+    for row in written:
+        by_file.setdefault(row["file"], []).append(row["source_id"])
+    in_turn = [key for name in sorted(by_file) for key in by_file[name]]
+    assert in_turn == sorted(in_turn)
     assert jobs.temperature_extract_job(spark, odd_dir, scratch_dir).count() == t1
     topics = jobs.sink_feed_topics(spark, odd_dir, f"{scratch_dir}/both")
     assert Counter(r["topic"] for r in topics.collect()) == {"luxmeter": first, "smartthermo": t1}
@@ -295,3 +302,19 @@ def test_snapshot_export_hour_grain(spark, tiny_dir, scratch_dir):
     assert brute.counter_of(back, cols) == brute.counter_of(readings, cols)
     hours = {r["timestamp"].strftime("%Y%m%dT%H") for r in readings.select("timestamp").collect()}
     assert {r["file"] for r in back.select("file").distinct().collect()} == hours
+
+
+def test_snapshot_export_keeps_blanks_and_fractions(spark, scratch_dir):
+    rows = spark.sql("""select timestamp'2026-03-02 10:15:00.5' as timestamp, 'k ' as room_id, 68.5f as temperature
+                        union all select timestamp'2026-03-02 10:15:00', ' k', null""")
+    snapshots.write_snapshots(rows, f"{scratch_dir}/files")
+    back = snapshots.read_snapshots(spark, f"{scratch_dir}/files")
+    cols = ["timestamp", "room_id", "temperature"]
+    assert brute.counter_of(back, cols) == brute.counter_of(rows, cols)
+
+
+def test_measurement_lines_are_numbered_without_blank_lines(spark):
+    files = spark.createDataFrame([("f", "temperature,humidity,humidity_ratio,light,co2\n\n1,2,3,4,5\n\n6,7,8,9,10\n")],
+                                  "path string, body string")
+    rows, _ = objects.scan_measurement_csv(files)
+    assert sorted((r["line"], r["temperature"]) for r in rows.collect()) == [(1, 1.0), (2, 6.0)]
