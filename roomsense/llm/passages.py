@@ -69,6 +69,6 @@ def remove_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame
         yield row["doc_id"], len(found), int(gone.sum()), kept
 
     joined = join_spans(documents.select("doc_id", "text"), later).select("doc_id", "text", "spans")
-    return map_rows(joined, keep, "doc_id long, n_words long, n_removed long, text string")
+    return map_rows(joined, keep, "doc_id long, n_words long, n_removed long, text string", 500)
 
 

@@ -178,4 +178,4 @@ def remove_repeated_strings(documents: DataFrame, width: int = 200) -> DataFrame
         yield row["doc_id"], len(data), int(gone.sum()), len(runs(gone)[0]), kept
 
     joined = join_spans(documents.select("doc_id", "text"), spans).select("doc_id", "text", "spans")
-    return map_rows(joined, keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return map_rows(joined, keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", 500)

@@ -79,7 +79,8 @@ def _map(frame: DataFrame, parts: Callable, schema: str, most: int, joined: Call
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list = []
         count = 0
-        for batch in batches:
+        # A few rows at a time, as long texts would otherwise stand in memory several times.
+        for batch in (b.slice(at, 200) for b in batches for at in range(0, b.num_rows, 200)):
             columns = [(c.cast(pa.binary()) if pa.types.is_string(c.type) else c).to_pylist()
                        for c in batch.columns]
             for values in zip(*columns):

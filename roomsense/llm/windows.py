@@ -160,7 +160,7 @@ def _texts(rows: DataFrame, kinds: DataFrame, how: Windows) -> DataFrame:
             yield (kind["anchor"], kind["whole"], kind["copies"], kind["first"], kind["kinds"],
                    row["text"][begins[kind["start"]]:ends[last]])
 
-    return (map_rows(texts, look_up, "anchor long, whole long, copies long, first long, kinds long, text binary")
+    return (map_rows(texts, look_up, "anchor long, whole long, copies long, first long, kinds long, text binary", 2_000)
             .dropDuplicates(["anchor", "whole"]))
 
 
