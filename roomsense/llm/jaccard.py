@@ -1,14 +1,14 @@
 """Near-duplicate documents by a Jaccard join of word shingles.
 
 Two sets as alike as asked share a shingle within their first few, under any order
-of all shingles. Candidates must do so under two orders: the first finds them, the
-second is tested before the sets are compared. Both orders put shingles of many
-documents last and otherwise go by a hash.
-
-Documents with equal sets are compared once. The rest are linked in two passes. In
-the first every document meets one partner, which gathers large groups of copies.
-In the second all candidates that are still in different groups are compared, so
-no link between groups is lost and links within a group are not all listed.
+of all shingles. Candidates must do so under two orders. The first puts shingles of
+a single set first, so that only sets made up mostly of repeated shingles can meet;
+the second is a plain hash, tested before the sets are compared.
+
+Documents with equal sets count as one set. Sets that share an early shingle form a
+cluster, named by its least set. Its members are first compared with that one, which
+gathers large groups of copies. Those left outside the cluster's largest group are then
+compared with all its members, block by block; only links that join something are returned.
 """
 
 from __future__ import annotations
@@ -17,17 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsense.llm import hashing
 from roomsense.llm.components import connected_components
-from roomsense.llm.tables import broadcast_if_small, map_arrays, map_rows, ship_package, stored
+from roomsense.llm.tables import broadcast_if_small, map_parts, map_rows, ship_package, stored
 
-#: A shingle within the first few of this many documents counts as common.
-COMMON = 32
-#: Common shingles that the orders know; any set of them gives the same links.
-COMMON_KEPT = 1 << 18
+#: Shingles counted at a time in one task; the number of buckets follows from it.
+BUCKET = 4_000_000
+#: Shingles gathered before they are dealt to the buckets.
+CHUNK = 2_000_000
+#: Sets of a cluster that are held in memory and compared with a stream of others.
+HELD, STREAMED = 128, 1024
 
 
 def prefix_size(size: int, percent: int) -> int:
@@ -35,33 +37,9 @@ def prefix_size(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1 if size else 0
 
 
-def enough_shared(early: Column, x: Column, y: Column, percent: int) -> Column:
-    """Whether sets of sizes ``x`` and ``y`` that share ``early`` of their first shingles can be alike.
-
-    Behind the end of the prefix that ends first they can only share what is left of that set.
-    """
-    rest = F.ceil(F.greatest(x, y) * percent / 100.0) - 1
-    return (early + rest) * (100 + percent) >= (x + y) * percent
-
-
-def ordered(found: np.ndarray, common: np.ndarray, order: int = 0) -> np.ndarray:
-    """Shingles in the global order: common ones last, then by a hash of their own."""
-    keys = hashing.mix(found + np.uint64(order)) if order else found
-    if len(common):
-        at = np.minimum(np.searchsorted(common, found), len(common) - 1)
-        return found[np.lexsort((keys, common[at] == found))]
-    return found[np.argsort(keys)]
-
-
-def alike(x: np.ndarray, y: np.ndarray, percent: int, common: np.ndarray) -> bool:
-    """Whether two sorted sets share a shingle early in the second order, and then enough of all."""
-    if min(len(x), len(y)) * 100 < percent * max(len(x), len(y)):
-        return False
-    early = [ordered(s, common, 1)[:prefix_size(len(s), percent)] for s in (x, y)]
-    if len(np.intersect1d(*early, assume_unique=True)) == 0:
-        return False
-    both = len(np.intersect1d(x, y, assume_unique=True))
-    return 100 * both >= percent * (len(x) + len(y) - both)
+def signature(found: np.ndarray) -> int:
+    """One hash for a sorted set of shingles."""
+    return int(hashing.range_hash(hashing.prefix_sums(found), np.array([0]), np.array([len(found)])).view(np.int64)[0])
 
 
 def link_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -76,112 +54,208 @@ def link_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75
 
     def sign(row: dict) -> Iterator[tuple]:
         found = hashing.shingles(row["text"] or b"", words)
-        sums = hashing.prefix_sums(found)
-        sign_ = hashing.range_hash(sums, np.array([0]), np.array([len(found)])).view(np.int64)
-        yield row["doc_id"], len(found), int(sign_[0])
+        yield row["doc_id"], len(found), signature(found)
 
     signed = stored(map_rows(documents, sign, "doc_id long, n_shingles long, sign long"), "signed")
-    classes = signed.where("n_shingles > 0").groupBy("sign", "n_shingles").agg(F.min("doc_id").alias("node"))
-    common = _common_shingles(documents, words, percent)
-    members = _members(documents, words, percent, common)
-    first = (members.where("lead != node").groupBy("node", "lead")
-             .agg(F.count("*").alias("count"), F.first("size").alias("size"), F.first("lead_size").alias("lead_size"))
-             # Shingles that an even smaller id shares are not counted here, so half of those needed will do.
-             .where(enough_shared(2 * F.col("count"), F.col("size"), F.col("lead_size"), percent)))
-    first = first.groupBy("node").agg(F.max_by("lead", F.struct("count", "lead")).alias("lead"))
-    links = stored(_verified(documents, first.select(F.col("lead").alias("a"), F.col("node").alias("b")),
-                             words, percent, common), "first-links")
-    copies = (signed.where("n_shingles > 0").join(classes, ["sign", "n_shingles"])
-              .where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b")))
-    groups = connected_components(links.union(copies))
-    across = stored(_across_groups(members, groups, percent), "across")
-    more = _verified(documents, across, words, percent, common)
-    named = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-    more = (more.join(named("a"), "a", "left").join(named("b"), "b", "left")
-            .select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")))
-    merged = connected_components(more)
-    return (signed.select("doc_id", "n_shingles")
-            .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id"))
-            .join(merged.select(F.col("node").alias("component"), F.col("component").alias("merged")),
-                  "component", "left")
-            .select("doc_id", "n_shingles", F.coalesce("merged", "component").alias("component_id")))
-
-
-def _common_shingles(documents: DataFrame, words: int, percent: int) -> np.ndarray:
-    """The shingles that most often come first by hash alone, sorted."""
-    def early(row: dict) -> tuple[np.ndarray]:
-        found = hashing.shingles(row["text"] or b"", words)
-        return (found[:prefix_size(len(found), percent)].view(np.int64),)
-
-    counts = map_arrays(documents.select("text"), early, "shingle long").groupBy("shingle").count()
-    rows = counts.where(F.col("count") >= COMMON).orderBy(F.desc("count"), "shingle").limit(COMMON_KEPT)
-    return np.sort(np.array([r.shingle for r in rows.collect()], np.int64).view(np.uint64))
-
+    filled = signed.where("n_shingles > 0 and doc_id is not null")
+    sets = filled.groupBy("sign").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"))
+    total = signed.agg(F.sum("n_shingles")).first()[0] or 0
+    clusters = _clusters(_repeated(documents, words, total), sets, percent)
+    near = stored(_compared(documents, _with_lead(clusters), words, percent), "near")
+    rest = _compared(documents, _outside_largest_group(clusters, connected_components(near)), words, percent)
+    copies = filled.join(sets, "sign").where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
+    groups = connected_components(near.union(rest).union(copies))
+    return (signed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+
+
+def _repeated(documents: DataFrame, words: int, total: int) -> DataFrame:
+    """``sign, shingle`` for each shingle that several different sets hold; a row may repeat.
+
+    Shingles travel packed, in buckets. Of a shingle that many sets of one chunk hold, two
+    rows go to its bucket to make it known as repeated and the others go anywhere.
+    """
+    buckets = max(256, total // BUCKET)
 
-def _members(documents: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """``shingle, node, size, lead, lead_size``: documents that share an early shingle, with the least of them."""
-    def early(row: dict) -> tuple[np.ndarray, ...]:
+    def parts(row: dict) -> list[tuple]:
         found = hashing.shingles(row["text"] or b"", words)
-        if row["doc_id"] is None:
-            found = found[:0]
-        first = ordered(found, common)[:prefix_size(len(found), percent)].view(np.int64)
-        return first, np.full(len(first), row["doc_id"] or 0), np.full(len(first), len(found))
-
-    rows = map_arrays(documents, early, "shingle long, node long, size int")
-    group = Window.partitionBy("shingle").orderBy("node")
-    so_far = group.rowsBetween(Window.unboundedPreceding, 0)
-    shared = (rows.withColumn("lead", F.first("node").over(so_far))
-              .withColumn("lead_size", F.first("size").over(so_far))
-              .withColumn("next", F.lead("node").over(group)))
-    return stored(shared.where("lead != node or next is not null").drop("next"), "members")
-
+        return [(found, signature(found))] if len(found) and row["doc_id"] is not None else []
+
+    def packed(held: list[tuple], target: pa.Schema) -> pa.RecordBatch:
+        found = np.concatenate([f for f, _ in held])
+        signs = np.repeat(np.array([s for _, s in held], np.int64), [len(f) for f, _ in held])
+        found, signs, rank = _ranked(found, signs)
+        known = rank >= 2
+        bucket = (np.where(known, hashing.mix(found ^ signs.view(np.uint64)), found) % np.uint64(buckets)).astype(np.int64)
+        key = 2 * bucket + known
+        order = np.lexsort((signs, key))
+        found, signs, key = found[order], signs[order], key[order]
+        cuts = np.append(np.flatnonzero(np.diff(key, prepend=-1)), len(key))
+        spans = list(zip(cuts[:-1], cuts[1:]))
+        columns = [(key[cuts[:-1]] // 2).tolist(), (key[cuts[:-1]] % 2 == 1).tolist(),
+                   [signs[a:b].tobytes() for a, b in spans], [found[a:b].tobytes() for a, b in spans]]
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, target)], schema=target)
+
+    dealt = map_parts(documents, parts, "bucket long, known boolean, signs binary, shingles binary", CHUNK, packed,
+                      lambda part: len(part[0]))
+    width = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), buckets // 4)
+
+    def counted(pieces: list[tuple]) -> Iterator[pa.RecordBatch]:
+        signs, found = (np.concatenate([np.frombuffer(p[i], t) for p in pieces]) for i, t in ((0, np.int64), (1, np.uint64)))
+        found, signs, rank = _ranked(found, signs)
+        several = rank > 0
+        several[:-1] |= several[1:]
+        yield pa.RecordBatch.from_arrays([pa.array(signs[several]), pa.array(found[several].view(np.int64))],
+                                         names=["sign", "shingle"])
 
-def _across_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Candidates ``a, b`` that share an early shingle but no group.
-
-    For each shingle only documents outside its largest group look for partners. Partners
-    must share as many early shingles as their sizes ask for.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, pieces = None, []
+        for batch in batches:
+            for bucket, known, signs, found in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket != current and pieces:
+                    yield from counted(pieces)
+                    pieces = []
+                current = bucket
+                if known:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(signs, np.int64)),
+                                                      pa.array(np.frombuffer(found, np.int64))], names=["sign", "shingle"])
+                else:
+                    pieces.append((signs, found))
+        if pieces:
+            yield from counted(pieces)
+
+    return (dealt.repartition(width, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(run, "sign long, shingle long"))
+
+
+def _ranked(found: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs in order of shingle, and the place of each among those of its shingle."""
+    order = np.lexsort((signs, found))
+    found, signs = found[order], signs[order]
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:] != found[:-1]) | (signs[1:] != signs[:-1])
+    found, signs = found[new], signs[new]
+    first = np.ones(len(found), bool)
+    first[1:] = found[1:] != found[:-1]
+    place = np.arange(len(found))
+    return found, signs, place - np.maximum.accumulate(np.where(first, place, 0))
+
+
+def _clusters(repeated: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``lead, node``: sets that share an early shingle, by the least of them.
+
+    Shingles of one set only come first in the order, so a set with too few repeated ones has no partner.
     """
-    names = groups.select("node", F.col("component").alias("group"))
-    rows = (members.drop("lead", "lead_size").join(names, "node", "left")
-            .withColumn("group", F.coalesce("group", "node")))
-    sizes = rows.groupBy("shingle", "group").count()
-    largest = (sizes.groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("largest"),
-                                            F.count("*").alias("groups")).where("groups > 1").drop("groups"))
-    open_ = stored(rows.join(largest, "shingle").dropDuplicates(["shingle", "node"]), "open")
-    x, y = open_.where("group != largest").alias("x"), open_.alias("y")
-    fits = ((F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
-            & ((F.col("y.group") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
-            & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent))
-    low = F.col("x.node") < F.col("y.node")
-    either = lambda c: (F.when(low, F.col(f"x.{c}")).otherwise(F.col(f"y.{c}")),
-                        F.when(low, F.col(f"y.{c}")).otherwise(F.col(f"x.{c}")))
-    (a, b), (a_size, b_size) = either("node"), either("size")
-    return (x.join(y, fits).select(a.alias("a"), b.alias("b"), a_size.alias("a_size"), b_size.alias("b_size"))
-            .groupBy("a", "b", "a_size", "b_size").count()
-            .where(enough_shared(F.col("count"), F.col("a_size"), F.col("b_size"), percent)).select("a", "b"))
-
-
-def _verified(documents: DataFrame, pairs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """The pairs ``a, b`` that are alike. Documents ``b`` travel to their ``a``, in parts of a large group."""
+    own = Window.partitionBy("sign")
+    rows = (repeated.repartition("sign").dropDuplicates(["sign", "shingle"])
+            .withColumn("place", F.row_number().over(own.orderBy("shingle")))
+            .withColumn("shared", F.count("*").over(own)))
+    least = F.ceil(F.col("size") * percent / F.lit(100))
+    early = (rows.join(sets, "sign").where((F.col("shared") >= least) & (F.col("place") <= F.col("shared") - least + 1))
+             .select("shingle", "node", "sign"))
+    early = stored(early, "early")
+    leads = (early.groupBy("shingle").agg(F.min(F.struct("node", "sign")).alias("lead"), F.count("*").alias("count"))
+             .where("count > 1").drop("count"))
+    return stored(early.join(leads, "shingle").select("lead", F.struct("node", "sign").alias("member")).distinct(), "clusters")
+
+
+def _with_lead(clusters: DataFrame) -> DataFrame:
+    """Cells that compare each member of a cluster with its lead."""
+    sizes = clusters.groupBy("lead").agg(F.ceil(F.count("*") / F.lit(STREAMED)).alias("parts"))
+    part = F.pmod(F.xxhash64("member"), F.col("parts")).alias("part")
+    members = clusters.join(sizes, "lead").where("lead != member").select(
+        F.struct("lead.node", "lead.sign", part).alias("cell"), "lead", "member")
+    return members.select("cell", F.lit(1).alias("side"), "member.*").union(
+        members.select("cell", F.lit(0), "lead.*").distinct())
+
+
+def _outside_largest_group(clusters: DataFrame, groups: DataFrame) -> DataFrame:
+    """Cells that compare the members outside a cluster's largest group with all its members."""
+    rows = (clusters.withColumn("node", F.col("member.node")).join(groups, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
+    sizes = rows.groupBy("lead", "component").count()
+    largest = (sizes.groupBy("lead").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                                         F.sum("count").alias("all"), F.max("count").alias("most")).where("all > most"))
+    blocks = lambda n, size: F.ceil(n / F.lit(size))
+    rows = stored(rows.join(largest, "lead").select(
+        "lead", "member", (F.col("component") != F.col("largest")).alias("outside"),
+        blocks(F.col("all") - F.col("most"), HELD).alias("x"), blocks(F.col("all"), STREAMED).alias("y")), "open")
+    own = lambda blocks: F.pmod(F.xxhash64("member"), blocks)
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    cell = F.struct("lead.node", "lead.sign", "i", "j").alias("cell")
+    held = rows.where("outside").withColumn("i", own(F.col("x"))).withColumn("j", every(F.col("y")))
+    streamed = rows.withColumn("j", own(F.col("y"))).withColumn("i", every(F.col("x")))
+    return held.select(cell, F.lit(0).alias("side"), "member.*").union(streamed.select(cell, F.lit(1), "member.*"))
+
+
+class _Held:
+    """Sets in memory that others are compared with."""
+
+    def __init__(self, nodes: list[int], sets: list[np.ndarray], percent: int) -> None:
+        self.nodes, self.percent = np.array(nodes), percent
+        self.sizes = np.array([len(s) for s in sets])
+        self.groups = np.arange(len(sets))
+        self.whole, self.early = _index(sets), _index([_early(s, percent) for s in sets])
+
+    def links(self, node: int, other: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links of one more set, without those that join nothing new."""
+        size, count = len(other), len(self.nodes)
+        fits = np.minimum(self.sizes, size) * 100 >= self.percent * np.maximum(self.sizes, size)
+        if not fits.any() or not (fits & (_shared(self.early, _early(other, self.percent), count) > 0)).any():
+            return
+        both = _shared(self.whole, other, count)
+        alike = np.flatnonzero((100 * both >= self.percent * (self.sizes + size - both)) & (self.nodes != node))
+        for at, group in zip(*np.unique(self.groups[alike], return_index=True)[::-1]):
+            yield node, int(self.nodes[alike[at]])
+            self.groups[self.groups == group] = self.groups[alike[0]]
+
+
+def _early(found: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set in the second order."""
+    return found[np.argsort(hashing.mix(found))[:prefix_size(len(found), percent)]]
+
+
+def _index(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(found, kind="stable")
+    return found[order], owner[order]
+
+
+def _shared(index: tuple[np.ndarray, np.ndarray], other: np.ndarray, count: int) -> np.ndarray:
+    """How many shingles each indexed set has in common with another."""
+    found, owner = index
+    low, high = np.searchsorted(found, other), np.searchsorted(found, other, "right")
+    hit = high > low
+    steps = np.zeros(len(found) + 1, np.int32)
+    steps[low[hit]] += 1
+    steps[high[hit]] -= 1
+    return np.bincount(owner[np.cumsum(steps[:-1]) > 0], minlength=count)
+
+
+def _compared(documents: DataFrame, cells: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between the two sides of each of ``cell, side, node, sign``."""
     ship_package(documents.sparkSession)
-    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(16)).cast("int"))
-    sides = stored(pairs.select("a", "part", F.col("b").alias("doc_id"), F.lit(1).alias("role")).union(
-        pairs.select("a", "part", F.col("a").alias("doc_id"), F.lit(0).alias("role")).distinct()), "sides")
+    cells = stored(cells.withColumnRenamed("node", "doc_id").withColumn("cell", F.xxhash64("cell")), "cells")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, found = None, np.zeros(0, np.uint64)
+        cell, nodes, sets, held = None, [], [], None
         for batch in batches:
             out = []
-            for a, b, role, text in zip(*(batch.column(c).to_pylist() for c in ("a", "doc_id", "role", "text"))):
-                other = hashing.shingles((text or "").encode(), words)
-                if role == 0:
-                    own, found = a, other
-                elif own == a and alike(found, other, percent, common):
-                    out.append((a, b))
+            for at in range(batch.num_rows):
+                here, side, node, sign, text = (c[at].as_py() for c in batch.columns)
+                if here != cell:
+                    cell, nodes, sets, held = here, [], [], None
+                found = hashing.shingles((text or "").encode(), words)
+                if signature(found) != sign:
+                    continue
+                if side == 0:
+                    nodes.append(node)
+                    sets.append(found)
+                elif sets:
+                    held = held or _Held(nodes, sets, percent)
+                    out.extend(held.links(node, found))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["a", "b"])
 
-    return (documents.join(broadcast_if_small(sides), "doc_id").repartition("a", "part")
-            .sortWithinPartitions("a", "part", "role").mapInArrow(run, "a long, b long"))
+    return (documents.join(broadcast_if_small(cells), "doc_id").select("cell", "side", "doc_id", "sign", "text")
+            .repartition("cell").sortWithinPartitions("cell", "side").mapInArrow(run, "a long, b long"))

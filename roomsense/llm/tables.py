@@ -57,7 +57,7 @@ def map_rows(frame: DataFrame, rows: Callable[[dict], Iterable[tuple]], schema:
 
     Text columns arrive as UTF-8 bytes, other columns as Python values.
     """
-    return _map(frame, lambda row: [(x,) for x in rows(row)], schema, rows_per_batch,
+    return map_parts(frame, lambda row: [(x,) for x in rows(row)], schema, rows_per_batch,
                 lambda parts, target: record_batch([x[0] for x in parts], target), lambda part: 1)
 
 
@@ -69,10 +69,11 @@ def map_arrays(frame: DataFrame, arrays: Callable[[dict], tuple[np.ndarray, ...]
         return pa.RecordBatch.from_arrays(
             [pa.array(c.astype(f.type.to_pandas_dtype(), copy=False)) for c, f in zip(columns, target)], schema=target)
 
-    return _map(frame, lambda row: [arrays(row)], schema, rows_per_batch, joined, lambda part: len(part[0]))
+    return map_parts(frame, lambda row: [arrays(row)], schema, rows_per_batch, joined, lambda part: len(part[0]))
 
 
-def _map(frame: DataFrame, parts: Callable, schema: str, most: int, joined: Callable, size: Callable) -> DataFrame:
+def map_parts(frame: DataFrame, parts: Callable, schema: str, most: int, joined: Callable, size: Callable) -> DataFrame:
+    """Apply ``parts`` to each row and join what it gives into batches of at least ``most`` by ``size``."""
     ship_package(frame.sparkSession)
     target = _arrow_schema(frame.sparkSession, schema)
 
