@@ -27,7 +27,7 @@ from roomsense.llm.tables import broadcast_if_small, map_parts, map_rows, ship_p
 #: Shingles counted at a time in one task; the number of buckets follows from it.
 BUCKET = 4_000_000
 #: Shingles gathered before they are dealt to the buckets.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 #: Sets of a cluster that are held in memory and compared with a stream of others.
 HELD, STREAMED = 128, 1024
 
@@ -91,38 +91,45 @@ def _repeated(documents: DataFrame, words: int, total: int) -> DataFrame:
         order = np.lexsort((signs, key))
         found, signs, key = found[order], signs[order], key[order]
         cuts = np.append(np.flatnonzero(np.diff(key, prepend=-1)), len(key))
-        spans = list(zip(cuts[:-1], cuts[1:]))
+        # A set's shingles stand together in a piece, so its sign is written once with their number.
+        runs = np.flatnonzero((np.diff(key, prepend=-1) != 0) | (np.diff(signs, prepend=signs[0]) != 0))
+        lengths = np.diff(runs, append=len(key)).astype(np.uint32)
+        pieces = lambda values, ends: [values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+        run_cuts = np.searchsorted(runs, cuts)
         columns = [(key[cuts[:-1]] // 2).tolist(), (key[cuts[:-1]] % 2 == 1).tolist(),
-                   [signs[a:b].tobytes() for a, b in spans], [found[a:b].tobytes() for a, b in spans]]
+                   pieces(signs[runs], run_cuts), pieces(lengths, run_cuts), pieces(found, cuts)]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, target)], schema=target)
 
-    dealt = map_parts(documents, parts, "bucket long, known boolean, signs binary, shingles binary", CHUNK, packed,
+    dealt = map_parts(documents, parts, "bucket long, known boolean, signs binary, lengths binary, shingles binary", CHUNK, packed,
                       lambda part: len(part[0]))
     width = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), buckets // 4)
 
-    def counted(pieces: list[tuple]) -> Iterator[pa.RecordBatch]:
-        signs, found = (np.concatenate([np.frombuffer(p[i], t) for p in pieces]) for i, t in ((0, np.int64), (1, np.uint64)))
+    def rows(signs: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(signs), pa.array(found.view(np.int64))], names=["sign", "shingle"])
+
+    def counted(pieces: list[tuple]) -> pa.RecordBatch:
+        signs, found = (np.concatenate(c) for c in zip(*pieces))
         found, signs, rank = _ranked(found, signs)
         several = rank > 0
         several[:-1] |= several[1:]
-        yield pa.RecordBatch.from_arrays([pa.array(signs[several]), pa.array(found[several].view(np.int64))],
-                                         names=["sign", "shingle"])
+        return rows(signs[several], found[several])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, pieces = None, []
         for batch in batches:
-            for bucket, known, signs, found in zip(*(c.to_pylist() for c in batch.columns)):
+            for bucket, known, signs, lengths, found in zip(*(c.to_pylist() for c in batch.columns)):
                 if bucket != current and pieces:
-                    yield from counted(pieces)
+                    yield counted(pieces)
                     pieces = []
                 current = bucket
+                piece = (np.repeat(np.frombuffer(signs, np.int64), np.frombuffer(lengths, np.uint32)),
+                         np.frombuffer(found, np.uint64))
                 if known:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(signs, np.int64)),
-                                                      pa.array(np.frombuffer(found, np.int64))], names=["sign", "shingle"])
+                    yield rows(*piece)
                 else:
-                    pieces.append((signs, found))
+                    pieces.append(piece)
         if pieces:
-            yield from counted(pieces)
+            yield counted(pieces)
 
     return (dealt.repartition(width, "bucket").sortWithinPartitions("bucket")
             .mapInArrow(run, "sign long, shingle long"))
