@@ -61,7 +61,7 @@ def link_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75
     sets = filled.groupBy("sign").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"))
     total = signed.agg(F.sum("n_shingles")).first()[0] or 0
     clusters = _clusters(_repeated(documents, words, total), sets, percent)
-    near = stored(_compared(documents, _with_lead(clusters), words, percent), "near")
+    near = stored(_compared(documents, _with_lead(clusters, percent), words, percent), "near")
     rest = _compared(documents, _outside_largest_group(clusters, connected_components(near)), words, percent)
     copies = filled.join(sets, "sign").where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     groups = connected_components(near.union(rest).union(copies))
@@ -159,21 +159,22 @@ def _clusters(repeated: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .withColumn("shared", F.count("*").over(own)))
     least = F.ceil(F.col("size") * percent / F.lit(100))
     early = (rows.join(sets, "sign").where((F.col("shared") >= least) & (F.col("place") <= F.col("shared") - least + 1))
-             .select("shingle", "node", "sign"))
+             .select("shingle", "node", "sign", "size"))
     early = stored(early, "early")
-    leads = (early.groupBy("shingle").agg(F.min(F.struct("node", "sign")).alias("lead"), F.count("*").alias("count"))
+    leads = (early.groupBy("shingle").agg(F.min(F.struct("node", "sign", "size")).alias("lead"), F.count("*").alias("count"))
              .where("count > 1").drop("count"))
-    return stored(early.join(leads, "shingle").select("lead", F.struct("node", "sign").alias("member")).distinct(), "clusters")
+    return stored(early.join(leads, "shingle").select("lead", F.struct("node", "sign", "size").alias("member")).distinct(), "clusters")
 
 
-def _with_lead(clusters: DataFrame) -> DataFrame:
-    """Cells that compare each member of a cluster with its lead."""
+def _with_lead(clusters: DataFrame, percent: int) -> DataFrame:
+    """Cells that compare each member of a cluster with its lead, if their sizes allow a link."""
+    fits = F.least("lead.size", "member.size") * 100 >= F.greatest("lead.size", "member.size") * percent
     sizes = clusters.groupBy("lead").agg(F.ceil(F.count("*") / F.lit(STREAMED)).alias("parts"))
     part = F.pmod(F.xxhash64("member"), F.col("parts")).alias("part")
-    members = clusters.join(sizes, "lead").where("lead != member").select(
+    members = clusters.join(sizes, "lead").where((F.col("lead") != F.col("member")) & fits).select(
         F.struct("lead.node", "lead.sign", part).alias("cell"), "lead", "member")
-    return members.select("cell", F.lit(1).alias("side"), "member.*").union(
-        members.select("cell", F.lit(0), "lead.*").distinct())
+    return members.select("cell", F.lit(1).alias("side"), "member.node", "member.sign").union(
+        members.select("cell", F.lit(0), "lead.node", "lead.sign").distinct())
 
 
 def _outside_largest_group(clusters: DataFrame, groups: DataFrame) -> DataFrame:
@@ -192,7 +193,7 @@ def _outside_largest_group(clusters: DataFrame, groups: DataFrame) -> DataFrame:
     cell = F.struct("lead.node", "lead.sign", "i", "j").alias("cell")
     held = rows.where("outside").withColumn("i", own(F.col("x"))).withColumn("j", every(F.col("y")))
     streamed = rows.withColumn("j", own(F.col("y"))).withColumn("i", every(F.col("x")))
-    return held.select(cell, F.lit(0).alias("side"), "member.*").union(streamed.select(cell, F.lit(1), "member.*"))
+    return held.select(cell, F.lit(0).alias("side"), "member.node", "member.sign").union(streamed.select(cell, F.lit(1), "member.node", "member.sign"))
 
 
 class _Held:
