@@ -7,8 +7,8 @@ the second is a plain hash, tested before the sets are compared.
 
 Documents with equal sets count as one set. Sets that share an early shingle form a
 cluster, named by its least set. Its members are first compared with that one, which
-gathers large groups of copies. Those left outside the cluster's largest group are then
-compared with all its members, block by block; only links that join something are returned.
+gathers large groups of copies. Of the others, those left outside their largest group are
+then compared with all of them, block by block; only links that join something are returned.
 """
 
 from __future__ import annotations
@@ -178,8 +178,11 @@ def _with_lead(clusters: DataFrame, percent: int) -> DataFrame:
 
 
 def _outside_largest_group(clusters: DataFrame, groups: DataFrame) -> DataFrame:
-    """Cells that compare the members outside a cluster's largest group with all its members."""
-    rows = (clusters.withColumn("node", F.col("member.node")).join(groups, "node", "left")
+    """Cells that compare the members outside a cluster's largest group with all its members.
+
+    The lead takes no part, as every member has been compared with it.
+    """
+    rows = (clusters.where(F.col("lead") != F.col("member")).withColumn("node", F.col("member.node")).join(groups, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
     sizes = rows.groupBy("lead", "component").count()
     largest = (sizes.groupBy("lead").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
