@@ -87,4 +87,5 @@ def shingles(data: bytes, words: int) -> np.ndarray:
     width = min(words, len(found))
     sums = prefix_sums(found)
     starts = np.arange(len(found) - width + 1)
-    return np.unique(range_hash(sums, starts, starts + width))
+    hashes = np.sort(range_hash(sums, starts, starts + width))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]

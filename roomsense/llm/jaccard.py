@@ -82,13 +82,14 @@ def _repeated(documents: DataFrame, words: int, total: int) -> DataFrame:
         return [(found, signature(found))] if len(found) and row["doc_id"] is not None else []
 
     def packed(held: list[tuple], target: pa.Schema) -> pa.RecordBatch:
-        found = np.concatenate([f for f, _ in held])
-        signs = np.repeat(np.array([s for _, s in held], np.int64), [len(f) for f, _ in held])
-        found, signs, rank = _ranked(found, signs)
-        known = rank >= 2
+        sets = {sign: found for found, sign in held}
+        found = np.concatenate(list(sets.values()))
+        signs = np.repeat(np.array(list(sets), np.int64), [len(f) for f in sets.values()])
+        known = _places(found) >= 2
         bucket = (np.where(known, hashing.mix(found ^ signs.view(np.uint64)), found) % np.uint64(buckets)).astype(np.int64)
         key = 2 * bucket + known
-        order = np.lexsort((signs, key))
+        # Small numbers sort in linear time, and a stable sort keeps a set's shingles together.
+        order = np.argsort(key.astype(np.min_scalar_type(2 * buckets)), kind="stable")
         found, signs, key = found[order], signs[order], key[order]
         cuts = np.append(np.flatnonzero(np.diff(key, prepend=-1)), len(key))
         # A set's shingles stand together in a piece, so its sign is written once with their number.
@@ -109,9 +110,14 @@ def _repeated(documents: DataFrame, words: int, total: int) -> DataFrame:
 
     def counted(pieces: list[tuple]) -> pa.RecordBatch:
         signs, found = (np.concatenate(c) for c in zip(*pieces))
-        found, signs, rank = _ranked(found, signs)
-        several = rank > 0
-        several[:-1] |= several[1:]
+        several = _several(found)
+        found, signs = found[several], signs[several]
+        # Two chunks may have brought the same set.
+        order = np.lexsort((signs, found))
+        found, signs = found[order], signs[order]
+        new = np.append(True, (found[1:] != found[:-1]) | (signs[1:] != signs[:-1]))[:len(found)]
+        found, signs = found[new], signs[new]
+        several = _several(found)
         return rows(signs[several], found[several])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,17 +141,21 @@ def _repeated(documents: DataFrame, words: int, total: int) -> DataFrame:
             .mapInArrow(run, "sign long, shingle long"))
 
 
-def _ranked(found: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs in order of shingle, and the place of each among those of its shingle."""
-    order = np.lexsort((signs, found))
-    found, signs = found[order], signs[order]
-    new = np.ones(len(found), bool)
-    new[1:] = (found[1:] != found[:-1]) | (signs[1:] != signs[:-1])
-    found, signs = found[new], signs[new]
-    first = np.ones(len(found), bool)
-    first[1:] = found[1:] != found[:-1]
-    place = np.arange(len(found))
-    return found, signs, place - np.maximum.accumulate(np.where(first, place, 0))
+def _places(values: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones were numbered before it."""
+    order = np.argsort(values)
+    ordered, at = values[order], np.arange(len(values))
+    first = np.append(True, ordered[1:] != ordered[:-1])
+    places = np.empty(len(values), np.int64)
+    places[order] = at - np.maximum.accumulate(np.where(first, at, 0))
+    return places
+
+
+def _several(values: np.ndarray) -> np.ndarray:
+    """Positions of the values that occur more than once, in order of value."""
+    order = np.argsort(values)
+    same = values[order[1:]] == values[order[:-1]]
+    return order[np.append(False, same)[:len(order)] | np.append(same, False)[:len(order)]]
 
 
 def _clusters(repeated: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
