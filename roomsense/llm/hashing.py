@@ -38,7 +38,7 @@ def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
     out = []
@@ -51,7 +51,8 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def prefix_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Karp-Rabin sums of 64-bit values, from which ``range_hash`` takes any range."""
-    size = 1 << max(12, int(len(values)).bit_length())
+    # One table of powers serves all texts but the longest.
+    size = 1 << max(18, int(len(values)).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])

@@ -13,6 +13,7 @@ then compared with all of them, block by block; only links that join something a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,9 @@ from roomsense.llm.tables import broadcast_if_small, map_parts, map_rows, ship_p
 BUCKET = 4_000_000
 #: Shingles gathered before they are dealt to the buckets.
 CHUNK = 1_000_000
-#: Sets of a cluster that are held in memory and compared with a stream of others.
-HELD, STREAMED = 128, 1024
+#: Sets of a cluster that are held in memory and compared with a stream of others, and
+#: the shingles that the held ones have together, on average.
+HELD, HELD_SHINGLES, STREAMED = 1024, 500_000, 1024
 
 
 def prefix_size(size: int, percent: int) -> int:
@@ -62,7 +64,7 @@ def link_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 75
     total = signed.agg(F.sum("n_shingles")).first()[0] or 0
     clusters = _clusters(_repeated(documents, words, total), sets, percent)
     near = stored(_compared(documents, _with_lead(clusters, percent), words, percent), "near")
-    rest = _compared(documents, _outside_largest_group(clusters, connected_components(near)), words, percent)
+    rest = _compared(documents, _outside_largest_group(clusters, connected_components(near), percent), words, percent)
     copies = filled.join(sets, "sign").where("doc_id != node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     groups = connected_components(near.union(rest).union(copies))
     return (signed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -187,23 +189,31 @@ def _with_lead(clusters: DataFrame, percent: int) -> DataFrame:
         members.select("cell", F.lit(0), "lead.node", "lead.sign").distinct())
 
 
-def _outside_largest_group(clusters: DataFrame, groups: DataFrame) -> DataFrame:
+def _outside_largest_group(clusters: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Cells that compare the members outside a cluster's largest group with all its members.
 
-    The lead takes no part, as every member has been compared with it.
+    The lead takes no part, as every member has been compared with it. Clusters are cut into
+    overlapping bands of size, such that any two sizes that allow a link share a band.
     """
-    rows = (clusters.where(F.col("lead") != F.col("member")).withColumn("node", F.col("member.node")).join(groups, "node", "left")
+    # Slightly wider than the least ratio of two linked sizes, so that rounding parts no pair.
+    band = F.floor(F.log(F.col("member.size")) / (1e-9 - math.log(min(percent, 99) / 100)))
+    bands = clusters.where(F.col("lead") != F.col("member")).select(
+        "lead.node", "lead.sign", "member", F.explode(F.array(band, band + 1)).alias("band"))
+    rows = (bands.select(F.struct("node", "sign", "band").alias("lead"), "member", F.col("member.node").alias("node")).join(groups, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
-    sizes = rows.groupBy("lead", "component").count()
-    largest = (sizes.groupBy("lead").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                                         F.sum("count").alias("all"), F.max("count").alias("most")).where("all > most"))
+    sizes = rows.groupBy("lead", "component").agg(F.count("*").alias("count"), F.sum("member.size").alias("shingles"))
+    largest = (sizes.groupBy("lead").agg(F.max(F.struct("count", "component", "shingles")).alias("largest"),
+                                         F.sum("count").alias("all"), F.sum("shingles").alias("shingles"))
+               .where("all > largest.count"))
     blocks = lambda n, size: F.ceil(n / F.lit(size))
     rows = stored(rows.join(largest, "lead").select(
-        "lead", "member", (F.col("component") != F.col("largest")).alias("outside"),
-        blocks(F.col("all") - F.col("most"), HELD).alias("x"), blocks(F.col("all"), STREAMED).alias("y")), "open")
+        "lead", "member", (F.col("component") != F.col("largest.component")).alias("outside"),
+        F.greatest(blocks(F.col("all") - F.col("largest.count"), HELD),
+                   blocks(F.col("shingles") - F.col("largest.shingles"), HELD_SHINGLES)).alias("x"),
+        blocks(F.col("all"), STREAMED).alias("y")), "open")
     own = lambda blocks: F.pmod(F.xxhash64("member"), blocks)
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    cell = F.struct("lead.node", "lead.sign", "i", "j").alias("cell")
+    cell = F.struct("lead", "i", "j").alias("cell")
     held = rows.where("outside").withColumn("i", own(F.col("x"))).withColumn("j", every(F.col("y")))
     streamed = rows.withColumn("j", own(F.col("y"))).withColumn("i", every(F.col("x")))
     return held.select(cell, F.lit(0).alias("side"), "member.node", "member.sign").union(streamed.select(cell, F.lit(1), "member.node", "member.sign"))
@@ -246,11 +256,10 @@ def _shared(index: tuple[np.ndarray, np.ndarray], other: np.ndarray, count: int)
     """How many shingles each indexed set has in common with another."""
     found, owner = index
     low, high = np.searchsorted(found, other), np.searchsorted(found, other, "right")
-    hit = high > low
-    steps = np.zeros(len(found) + 1, np.int32)
-    steps[low[hit]] += 1
-    steps[high[hit]] -= 1
-    return np.bincount(owner[np.cumsum(steps[:-1]) > 0], minlength=count)
+    hits = high - low
+    # The positions low..high of every hit, one after the other.
+    at = np.arange(hits.sum()) + np.repeat(low - np.cumsum(hits) + hits, hits)
+    return np.bincount(owner[at], minlength=count)
 
 
 def _compared(documents: DataFrame, cells: DataFrame, words: int, percent: int) -> DataFrame:
