@@ -7,7 +7,8 @@ on streams Spark runs them as stateful symmetric hash joins.
 
 Plan shape: every join keys on the same (room_id, timestamp) pair, so Spark
 hash-partitions each input once and the chained joins reuse that partitioning
-(one shuffle per feed, none between the joins).
+(one shuffle per feed, none between the joins). Where a key is skewed, adaptive
+execution splits its partition and shuffles again if a later join needs it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from roomsense.functions.units import to_celsius
 from roomsense.operators.decode import (
-    decode_co2, decode_humidity, decode_light, decode_pushes, decode_temperature_csv_messages)
+    decode_co2, decode_humidity, decode_light, decode_temperature_csv_messages)
 
 KEYS = ["room_id", "timestamp"]
 
@@ -79,33 +80,9 @@ def fuse_sensors(pushes: DataFrame, light_messages: DataFrame,
     ignored); ``light_messages`` and ``thermo_messages`` are topic messages with
     a binary ``value``. Works unchanged on streaming inputs.
 
-    In batch, the pushes are read and parsed once and hash-partitioned on the
-    join key once; the humidity and CO2 sides of the first join are both cut
-    from that one exchange (Spark reuses it), so the largest table is neither
-    scanned nor shuffled twice.
+    Each push is parsed once, as its route sends it to one side of the first
+    join. The shuffles are left to the joins, so that adaptive execution can
+    split a key that holds a large share of a feed.
     """
-    if pushes.isStreaming:
-        humidity, co2 = decode_humidity(pushes), decode_co2(pushes)
-    else:
-        both = keyed_pushes(pushes)
-        humidity = both.where(F.col("feed") == F.lit("humidity"))
-        co2 = both.where(F.col("feed") == F.lit("co2"))
-    return fuse_decoded(humidity, co2, decode_light(light_messages),
+    return fuse_decoded(decode_humidity(pushes), decode_co2(pushes), decode_light(light_messages),
                         decode_temperature_csv_messages(thermo_messages), unit)
-
-
-def keyed_pushes(pushes: DataFrame) -> DataFrame:
-    """Decoded humidity and CO2 pushes with a key, hash-partitioned on it.
-
-    The feed tag and measures are re-emitted by a one-row generator above the
-    exchange, so a later filter on the feed, and the different columns each
-    join side needs, stay above it (Catalyst would otherwise push them into
-    each scan and the two branches would no longer share one exchange). Key
-    columns pass through, keeping the partitioning.
-    """
-    rows = decode_pushes(pushes)
-    partitioned = (rows.where(F.col("room_id").isNotNull() & F.col("timestamp").isNotNull())
-                   .repartition(*KEYS))
-    carried = ["feed", "humidity", "humidity_ratio", "co2"]
-    tag = F.inline(F.array(F.struct(*[F.col(c).alias(c) for c in carried])))
-    return partitioned.select(*KEYS, tag)

@@ -55,6 +55,12 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def split_skewed_joins(spark: SparkSession) -> SparkSession:
+    """Let adaptive execution split skewed join partitions even where a later join then shuffles again."""
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    return spark
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
@@ -83,5 +89,5 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "use_utc", "shared_root", "run_folder", "local_path",
+__all__ = ["build_session", "use_utc", "split_skewed_joins", "shared_root", "run_folder", "local_path",
            "CHECKPOINT_DIR_KEY"]
