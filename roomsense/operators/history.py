@@ -30,22 +30,29 @@ SELECT prefix, object_key, last_modified, body FROM (
 WHERE rn = 1
 """
 
-def light_readings(flat_light: DataFrame) -> DataFrame:
-    """Distinct (room_id, timestamp, light_level) with a non-null key;
-    repeated messages count once."""
+def keyed_light(flat_light: DataFrame) -> DataFrame:
+    """(room_id, timestamp, light_level) with a non-null key, repeats kept."""
     return (flat_light.where(F.col("room_id").isNotNull() & F.col("timestamp").isNotNull())
-            .select("room_id", "timestamp", "light_level").distinct())
+            .select("room_id", "timestamp", "light_level"))
+
+
+def light_readings(flat_light: DataFrame) -> DataFrame:
+    """Distinct keyed light readings; repeated messages count once."""
+    return keyed_light(flat_light).distinct()
 
 
 def last_n_per_room(readings: DataFrame, n: int = HISTORY_DEPTH) -> DataFrame:
     """The n newest readings of every room, ``pos`` 1 = oldest kept.
 
     Order is timestamp, ties broken by light_level (larger kept, null lowest).
+    Repeated readings count once; they are removed after the pick by rank, so
+    that older history is dropped before any shuffle.
     Columns: room_id, pos, timestamp, light_level.
     """
     newest = Window.partitionBy("room_id").orderBy(F.col("timestamp").desc(),
                                                    F.col("light_level").desc_nulls_last())
-    kept = readings.withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= n)
+    kept = (readings.withColumn("rank", F.dense_rank().over(newest)).where(F.col("rank") <= n)
+            .select("room_id", "timestamp", "light_level").distinct())
     oldest = Window.partitionBy("room_id").orderBy(F.col("timestamp").asc(),
                                                    F.col("light_level").asc_nulls_first())
     return kept.select("room_id", F.row_number().over(oldest).cast("int").alias("pos"),
@@ -142,15 +149,23 @@ def recover_light_minutes(poll_responses: DataFrame, flat_light: DataFrame) -> D
 
 
 def latest_snapshot(csv_objects: DataFrame) -> DataFrame:
-    """The object with the greatest key (binary string order); none if empty."""
-    return (csv_objects.orderBy(F.col("object_key").desc()).limit(1)
+    """The object with the greatest key (binary string order); none if empty.
+
+    The key is found first, so that the scan reads bodies only where it can stand.
+    """
+    greatest = csv_objects.agg(F.max("object_key")).first()[0]
+    return (csv_objects.where(F.col("object_key") == F.lit(greatest)).limit(1)
             .select("object_key", "last_modified", "body"))
 
 
 def latest_snapshot_per_controller(csv_objects: DataFrame) -> DataFrame:
-    """Per controller prefix (key up to its last '/'), the greatest key."""
+    """Per controller prefix (key up to its last '/'), the greatest key.
+
+    The keys are picked first; only the picked objects' bodies are grouped.
+    """
     prefix = F.regexp_extract(F.col("object_key"), r"^(.*/)", 1)
-    best = (csv_objects.withColumn("prefix", prefix)
+    greatest = csv_objects.groupBy(prefix.alias("prefix")).agg(F.max("object_key").alias("object_key"))
+    best = (csv_objects.join(greatest.select("object_key"), "object_key", "left_semi").withColumn("prefix", prefix)
             .groupBy("prefix")
             .agg(F.max_by(F.struct("object_key", "last_modified", "body"), F.col("object_key"))
                  .alias("o")))
@@ -178,14 +193,13 @@ def silent_rooms(rooms: DataFrame, readings: DataFrame) -> DataFrame:
     from the newest reading of all rooms. A room never heard from has null
     last_seen and silent_minutes.
 
-    The per-room maxima are an aggregate; the overall newest time is one
-    scalar, computed first and applied as a literal.
+    The overall newest time is a scalar subquery over the per-room maxima, whose
+    shuffle both uses share.
     """
     keyed = readings.where(F.col("room_id").isNotNull() & F.col("timestamp").isNotNull())
     last = keyed.groupBy("room_id").agg(F.max("timestamp").alias("last_seen"))
-    newest = keyed.agg(F.max("timestamp")).first()[0]
+    newest = last.agg(F.max("last_seen")).scalar()
     active = rooms.where(F.col("retired_at").isNull()).select("room_id").distinct()
     joined = active.join(last, "room_id", "left")
-    reference = F.lit(newest).cast("timestamp")
-    silent = (F.unix_seconds(reference) - F.unix_seconds(F.col("last_seen"))) / F.lit(60.0)
+    silent = (F.unix_seconds(newest) - F.unix_seconds(F.col("last_seen"))) / F.lit(60.0)
     return joined.select("room_id", "last_seen", silent.alias("silent_minutes"))

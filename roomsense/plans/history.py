@@ -9,19 +9,23 @@ from roomsense.plans.common import tables
 from roomsense.sources import polls
 
 
+def _keyed_light(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.keyed_light(decode.decode_light(tables(spark, tables_dir).light_messages()))
+
+
 def _light_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.light_readings(decode.decode_light(tables(spark, tables_dir).light_messages()))
 
 
 def last_n_per_room(spark: SparkSession, tables_dir: str, n: int = history.HISTORY_DEPTH) -> DataFrame:
     """The newest n distinct light readings of every room, pos 1 = oldest kept."""
-    return history.last_n_per_room(_light_readings(spark, tables_dir), n)
+    return history.last_n_per_room(_keyed_light(spark, tables_dir), n)
 
 
 def collect_light_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each registered room's last 15 light readings as an oldest-first array."""
     t = tables(spark, tables_dir)
-    kept = history.last_n_per_room(_light_readings(spark, tables_dir), history.HISTORY_DEPTH)
+    kept = history.last_n_per_room(_keyed_light(spark, tables_dir), history.HISTORY_DEPTH)
     return history.collect_light_history(t.rooms(), kept)
 
 
