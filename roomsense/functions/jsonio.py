@@ -1,5 +1,7 @@
 """JSON parsing and encoding of feed messages."""
 
+from functools import reduce
+
 from pyspark.sql import Column, functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +35,60 @@ def parse_json(text, schema: T.StructType, with_corrupt: bool = False) -> Column
     return F.from_json(_as_column(text), schema, JSON_READ_OPTIONS)
 
 
+def json_record(text, schema: T.StructType, with_corrupt: bool = False) -> Column:
+    """The text read strictly as one record, in an array of one struct.
+
+    The struct has the fields of ``schema`` and ``broken``: the text is not one whole JSON object
+    (all fields are null). ``with_corrupt`` adds ``corrupt``: it is broken or a field holds a value
+    of the wrong type, which is null. Null and blank texts give null fields and no flag.
+
+    Values are parsed as VARIANT, which tells 7 from "7" and NaN from "NaN". In brackets, text
+    after the object makes the array invalid instead of being ignored.
+    """
+    text = _as_column(text)
+    loose = T.ArrayType(T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields]))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), loose, JSON_READ_OPTIONS)
+
+    def record(found: Column) -> Column:
+        broken = (found.isNull() & text.isNotNull()) | F.coalesce(F.size(found) > 1, F.lit(False))
+        one = F.when(F.size(found) == 1, F.try_element_at(found, F.lit(1)))
+        fields = [_typed(one[f.name], f.dataType) for f in schema.fields]
+        wrong = [_wrong(one[f.name], f.dataType) for f in schema.fields] if with_corrupt else []
+        flags = [reduce(Column.__or__, wrong, broken).alias("corrupt")] if with_corrupt else []
+        return F.struct(*[c.alias(f.name) for c, f in zip(fields, schema.fields)], broken.alias("broken"), *flags)
+
+    return F.transform(F.array(parsed), record)
+
+
+def _part(value: Column, name: str) -> Column:
+    return F.try_variant_get(value, f"$.{name}", "variant")
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A VARIANT as ``kind`` if it holds such a value, else null."""
+    held = F.schema_of_variant(value)
+    if isinstance(kind, T.StructType):
+        parts = F.struct(*[_typed(_part(value, f.name), f.dataType).alias(f.name) for f in kind.fields])
+        return F.when(held.startswith("OBJECT"), parts)
+    if isinstance(kind, T.ArrayType):
+        items = value.try_cast(T.ArrayType(T.VariantType()))
+        return F.when(held.startswith("ARRAY"), F.transform(items, lambda item: _typed(item, kind.elementType)))
+    if isinstance(kind, T.TimestampType):
+        return (F.when(held == "STRING", parse_timestamp_text(value.try_cast("string")))
+                .when(held == "BIGINT", F.timestamp_seconds(value.try_cast("bigint"))))
+    if isinstance(kind, T.StringType):
+        return F.when(held == "STRING", value.try_cast(kind))
+    return F.when(held.isin("BIGINT", "DOUBLE") | held.startswith("DECIMAL"), value.try_cast(kind))
+
+
+def _wrong(value: Column, kind: T.DataType) -> Column:
+    """Whether a VARIANT holds something other than null that is not of ``kind``."""
+    wrong = F.coalesce(F.schema_of_variant(value) != "VOID", F.lit(False)) & _typed(value, kind).isNull()
+    if isinstance(kind, T.StructType):
+        return reduce(Column.__or__, [_wrong(_part(value, f.name), f.dataType) for f in kind.fields], wrong)
+    return wrong
+
+
 def is_json_object(text) -> Column:
     """True when the text is a whole JSON object (bare NaN and Infinity
     allowed, as the record parser allows them); false for broken text, other

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from roomsense import schemas
-from roomsense.functions.jsonio import JSON_BLANKS, is_json_object, parse_json, parse_timestamp_text
+from roomsense.functions.jsonio import JSON_BLANKS, json_record, parse_timestamp_text
 from roomsense.functions.text import bytes_to_text
 
 HUMIDITY_ROUTE = "/api/moisturemate"
@@ -31,17 +31,12 @@ def parse_into_columns(rows: DataFrame, keep: list[str], text: Column,
     pushed below it, where Catalyst would otherwise re-run ``from_json`` once
     per referenced field. A null parse (empty text) gives a row of nulls.
 
-    Spark keeps the fields read before a syntax error; text that is not a
-    whole JSON object gives all fields null instead, while a wrong-typed field
-    only nulls itself. With ``with_corrupt`` a boolean ``corrupt`` column tells
-    whether the text was broken, not an object, or held a wrong-typed field.
+    Text that is not one whole JSON object gives all fields null, while a
+    wrong-typed field only nulls itself. With ``with_corrupt`` a boolean
+    ``corrupt`` column tells whether either was the case.
     """
-    parsed = rows.select(*keep, F.inline(F.array(parse_json(text, schema, with_corrupt=True))))
-    bad_text = F.col("_corrupt_record")
-    broken = bad_text.isNotNull() & ~is_json_object(bad_text)
-    fields = [F.when(~broken, F.col(f.name)).alias(f.name) for f in schema.fields]
-    extra = [bad_text.isNotNull().alias("corrupt")] if with_corrupt else []
-    return parsed.select(*keep, *fields, *extra)
+    parsed = rows.select(*keep, F.inline(json_record(text, schema, with_corrupt)))
+    return parsed.drop("broken")
 
 
 def decode_humidity(pushes: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -166,11 +161,11 @@ def with_temperature_parts(messages: DataFrame, keep: list[str]) -> DataFrame:
     object value; both are null for anything else."""
     text = bytes_to_text("value")
     head = F.ltrim(text, F.lit(JSON_BLANKS)).substr(1, 1)
-    is_object = (head == F.lit("{")) & is_json_object(text)
+    whole = F.filter(json_record(text, schemas.TEMPERATURE), lambda r: ~r["broken"])
     return messages.select(
         *keep,
         F.when(head == F.lit('"'), F.get_json_object(text, "$")).alias("csv"),
-        F.when(is_object, parse_json(text, schemas.TEMPERATURE)).alias("obj"))
+        F.when(head == F.lit("{"), F.try_element_at(whole, F.lit(1))).alias("obj"))
 
 
 def temperature_rows(csv: Column, obj: Column) -> Column:

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from roomsense import schemas
 from roomsense.operators import decode
 
 
@@ -37,3 +38,26 @@ def test_temperature_messages_may_start_with_any_json_blank(spark, blank):
     messages = spark.createDataFrame(rows, "partition int, offset long, value binary")
     found = decode.decode_temperature_csv_messages(messages).collect()
     assert sorted((r["offset"], r["room_id"], r["temperature"]) for r in found) == [(1, "k", 68.0), (2, "k", 68.0)]
+
+
+@pytest.mark.parametrize("body, room, humidity, corrupt", [
+    ('{"room_id": "7", "humidity": 21.37}', "7", 21.37, False),
+    ('{"room_id": 7, "humidity": 5}', None, 5.0, True),
+    ('{"room_id": ["x"], "humidity": true}', None, None, True),
+    ('{"room_id": "k", "humidity": "NaN"}', "k", None, True),
+    ('{"room_id": "k", "humidity": NaN}', "k", float("nan"), False),
+    ('{"room_id": null}', None, None, False),
+    ('{"room_id": "k", "humidity": 5}xyz', None, None, True),
+    ('{"room_id": "k"} {"room_id": "k"}', None, None, True),
+    ('{"room_id": "k"}, {"room_id": "k"}', None, None, True),
+    ("[1]", None, None, True), ("", None, None, False), (None, None, None, False)])
+def test_fields_keep_to_their_types(spark, body, room, humidity, corrupt):
+    rows = spark.createDataFrame([(1, body)], "push_id long, body string")
+    found = decode.parse_into_columns(rows, ["push_id"], F.col("body"), schemas.HUMIDITY, with_corrupt=True).collect()
+    assert [(r["room_id"], r["corrupt"]) for r in found] == [(room, corrupt)]
+    assert found[0]["humidity"] == (None if humidity is None else pytest.approx(humidity, nan_ok=True))
+
+
+def test_repeated_keys_inside_a_value_fail_no_task(spark):
+    rows = spark.createDataFrame([(1, '{"room_id": {"a": 1, "a": 2}}')], "push_id long, body string")
+    assert decode.parse_into_columns(rows, ["push_id"], F.col("body"), schemas.HUMIDITY).first()["room_id"] is None
