@@ -3,9 +3,9 @@
 A page is read as a stream of text slots, each named by the elements around it. The
 streams of a host are aligned one after the other into one expression without
 alternatives: slots that follow each other again become repeated groups, slots that
-some pages lack become optional. The wrapper tells which slots hold the article:
-those inside the host's article element or, where it has none, those whose text
-changes from page to page.
+some pages lack become optional. The wrapper tells which slots can hold an article.
+Each page then gives those inside its article element or, where it has none, those
+whose text changes from page to page.
 """
 
 from __future__ import annotations
@@ -131,12 +131,20 @@ def infer_wrapper(streams: list[list[str]]) -> list[str]:
     return wrapper
 
 
+def is_open(slot: str) -> bool:
+    """Whether no element around the slot stands around the article."""
+    return not any(part.startswith("-") for part in slot.split("/"))
+
+
+def in_article(slot: str) -> bool:
+    return not ARTICLE.isdisjoint(slot.split("/"))
+
+
 def article_slots(wrapper: list[str], fixed: set[str]) -> list[str]:
-    """Slots of the wrapper that hold the article."""
+    """Slots of the wrapper that can hold an article."""
     slots = {slot for token in wrapper for slot in re.sub(r"[()+?]", "", token).split(" ")}
-    open_ = {slot for slot in slots if not any(part.startswith("-") for part in slot.split("/"))}
-    inside = {slot for slot in open_ if ARTICLE & set(slot.split("/"))}
-    return sorted(inside or open_ - fixed or open_)
+    open_ = {slot for slot in slots if is_open(slot)}
+    return sorted(open_ - fixed or open_)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -156,7 +164,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def slot_texts(row: dict) -> Iterator[tuple]:
         for slot, text in blocks((row["html"] or b"").decode("utf-8", "replace")):
-            if "-" not in slot and not ARTICLE & set(slot.split("/")):
+            if is_open(slot) and not in_article(slot):
                 yield row["host"].decode(), slot, text
 
     streams = map_rows(hosted, outline, "host string, stream string").groupBy("host", "stream").count()
@@ -176,9 +184,10 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def read(row: dict) -> Iterator[tuple]:
         slots = set(row["slots"] or ())
-        kept = [text for slot, text in blocks((row["html"] or b"").decode("utf-8", "replace"))
-                if slot in slots or "-" not in slot and ARTICLE & set(slot.split("/"))]
-        yield row["page_id"], row["url"] and row["url"].decode(), "\n\n".join(kept)
+        kept = [(slot, text) for slot, text in blocks((row["html"] or b"").decode("utf-8", "replace"))
+                if slot in slots or is_open(slot) and in_article(slot)]
+        inside = [(slot, text) for slot, text in kept if in_article(slot)]
+        yield row["page_id"], row["url"] and row["url"].decode(), "\n\n".join(text for _, text in inside or kept)
 
     joined = hosted.join(broadcast_if_small(wrappers.drop("wrapper"), 100_000, F.size("slots")), "host", "left")
     return map_rows(joined, read, "page_id long, url string, text string", 500)
