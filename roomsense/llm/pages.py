@@ -1,7 +1,7 @@
 """Main text of web pages, with wrappers inferred for each host.
 
-A page is read as a stream of text slots, each named by the elements around it. The
-streams of a host are aligned one after the other into one expression without
+A page is read as a stream of text slots, each named by the elements around it. All
+streams of a host are aligned, in groups and then group by group, into one expression without
 alternatives: slots that follow each other again become repeated groups, slots that
 some pages lack become optional. The wrapper tells which slots can hold an article.
 Each page then gives those inside its article element or, where it has none, those
@@ -40,8 +40,8 @@ VOID = {"area", "base", "col", "embed", "hr", "input", "link", "meta", "param",
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Distinct streams of a host that are aligned, the most frequent first.
-STREAMS = 64
+#: About how many streams or partial wrappers of a host one task aligns at a time.
+TOGETHER = 64
 
 
 def blocks(html: str) -> Iterator[tuple[str, str]]:
@@ -111,8 +111,33 @@ def stream(slots: list[str]) -> list[str]:
     return slots
 
 
+def slots_of(token: str) -> list[str]:
+    return re.sub(r"[()+?]", "", token).split(" ")
+
+
+def fold(tokens: list[str]) -> list[str]:
+    """Make one repeated group, whose slots may each be missing, of all from a slot's first to its last place.
+
+    No slot then stands twice, so a wrapper never has more slots than its host.
+    """
+    last = {slot: at for at, token in enumerate(tokens) for slot in slots_of(token)}
+    out: list[str] = []
+    at = 0
+    while at < len(tokens):
+        start = end = at
+        slots: dict[str, None] = {}
+        while at <= end:
+            own = slots_of(tokens[at])
+            slots.update(dict.fromkeys(own))
+            end = max(end, *(last[slot] for slot in own))
+            at += 1
+        optional = "?" * all(token.endswith("?") for token in tokens[start:at])
+        out.append(tokens[start] if at == start + 1 else f"({' '.join(slots)})+{optional}")
+    return out
+
+
 def infer_wrapper(streams: list[list[str]]) -> list[str]:
-    """Align streams one after the other; what one side lacks becomes optional.
+    """Align folded streams or wrappers one after the other; what one side lacks becomes optional.
 
     A slot that only repeats on one side repeats in the wrapper.
     """
@@ -124,13 +149,26 @@ def infer_wrapper(streams: list[list[str]]) -> list[str]:
         for kind, i, j, k, m in matcher.get_opcodes():
             if kind == "equal":
                 for a, b in zip(wrapper[i:j], tokens[k:m]):
-                    aligned.append(max(a.removesuffix("?"), b, key=len) + "?" * a.endswith("?"))
+                    aligned.append(max(a.removesuffix("?"), b.removesuffix("?"), key=len) + "?" * ("?" in (a[-1], b[-1])))
             else:
                 aligned += [t.removesuffix("?") + "?" for t in wrapper[i:j] + tokens[k:m]]
-        wrapper = aligned
+        wrapper = fold(aligned)
     return wrapper
 
 
+def merge_streams(streams: DataFrame) -> DataFrame:
+    """One wrapper for each ``host`` from all its distinct ``stream`` rows, by rounds of bounded groups."""
+    def align(row: dict) -> Iterator[tuple]:
+        yield row["host"].decode(), "\n".join(infer_wrapper([s.split("\n") for s in row["streams"]]))
+
+    streams = stored(streams.distinct(), "streams")
+    while (most := streams.groupBy("host").count().agg(F.max("count")).first()[0] or 0) > 1:
+        part = F.pmod(F.xxhash64("stream"), F.lit(-(-most // TOGETHER)))
+        groups = streams.groupBy("host", part.alias("part")).agg(F.array_sort(F.collect_list("stream")).alias("streams"))
+        streams = stored(map_rows(groups, align, "host string, stream string").distinct(), "streams")
+    return streams
+
+
 def is_open(slot: str) -> bool:
     """Whether no element around the slot stands around the article."""
     return not any(part.startswith("-") for part in slot.split("/"))
@@ -142,7 +180,7 @@ def in_article(slot: str) -> bool:
 
 def article_slots(wrapper: list[str], fixed: set[str]) -> list[str]:
     """Slots of the wrapper that can hold an article."""
-    slots = {slot for token in wrapper for slot in re.sub(r"[()+?]", "", token).split(" ")}
+    slots = {slot for token in wrapper for slot in slots_of(token)}
     open_ = {slot for slot in slots if is_open(slot)}
     return sorted(open_ - fixed or open_)
 
@@ -151,8 +189,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of each page, its article blocks joined by empty lines.
 
     Null and empty pages, and pages without an article, give an empty text. Pages
-    without a host in their address share a wrapper. A slot that no wrapper knows counts
-    as article if it stands in an article element.
+    without a host in their address share a wrapper.
     """
     hosted = pages.select("page_id", "url", "html").withColumn(
         "host", F.lower(F.coalesce(F.regexp_extract("url", r"^[^:/?#]+://([^/?#]*)", 1), F.lit(""))))
@@ -160,23 +197,20 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     def outline(row: dict) -> Iterator[tuple]:
         found = list(blocks((row["html"] or b"").decode("utf-8", "replace")))
         if found:
-            yield row["host"].decode(), "\n".join(stream([slot for slot, _ in found]))
+            yield row["host"].decode(), "\n".join(fold(stream([slot for slot, _ in found])))
 
     def slot_texts(row: dict) -> Iterator[tuple]:
         for slot, text in blocks((row["html"] or b"").decode("utf-8", "replace")):
             if is_open(slot) and not in_article(slot):
                 yield row["host"].decode(), slot, text
 
-    streams = map_rows(hosted, outline, "host string, stream string").groupBy("host", "stream").count()
-    order = Window.partitionBy("host").orderBy(F.desc("count"), "stream")
-    streams = (streams.withColumn("place", F.row_number().over(order)).where(F.col("place") <= STREAMS)
-               .groupBy("host").agg(F.array_sort(F.collect_list(F.struct("place", "stream"))).alias("streams")))
+    streams = merge_streams(map_rows(hosted, outline, "host string, stream string"))
     fixed = (map_rows(hosted, slot_texts, "host string, slot string, text string").groupBy("host", "slot")
              .agg(F.count("*").alias("pages"), F.min("text").alias("low"), F.max("text").alias("high"))
              .where("pages > 1 and low = high").groupBy("host").agg(F.collect_list("slot").alias("fixed")))
 
     def wrap(row: dict) -> Iterator[tuple]:
-        wrapper = infer_wrapper([s["stream"].split("\n") for s in row["streams"]])
+        wrapper = row["stream"].decode().split("\n")
         yield row["host"].decode(), " ".join(wrapper), article_slots(wrapper, set(row["fixed"] or ()))
 
     wrappers = stored(map_rows(streams.join(fixed, "host", "left"), wrap,
@@ -184,8 +218,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def read(row: dict) -> Iterator[tuple]:
         slots = set(row["slots"] or ())
-        kept = [(slot, text) for slot, text in blocks((row["html"] or b"").decode("utf-8", "replace"))
-                if slot in slots or is_open(slot) and in_article(slot)]
+        kept = [(slot, text) for slot, text in blocks((row["html"] or b"").decode("utf-8", "replace")) if slot in slots]
         inside = [(slot, text) for slot, text in kept if in_article(slot)]
         yield row["page_id"], row["url"] and row["url"].decode(), "\n\n".join(text for _, text in inside or kept)
 
