@@ -13,9 +13,10 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsense.llm.tables import broadcast_if_small, map_rows, stored
@@ -182,7 +183,31 @@ def article_slots(wrapper: list[str], fixed: set[str]) -> list[str]:
     """Slots of the wrapper that can hold an article."""
     slots = {slot for token in wrapper for slot in slots_of(token)}
     open_ = {slot for slot in slots if is_open(slot)}
-    return sorted(open_ - fixed or open_)
+    return sorted(open_ - fixed)
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def fixed_slots(outlines: DataFrame) -> DataFrame:
+    """``host, fixed``: the slots that hold the same text on different pages.
+
+    ``texts`` has a digest of each slot's text. Pages are different if their text differs in
+    slots whose text changes, so copies of a page count once.
+    """
+    def differing(slots: DataFrame, value: str, name: str) -> DataFrame:
+        return (slots.groupBy("host", "slot").agg(F.min(value).alias("low"), F.max(value).alias("high"))
+                .where("low != high").groupBy("host").agg(F.collect_list("slot").alias(name)))
+
+    texts = outlines.select("host", F.explode("texts").alias("slot", "text"))
+    changing = stored(differing(texts, "text", "changing"), "changing")
+    known = F.coalesce("changing", F.array().cast("array<string>"))
+    changes = lambda slot, _: F.array_contains(known, slot)
+    pages = (outlines.select("host", "texts").join(broadcast_if_small(changing, 100_000, F.size("changing")), "host", "left")
+             .select("host", F.xxhash64(F.array_sort(F.map_entries(F.map_filter("texts", changes)))).alias("page"),
+                     F.explode(F.map_filter("texts", lambda slot, text: ~changes(slot, text))).alias("slot", "text")))
+    return differing(pages, "page", "fixed")
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -196,18 +221,17 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def outline(row: dict) -> Iterator[tuple]:
         found = list(blocks((row["html"] or b"").decode("utf-8", "replace")))
-        if found:
-            yield row["host"].decode(), "\n".join(fold(stream([slot for slot, _ in found])))
-
-    def slot_texts(row: dict) -> Iterator[tuple]:
-        for slot, text in blocks((row["html"] or b"").decode("utf-8", "replace")):
+        texts: dict[str, dict[str, None]] = {}
+        for slot, text in found:
             if is_open(slot) and not in_article(slot):
-                yield row["host"].decode(), slot, text
+                texts.setdefault(slot, {})[text] = None
+        if found:
+            yield (row["host"].decode(), "\n".join(fold(stream([slot for slot, _ in found]))),
+                   [(slot, _digest("\n".join(own))) for slot, own in texts.items()])
 
-    streams = merge_streams(map_rows(hosted, outline, "host string, stream string"))
-    fixed = (map_rows(hosted, slot_texts, "host string, slot string, text string").groupBy("host", "slot")
-             .agg(F.count("*").alias("pages"), F.min("text").alias("low"), F.max("text").alias("high"))
-             .where("pages > 1 and low = high").groupBy("host").agg(F.collect_list("slot").alias("fixed")))
+    outlines = stored(map_rows(hosted, outline, "host string, stream string, texts map<string, bigint>"), "outlines")
+    streams = merge_streams(outlines.select("host", "stream"))
+    fixed = fixed_slots(outlines)
 
     def wrap(row: dict) -> Iterator[tuple]:
         wrapper = row["stream"].decode().split("\n")
