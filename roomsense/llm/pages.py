@@ -1,11 +1,12 @@
 """Main text of web pages, with wrappers inferred for each host.
 
-A page is read as a stream of text slots, each named by the elements around it. All
+A page is read as a stream of text slots, each named by the elements around it and the
+class of the innermost. All
 streams of a host are aligned, in groups and then group by group, into one expression without
 alternatives: slots that follow each other again become repeated groups, slots that
 some pages lack become optional. The wrapper tells which slots can hold an article.
-Each page then gives those inside its article element or, where it has none, those
-whose text changes from page to page.
+Slots whose text is the same on different pages hold none. Each page then gives the
+others inside its article element or, where it has none there, all others.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ VOID = {"area", "base", "col", "embed", "hr", "input", "link", "meta", "param",
 #: Elements that end where the next of the same kind begins.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Signs that mark groups in a wrapper, which odd element names could hold.
+SIGNS = str.maketrans("()+?", "____")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: About how many streams or partial wrappers of a host one task aligns at a time.
 TOGETHER = 64
@@ -47,7 +51,7 @@ TOGETHER = 64
 
 def blocks(html: str) -> Iterator[tuple[str, str]]:
     """Slot name and text of each block of text, in page order."""
-    path: list[tuple[str, str]] = []
+    path: list[tuple[str, str, str]] = []
     parts: list[str] = []
     at = 0
 
@@ -55,13 +59,13 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
         line = " ".join("".join(parts).split())
         parts.clear()
         if line:
-            yield "/".join(label for _, label in path), line
+            yield "/".join(label for _, label, _ in path) + (path[-1][2] if path else ""), line
 
     while found := TAG.search(html, at):
         if found.start() > at:
             parts.append(unescape(html[at:found.start()]))
         at = found.end()
-        name = (found[2] or "").lower()
+        name = (found[2] or "").lower().translate(SIGNS)
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
@@ -71,14 +75,14 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
             at = _end_of(html, name, at)
         elif name and name not in VOID:
             yield from text()
-            open_ = [n for n, _ in path]
+            open_ = [n for n, _, _ in path]
             if found[1]:
                 if name in open_:
                     del path[len(open_) - 1 - open_[::-1].index(name):]
             else:
                 if open_ and open_[-1] in SELF_CLOSING and (open_[-1] == name or open_[-1] == "p"):
                     path.pop()
-                path.append((name, f"-{name}" if _around(name, found[3]) else name))
+                path.append((name, f"-{name}" if _around(name, found[3]) else name, _class(found[3])))
         elif name:
             yield from text()
     parts.append(unescape(html[at:]))
@@ -92,6 +96,13 @@ def _around(name: str, attributes: str) -> bool:
     return name not in ("html", "body", *ARTICLE) and any(w in AROUND_WORDS for w in words)
 
 
+def _class(attributes: str) -> str:
+    """The words of the class as a last part of the slot name; numbers in it often differ by page."""
+    found = CLASS.search(attributes)
+    words = re.findall("[a-z]+", "".join(filter(None, found.groups())).lower()) if found else ()
+    return f"/.{'.'.join(words)}" if words else ""
+
+
 def _end_of(html: str, name: str, at: int) -> int:
     closing = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
     return closing.end() if closing else len(html)
@@ -223,7 +234,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
         found = list(blocks((row["html"] or b"").decode("utf-8", "replace")))
         texts: dict[str, dict[str, None]] = {}
         for slot, text in found:
-            if is_open(slot) and not in_article(slot):
+            if is_open(slot):
                 texts.setdefault(slot, {})[text] = None
         if found:
             yield (row["host"].decode(), "\n".join(fold(stream([slot for slot, _ in found]))),
