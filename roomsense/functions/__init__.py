@@ -2,13 +2,13 @@
 
 from roomsense.functions.text import bytes_to_text, is_valid_text, text_to_bytes
 from roomsense.functions.jsonio import (
-    encode_json_row, json_string_literal, parse_json, parse_timestamp_text)
+    encode_json_row, json_string_literal, parse_timestamp_text)
 from roomsense.functions.timefmt import floor_to_minute, iso_minute_text, snapshot_object_key
 from roomsense.functions.units import fahrenheit_to_celsius, to_celsius
 
 __all__ = [
     "bytes_to_text", "is_valid_text", "text_to_bytes",
-    "encode_json_row", "json_string_literal", "parse_json", "parse_timestamp_text",
+    "encode_json_row", "json_string_literal", "parse_timestamp_text",
     "floor_to_minute", "iso_minute_text", "snapshot_object_key",
     "fahrenheit_to_celsius", "to_celsius",
 ]

@@ -13,6 +13,8 @@ TIMESTAMP_PATTERN = f"yyyy-MM-dd['T'][ ]HH:mm[:ss]{_FRACTIONS}[XXX][XX][X]"
 JSON_READ_OPTIONS = {"timeZone": "UTC", "timestampFormat": TIMESTAMP_PATTERN, "allowSingleQuotes": "false"}
 # Characters that may stand before a JSON value.
 JSON_BLANKS = " \t\r\n"
+# Epoch seconds of the first and last second of the years 1 to 9999.
+EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 # Timestamps written as ISO-8601 text in UTC.
 JSON_WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                       "ignoreNullFields": "true"}
@@ -22,42 +24,92 @@ def _as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_json(text, schema: T.StructType, with_corrupt: bool = False) -> Column:
-    """Parse text against a record schema, permissively.
+def json_values(text, schema: T.StructType, exact: bool = False) -> Column:
+    """The text read as an array of one record, for one whole JSON object.
 
-    Missing, null or wrong-typed fields become null and the rest survive; a text
-    that is not a JSON object gives all fields null. With ``with_corrupt`` the
-    struct carries ``_corrupt_record``, set when the text is not valid JSON, not
-    an object, or a field holds a value of the wrong type.
+    ``exact`` gives its fields as VARIANT, which tells 7 from "7" and NaN from "NaN". Otherwise
+    fields are plain types, which parse faster: times and texts as strings, numbers as floats.
+    In brackets, text after the object gives a second element or breaks the array instead of being
+    ignored. Parse inside a generator, so that each text is parsed once.
     """
-    if with_corrupt:
-        schema = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
-    return F.from_json(_as_column(text), schema, JSON_READ_OPTIONS)
+    text = _as_column(text)
+    loose = T.StructType([T.StructField(f.name, T.VariantType() if exact else _plain(f.dataType))
+                          for f in schema.fields])
+    closed = F.when(F.rtrim(text, F.lit(JSON_BLANKS)).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+    return F.from_json(closed, T.ArrayType(loose), JSON_READ_OPTIONS)
+
 
+def json_record(values: Column) -> Column:
+    """The record in ``json_values``; null unless the text was one whole JSON object."""
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
 
-def json_record(text, schema: T.StructType, with_corrupt: bool = False) -> Column:
-    """The text read strictly as one record, in an array of one struct.
 
-    The struct has the fields of ``schema`` and ``broken``: the text is not one whole JSON object
-    (all fields are null). ``with_corrupt`` adds ``corrupt``: it is broken or a field holds a value
-    of the wrong type, which is null. Null and blank texts give null fields and no flag.
+def json_fields(values: Column, text, schema: T.StructType) -> list[Column]:
+    """The typed fields of plain ``json_values`` of ``text``, named as in ``schema``.
 
-    Values are parsed as VARIANT, which tells 7 from "7" and NaN from "NaN". In brackets, text
-    after the object makes the array invalid instead of being ignored.
+    A missing, null or wrong-typed field is null, and so are all fields of a text that is not one
+    whole JSON object. A few plain values can stem from different JSON values, such as the text 7;
+    only for these is the text parsed again exactly.
+    """
+    one = json_record(values)
+
+    def exact(field: T.StructField) -> Column:
+        return _typed(json_record(json_values(text, T.StructType([field]), exact=True))[field.name], field.dataType)
+
+    return [_settled(one[f.name], f.dataType, exact(f)).alias(f.name) for f in schema.fields]
+
+
+def json_corrupt(values: Column, text, schema: T.StructType) -> Column:
+    """Whether ``text``, read as plain ``json_values``, is not one whole JSON object or holds a
+    field value of the wrong type.
+
+    A wrong value is null, so only texts that name a field whose value is null are parsed again
+    exactly. Integer timestamps count as timestamps even where no such time exists.
     """
     text = _as_column(text)
-    loose = T.ArrayType(T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields]))
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), loose, JSON_READ_OPTIONS)
+    fields = json_fields(values, text, schema)
+
+    def missing(value: Column, field) -> Column:
+        named = value.isNull() & text.contains(f'"{field.name}"')
+        inner = field.dataType.fields if isinstance(field.dataType, T.StructType) else []
+        return named | reduce(Column.__or__, [value.isNotNull() & missing(value[f.name], f) for f in inner], F.lit(False))
+
+    def wrong(exact: Column) -> Column:
+        return reduce(Column.__or__, [_wrong(json_record(exact)[f.name], f.dataType) for f in schema.fields])
+
+    # Names can be written with escapes.
+    doubtful = reduce(Column.__or__, map(missing, fields, schema.fields), text.contains("\\"))
+    exact = F.get(F.transform(F.array(json_values(text, schema, exact=True)), wrong), F.lit(0))
+    return F.when(json_record(values).isNull(), True).when(doubtful, exact).otherwise(False)
+
+
+def _plain(kind: T.DataType) -> T.DataType:
+    """The plain type that a field is parsed as; arrays are left as VARIANT."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _plain(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.VariantType()
+    return T.StringType() if isinstance(kind, T.TimestampType) else kind
 
-    def record(found: Column) -> Column:
-        broken = (found.isNull() & text.isNotNull()) | F.coalesce(F.size(found) > 1, F.lit(False))
-        one = F.when(F.size(found) == 1, F.try_element_at(found, F.lit(1)))
-        fields = [_typed(one[f.name], f.dataType) for f in schema.fields]
-        wrong = [_wrong(one[f.name], f.dataType) for f in schema.fields] if with_corrupt else []
-        flags = [reduce(Column.__or__, wrong, broken).alias("corrupt")] if with_corrupt else []
-        return F.struct(*[c.alias(f.name) for c, f in zip(fields, schema.fields)], broken.alias("broken"), *flags)
 
-    return F.transform(F.array(parsed), record)
+def _settled(plain: Column, kind: T.DataType, exact: Column) -> Column:
+    """A plain value as ``kind``, or the ``exact`` value where the plain one leaves doubt."""
+    if isinstance(kind, T.StructType):
+        parts = [_settled(plain[f.name], f.dataType, exact[f.name]).alias(f.name) for f in kind.fields]
+        return F.when(plain.isNotNull(), F.struct(*parts))
+    if isinstance(kind, T.ArrayType):
+        return _typed(plain, kind)
+    if isinstance(kind, T.TimestampType):
+        return F.when(plain.rlike("^-?[0-9]+$"), exact).otherwise(parse_timestamp_text(plain))
+    if isinstance(kind, T.StringType):
+        unquoted = F.ascii(plain).isin(*map(ord, "-0123456789[{")) | plain.isin("true", "false", "NaN", "Infinity")
+        return F.when(unquoted, exact).otherwise(plain)
+    return F.when(F.isnan(plain) | (F.abs(plain) == float("inf")), exact).otherwise(plain)
+
+
+def is_blank_json(text) -> Column:
+    """Whether a text holds nothing but characters that may stand around a JSON value."""
+    return F.btrim(_as_column(text), F.lit(JSON_BLANKS)) == F.lit("")
 
 
 def _part(value: Column, name: str) -> Column:
@@ -75,25 +127,37 @@ def _typed(value: Column, kind: T.DataType) -> Column:
         return F.when(held.startswith("ARRAY"), F.transform(items, lambda item: _typed(item, kind.elementType)))
     if isinstance(kind, T.TimestampType):
         return (F.when(held == "STRING", parse_timestamp_text(value.try_cast("string")))
-                .when(held == "BIGINT", F.timestamp_seconds(value.try_cast("bigint"))))
+                .when(held == "BIGINT", epoch_timestamp(value.try_cast("bigint"))))
     if isinstance(kind, T.StringType):
         return F.when(held == "STRING", value.try_cast(kind))
-    return F.when(held.isin("BIGINT", "DOUBLE") | held.startswith("DECIMAL"), value.try_cast(kind))
+    # By way of text, which Spark casts faster than a VARIANT.
+    return F.when(_is_number(held), value.try_cast("string").try_cast(kind))
+
+
+def _is_number(held: Column) -> Column:
+    return held.isin("BIGINT", "DOUBLE") | held.startswith("DECIMAL")
 
 
 def _wrong(value: Column, kind: T.DataType) -> Column:
     """Whether a VARIANT holds something other than null that is not of ``kind``."""
-    wrong = F.coalesce(F.schema_of_variant(value) != "VOID", F.lit(False)) & _typed(value, kind).isNull()
+    held = F.schema_of_variant(value)
     if isinstance(kind, T.StructType):
-        return reduce(Column.__or__, [_wrong(_part(value, f.name), f.dataType) for f in kind.fields], wrong)
-    return wrong
-
-
-def is_json_object(text) -> Column:
-    """True when the text is a whole JSON object (bare NaN and Infinity
-    allowed, as the record parser allows them); false for broken text, other
-    JSON values and empty text."""
-    return F.from_json(_as_column(text), "map<string,string>", JSON_READ_OPTIONS).isNotNull()
+        parts = [_wrong(_part(value, f.name), f.dataType) for f in kind.fields]
+        fits = held.startswith("OBJECT") & ~reduce(Column.__or__, parts)
+    elif isinstance(kind, T.ArrayType):
+        fits = held.startswith("ARRAY")
+    elif isinstance(kind, T.TimestampType):
+        fits = (held == "BIGINT") | _typed(value, kind).isNotNull()
+    elif isinstance(kind, T.StringType):
+        fits = held == "STRING"
+    else:
+        fits = _is_number(held)
+    return F.coalesce((held != "VOID") & ~fits, F.lit(False))
+
+
+def epoch_timestamp(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp; null outside the years 1 to 9999, for example for microseconds."""
+    return F.when(seconds.between(*EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def parse_timestamp_text(text) -> Column:

@@ -11,32 +11,42 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from roomsense import schemas
-from roomsense.functions.jsonio import JSON_BLANKS, json_record, parse_timestamp_text
+from roomsense.functions.jsonio import (
+    JSON_BLANKS, is_blank_json, json_corrupt, json_fields, json_record, json_values, parse_timestamp_text)
 from roomsense.functions.text import bytes_to_text
 
 HUMIDITY_ROUTE = "/api/moisturemate"
 CO2_ROUTE = "/api/carbonsense"
+# Working columns of the parser.
+_VALUES, _TEXT = "_values", "_text"
 
 
 def _pushes_on(pushes: DataFrame, route: str) -> DataFrame:
     return pushes.where(F.col("route") == F.lit(route))
 
 
-def parse_into_columns(rows: DataFrame, keep: list[str], text: Column,
-                       schema: T.StructType, with_corrupt: bool = False) -> DataFrame:
+def parse_into_columns(rows: DataFrame, keep: list[str], text: Column, schema: T.StructType,
+                       with_corrupt: bool = False, blank_is_corrupt: bool = False) -> DataFrame:
     """``keep`` columns plus the fields of ``text`` parsed against ``schema``.
 
     The parse runs inside a generator (``inline`` of a one-element array), so
     each text is parsed exactly once: filters on the parsed fields cannot be
     pushed below it, where Catalyst would otherwise re-run ``from_json`` once
-    per referenced field. A null parse (empty text) gives a row of nulls.
+    per referenced field. The fields get their types in the projection above,
+    which Spark compiles. Blank or null text gives a row of nulls.
 
     Text that is not one whole JSON object gives all fields null, while a
     wrong-typed field only nulls itself. With ``with_corrupt`` a boolean
-    ``corrupt`` column tells whether either was the case.
+    ``corrupt`` column tells whether either was the case; blank text only counts
+    as corrupt with ``blank_is_corrupt``.
     """
-    parsed = rows.select(*keep, F.inline(json_record(text, schema, with_corrupt)))
-    return parsed.drop("broken")
+    parsed = rows.select(*keep, text.alias(_TEXT), F.inline(F.array(F.struct(json_values(text, schema).alias(_VALUES)))))
+    fields = json_fields(F.col(_VALUES), _TEXT, schema)
+    if with_corrupt:
+        corrupt = json_corrupt(F.col(_VALUES), _TEXT, schema)
+        blank = F.coalesce(is_blank_json(_TEXT), F.lit(True))
+        fields.append((corrupt if blank_is_corrupt else corrupt & ~blank).alias("corrupt"))
+    return parsed.select(*keep, *fields)
 
 
 def decode_humidity(pushes: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -155,17 +165,25 @@ def snapshot_line_fields(line: Column) -> tuple[Column, Column, Column, Column]:
     return snapshot_cell_fields(F.split(line, ","))
 
 
-def with_temperature_parts(messages: DataFrame, keep: list[str]) -> DataFrame:
+def with_temperature_parts(messages: DataFrame, keep: list[str], with_corrupt: bool = False) -> DataFrame:
     """``keep`` columns plus the message text split by form: ``csv`` is the
     decoded text of a JSON string value, ``obj`` the parsed record of a JSON
-    object value; both are null for anything else."""
+    object value; both are null for anything else. ``with_corrupt`` gives every
+    message without ``csv`` a record, with the flag ``corrupt`` in it."""
     text = bytes_to_text("value")
-    head = F.ltrim(text, F.lit(JSON_BLANKS)).substr(1, 1)
-    whole = F.filter(json_record(text, schemas.TEMPERATURE), lambda r: ~r["broken"])
-    return messages.select(
-        *keep,
-        F.when(head == F.lit('"'), F.get_json_object(text, "$")).alias("csv"),
-        F.when(head == F.lit("{"), F.try_element_at(whole, F.lit(1))).alias("obj"))
+    quoted = F.ltrim(text, F.lit(JSON_BLANKS)).startswith('"')
+    csv = F.when(quoted, F.get_json_object(text, "$"))
+    # A snapshot's text is not parsed a second time as a record.
+    other = F.when(~quoted, text)
+    values = json_values(other, schemas.TEMPERATURE).alias(_VALUES)
+    parsed = messages.select(*keep, other.alias(_TEXT), F.inline(F.array(F.struct(csv.alias("csv"), values))))
+    fields = json_fields(F.col(_VALUES), _TEXT, schemas.TEMPERATURE)
+    if with_corrupt:
+        corrupt = json_corrupt(F.col(_VALUES), _TEXT, schemas.TEMPERATURE).alias("corrupt")
+        record = F.when(F.col("csv").isNull(), F.struct(*fields, corrupt))
+    else:
+        record = F.when(json_record(F.col(_VALUES)).isNotNull(), F.struct(*fields))
+    return parsed.select(*keep, "csv", record.alias("obj"))
 
 
 def temperature_rows(csv: Column, obj: Column) -> Column:

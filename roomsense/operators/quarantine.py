@@ -2,7 +2,7 @@
 
 A unit is a push, a light message, a temperature message (line 0) or one CSV
 line of a temperature snapshot message. Its reason is 'corrupt' when its text
-is not valid JSON, is not a JSON object (a temperature message may also be a
+is blank or not valid JSON, is not a JSON object (a temperature message may also be a
 JSON string holding CSV), or a declared field holds a wrongly typed value;
 otherwise 'null_key' when room_id or timestamp decodes to null. Every other
 unit is good and continues to the fusion.
@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from roomsense import schemas
-from roomsense.functions.jsonio import JSON_BLANKS, is_json_object, parse_json, parse_timestamp_text
+from roomsense.functions.jsonio import parse_timestamp_text
 from roomsense.functions.text import bytes_to_text
 from roomsense.operators.decode import (
-    CO2_ROUTE, HUMIDITY_ROUTE, csv_snapshot_lines, parse_into_columns)
+    CO2_ROUTE, HUMIDITY_ROUTE, csv_snapshot_lines, parse_into_columns, with_temperature_parts)
 
 UNIT_COLUMNS = ["feed", "message_id", "line", "reason", "room_id", "timestamp",
                 "humidity", "humidity_ratio", "co2", "light_level", "temperature"]
@@ -46,11 +46,9 @@ def _units(rows: DataFrame, feed: str, message_id: Column, line: Column, corrupt
 
 
 def _push_units(pushes: DataFrame, route: str, feed: str, schema) -> DataFrame:
-    on_route = pushes.where(F.col("route") == F.lit(route)).select(
-        "push_id", "body", (F.trim(F.col("body")) == F.lit("")).alias("blank"))
-    parsed = parse_into_columns(on_route, ["push_id", "blank"], F.col("body"), schema, with_corrupt=True)
-    return _units(parsed, feed, F.col("push_id").cast("string"), F.lit(0),
-                  F.col("corrupt") | F.col("blank"))
+    on_route = pushes.where(F.col("route") == F.lit(route))
+    parsed = parse_into_columns(on_route, ["push_id"], F.col("body"), schema, with_corrupt=True, blank_is_corrupt=True)
+    return _units(parsed, feed, F.col("push_id").cast("string"), F.lit(0), F.col("corrupt"))
 
 
 def _message_id() -> Column:
@@ -58,30 +56,17 @@ def _message_id() -> Column:
 
 
 def _light_units(messages: DataFrame) -> DataFrame:
-    text = bytes_to_text("value")
-    base = messages.select("partition", "offset", (F.trim(text) == F.lit("")).alias("blank"), "value")
-    parsed = parse_into_columns(base, ["partition", "offset", "blank"], bytes_to_text("value"),
-                                schemas.LIGHT_EITHER, with_corrupt=True)
-    flat = parsed.select(
-        "partition", "offset", "blank", "corrupt",
-        F.coalesce("room_id", "room").alias("room_id"),
-        F.coalesce("measurements", "measurement").alias("m"))
-    flat = flat.select("partition", "offset", "blank", "corrupt", "room_id",
-                       F.col("m.timestamp").alias("timestamp"),
-                       F.col("m.light_level").alias("light_level"))
-    return _units(flat, "light", _message_id(), F.lit(0), F.col("corrupt") | F.col("blank"))
+    parsed = parse_into_columns(messages, ["partition", "offset"], bytes_to_text("value"), schemas.LIGHT_EITHER,
+                                with_corrupt=True, blank_is_corrupt=True)
+    flat = parsed.select("partition", "offset", "corrupt", F.coalesce("room_id", "room").alias("room_id"),
+                         F.coalesce("measurements", "measurement").alias("m"))
+    return _units(flat.select("*", "m.timestamp", "m.light_level"), "light", _message_id(), F.lit(0), F.col("corrupt"))
 
 
 def _temperature_units(messages: DataFrame) -> DataFrame:
     """Temperature units in one pass: each message is decoded once into an
     array of units (its CSV lines, or itself) that ``inline`` expands."""
-    text = bytes_to_text("value")
-    head = F.ltrim(text, F.lit(JSON_BLANKS)).substr(1, 1)
-    csv = F.when(head == F.lit('"'), F.get_json_object(text, "$"))
-    staged = messages.select(
-        "partition", "offset", csv.alias("csv"),
-        F.when(csv.isNull(), parse_json(text, schemas.TEMPERATURE, with_corrupt=True)).alias("obj"),
-        F.when(csv.isNull(), (F.trim(text) == F.lit("")) | ~is_json_object(text)).alias("not_object"))
+    staged = with_temperature_parts(messages, ["partition", "offset"], with_corrupt=True)
 
     def from_line(s: Column) -> Column:
         cells = F.split(s["text"], ",")
@@ -102,7 +87,7 @@ def _temperature_units(messages: DataFrame) -> DataFrame:
     obj = F.col("obj")
     whole = F.array(F.struct(F.lit(0).alias("line"), obj["timestamp"].alias("timestamp"),
                              obj["room_id"].alias("room_id"), obj["temperature"].alias("temperature"),
-                             (obj["_corrupt_record"].isNotNull() | F.col("not_object")).alias("bad")))
+                             obj["corrupt"].alias("bad")))
     units = staged.select("partition", "offset",
                           F.inline(F.when(F.col("csv").isNotNull(), lines).otherwise(whole)))
     return _units(units, "temperature", _message_id(), F.col("line"), F.col("bad"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from roomsense import schemas
 from roomsense.operators import decode
+from roomsense.operators.quarantine import feed_units
+from roomsense.sources.polls import ingest_light_responses
 
 
 @pytest.mark.parametrize("text, hour", [
@@ -50,7 +52,9 @@ def test_temperature_messages_may_start_with_any_json_blank(spark, blank):
     ('{"room_id": "k", "humidity": 5}xyz', None, None, True),
     ('{"room_id": "k"} {"room_id": "k"}', None, None, True),
     ('{"room_id": "k"}, {"room_id": "k"}', None, None, True),
-    ("[1]", None, None, True), ("", None, None, False), (None, None, None, False)])
+    ('{"room_id": "k"}] {}x', None, None, True), ("null", None, None, True), ("7", None, None, True),
+    ("[1]", None, None, True), ("[]", None, None, True),
+    ("", None, None, False), ("\n\t ", None, None, False), (None, None, None, False)])
 def test_fields_keep_to_their_types(spark, body, room, humidity, corrupt):
     rows = spark.createDataFrame([(1, body)], "push_id long, body string")
     found = decode.parse_into_columns(rows, ["push_id"], F.col("body"), schemas.HUMIDITY, with_corrupt=True).collect()
@@ -61,3 +65,38 @@ def test_fields_keep_to_their_types(spark, body, room, humidity, corrupt):
 def test_repeated_keys_inside_a_value_fail_no_task(spark):
     rows = spark.createDataFrame([(1, '{"room_id": {"a": 1, "a": 2}}')], "push_id long, body string")
     assert decode.parse_into_columns(rows, ["push_id"], F.col("body"), schemas.HUMIDITY).first()["room_id"] is None
+
+
+OUT_OF_RANGE = [1772446500000000, 9223372036854775807, -9223372036854775808, 253402300800]
+
+
+@pytest.mark.parametrize("epoch, year", [(1772446500, 2026), (0, 1970), (253402300799, 9999),
+                                         *[(e, None) for e in OUT_OF_RANGE], (99999999999999999999, None)])
+def test_epoch_times_out_of_range_are_null_in_every_feed(spark, epoch, year):
+    body = '{"timestamp": %d, "room_id": "k", "humidity": 1.5, "co2": 2.5, "temperature": 68.0}' % epoch
+    pushes = spark.createDataFrame([(1, decode.HUMIDITY_ROUTE, body), (2, decode.CO2_ROUTE, body)],
+                                   "push_id long, route string, body string")
+    light = '{"room_id": "k", "measurements": {"timestamp": %d, "light_level": 3.5}}' % epoch
+    poll = '{"room_id": "k", "measurements": [{"timestamp": %d, "light_level": 3.5}]}' % epoch
+    messages = spark.createDataFrame([(0, 1, bytearray(light.encode())), (0, 2, bytearray(body.encode()))],
+                                     "partition int, offset long, value binary")
+    polled = spark.createDataFrame([(1, "k", None, poll)], "poll_id long, room_id string, polled_at timestamp, body string")
+    readings = [decode.decode_humidity(pushes), decode.decode_co2(pushes),
+                decode.decode_light(messages.where("offset = 1")), decode.decode_temperature(messages.where("offset = 2")),
+                decode.decode_temperature_csv_messages(messages.where("offset = 2")),
+                ingest_light_responses(polled).selectExpr("room_id", "inline(measurements)")]
+    years = F.year("timestamp").alias("year")
+    assert [[tuple(r) for r in found.select("room_id", years).collect()] for found in readings] == [[("k", year)]] * 6
+
+
+def test_quarantine_reads_as_strictly_as_the_decoders(spark):
+    fine = '{"timestamp": "2026-03-02T10:15:00", "room_id": "k", "humidity": 1.5, "temperature": 68.0}'
+    bodies = {fine: None, fine.replace('"k"', "7"): "corrupt", fine + " x": "corrupt", "\n\t": "corrupt", "": "corrupt",
+              "null": "corrupt", "{}": "null_key", fine.replace('"2026-03-02T10:15:00"', "1772446500000000"): "null_key"}
+    pushes = spark.createDataFrame([(i, decode.HUMIDITY_ROUTE, b) for i, b in enumerate(bodies)],
+                                   "push_id long, route string, body string")
+    messages = spark.createDataFrame([(0, i, bytearray(b.encode())) for i, b in enumerate(bodies)],
+                                     "partition int, offset long, value binary")
+    nothing = messages.limit(0)
+    for units in (feed_units(pushes, nothing, nothing), feed_units(pushes.limit(0), nothing, messages)):
+        assert [r["reason"] for r in units.orderBy("message_id").collect()] == list(bodies.values())
