@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.llm import (contamination, jaccard, language, licenses, mixing, pages, passages, pii, suffixes,
-                           topk)
+from roomsense.llm import (audit, contamination, jaccard, language, licenses, mixing, pages, passages, pii, subwords,
+                           suffixes, topk)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +79,21 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in every document, by family."""
     return licenses.find_licenses(table(spark, tables_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return audit.audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def encode_subwords(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Ids of every document in a merge-type vocabulary, and the text they decode to, as digests.
+
+    The vocabulary file defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    model = subwords.read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = subwords.encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    decoded = subwords.decode_ids(encoded.drop("text"), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
