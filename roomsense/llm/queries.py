@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.llm import (audit, contamination, jaccard, language, licenses, mixing, pages, passages, pii, subwords,
-                           suffixes, topk)
+from roomsense.llm import (audit, contamination, jaccard, language, licenses, mixing, pages, passages, phrases, pii,
+                           subwords, suffixes, topk)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -81,6 +81,11 @@ def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licenses.find_licenses(table(spark, tables_dir, "documents"))
 
 
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language."""
+    return phrases.mine_phrases(table(spark, tables_dir, "documents"))
+
+
 def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What five quality filters remove from each source, in every order."""
     return audit.audit_filters(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
