@@ -28,7 +28,7 @@ BUCKET_BITS = 26
 #: Bits in one of the bitmaps that Spark builds.
 BITMAP_BITS = 32_768
 #: Bytes of text read at a time, and word places held before they are added up.
-CHUNK, HELD = 1 << 21, 2_000_000
+CHUNK, HELD = 1 << 20, 600_000
 _KIND = np.zeros(256, np.int8)
 _KIND[[9, 32]] = 1
 _KIND[[*b".,;:!?", 10, 11, 12, 13]] = 2
