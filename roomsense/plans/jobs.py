@@ -10,23 +10,31 @@ data it did not write.
 
 from __future__ import annotations
 
+import logging
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from roomsense import schemas
 from roomsense.functions.jsonio import JSON_READ_OPTIONS
-from roomsense.operators import decode, envelopes, feeds, fuse, history, quarantine, rooms
+from roomsense.operators import decode, envelopes, feeds, fuse, history, quarantine, recovered, rooms
 from roomsense.plans.common import tables
 from roomsense.session import run_folder
 from roomsense.sinks import snapshots, topics
 from roomsense.sinks.messages import write_merged_messages
-from roomsense.sinks.tables import read_day_partitioned, write_day_partitioned, write_table
+from roomsense.sinks.tables import read_day_partitioned, replace_days, write_day_partitioned, write_table
+from roomsense.sinks.versions import VersionedTable
 from roomsense.sources import objects, polls, pushes
 
 MERGED_TABLE = "merged_by_day"
 MERGED_MESSAGES = "merged"
 DAY = "day"
+RAW_PUSHES, REJECTED_PUSHES = "raw_pushes", "rejected_pushes"
+LIGHT_HISTORY = "light_history"
+LIGHT_HISTORY_SCHEMA = "room_id string, timestamp timestamp, light_level float, landed timestamp"
+
+log = logging.getLogger(__name__)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -58,17 +66,25 @@ def backfill_days(spark: SparkSession, tables_dir: str, table: str, days: list[s
                   unit: str = "F") -> None:
     """Fuse the parts whose timestamp falls on ``days`` (all days when None)
     and write them into the day-partitioned ``table``; only those days'
-    partitions are replaced. The day filter is applied to each decoded feed
-    before the joins' shuffles."""
+    partitions are replaced, also by nothing where a day has no rows left. The
+    day filter is applied to each decoded feed before the joins' shuffles."""
     t = tables(spark, tables_dir)
-    parts = [decode.decode_humidity(t.pushes()), decode.decode_co2(t.pushes()),
-             decode.decode_light(t.light_messages()),
-             decode.decode_temperature_csv_messages(t.thermo_messages())]
+    merged = fuse_days(t.pushes(), t.light_messages(), t.thermo_messages(), days, unit)
+    if days is None:
+        write_day_partitioned(_with_day(merged), table, DAY)
+    else:
+        replace_days(_with_day(merged), table, days)
+
+
+def fuse_days(push_rows: DataFrame, light_messages: DataFrame, thermo_messages: DataFrame,
+              days: list[str] | None, unit: str = "F") -> DataFrame:
+    """The fusion of the readings whose timestamp falls on ``days`` (all when None)."""
+    parts = [decode.decode_humidity(push_rows), decode.decode_co2(push_rows), decode.decode_light(light_messages),
+             decode.decode_temperature_csv_messages(thermo_messages)]
     if days is not None:
         wanted = [F.lit(d).cast("date") for d in days]
         parts = [p.where(F.to_date("timestamp").isin(*wanted)) for p in parts]
-    merged = fuse.fuse_decoded(*parts, unit=unit)
-    write_day_partitioned(_with_day(merged), table, DAY)
+    return fuse.fuse_decoded(*parts, unit=unit)
 
 
 def backfill_merged_by_day(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -87,18 +103,83 @@ def backfill_merged_by_day(spark: SparkSession, tables_dir: str, out_dir: str |
     return read_day_partitioned(spark, table, DAY).select(*schemas.MERGED_COLUMNS, DAY)
 
 
+def _land(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Append rows to a raw table as one run; returns what this run landed."""
+    run = f"{table}/run={uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").parquet(run)
+    return spark.read.schema(rows.schema).parquet(run)
+
+
+def ingest_humidity_push(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append humidity push bodies, verbatim, to the raw table; returns the rows this run landed."""
+    rows = pushes.ingest_humidity_push(tables(spark, tables_dir).pushes())
+    return _land(spark, rows, f"{_out(spark, out_dir, 'ingest-humidity')}/{RAW_PUSHES}")
+
+
+def ingest_co2_push(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append CO2 push bodies, verbatim, to the raw table; returns the rows this run landed."""
+    rows = pushes.ingest_co2_push(tables(spark, tables_dir).pushes())
+    return _land(spark, rows, f"{_out(spark, out_dir, 'ingest-co2')}/{RAW_PUSHES}")
+
+
 def push_collect_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land humidity and CO2 pushes verbatim in the raw table (append) and
     unknown-route pushes, with their route, in a rejected table. Returns the
-    rows this run landed."""
+    rows this run landed. ``stream_collect_pushes`` lands each delivery only once."""
     out = _out(spark, out_dir, "push-collect")
-    run = uuid.uuid4().hex[:12]
-    routed = pushes.route_pushes(tables(spark, tables_dir).pushes()).withColumn("run", F.lit(run))
-    routed.write.mode("append").partitionBy("run").parquet(f"{out}/routed")
-    landed = spark.read.parquet(f"{out}/routed/run={run}")
-    write_table(pushes.accepted(landed), f"{out}/raw_pushes", mode="append")
-    write_table(pushes.rejected(landed), f"{out}/rejected_pushes", mode="append")
-    return pushes.accepted(landed)
+    routed = pushes.route_pushes(tables(spark, tables_dir).pushes())
+    _land(spark, pushes.rejected(routed), f"{out}/{REJECTED_PUSHES}")
+    return _land(spark, pushes.accepted(routed), f"{out}/{RAW_PUSHES}")
+
+
+def retain_light_history(spark: SparkSession, messages: DataFrame, out: str,
+                         n: int = history.HISTORY_DEPTH) -> list[datetime]:
+    """Bring the retained light history up to date: afterwards it holds every reading at the ``n``
+    greatest minute keys landed so far. Returns the keys that this run removed.
+
+    Only messages that came to the broker since the last run are read; the table is replaced at once.
+    """
+    table = VersionedTable(spark, f"{out}/{LIGHT_HISTORY}")
+    held = table.read()
+    if held is None:
+        held = spark.createDataFrame([], LIGHT_HISTORY_SCHEMA)
+    last = held.agg(F.max("landed")).first()[0]
+    # Messages of the last moment are read again, as more of them may have followed.
+    fresh = messages if last is None else messages.where(F.col("broker_ts") >= F.lit(last))
+    newest = fresh.agg(F.max("broker_ts")).first()[0] or last
+    arrived = history.light_readings(decode.decode_light(fresh))
+    readings = held.drop("landed").unionByName(arrived).distinct()
+    kept = history.retain_recent_minutes(readings, n).withColumn("landed", F.lit(newest).cast("timestamp"))
+    table.write(kept)
+    keys = table.read().select("timestamp").distinct()
+    return sorted(r["timestamp"] for r in held.select("timestamp").distinct().join(keys, "timestamp", "left_anti").collect())
+
+
+def light_history_retention_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                cut: datetime | None = None) -> DataFrame:
+    """Keep the light history of the most recent minutes: one run on what had landed by ``cut`` (by
+    default the middle of the arrival times), one on everything. Returns the retained table."""
+    out = _out(spark, out_dir, "light-history")
+    messages = tables(spark, tables_dir).light_messages()
+    if cut is None:
+        low, high = messages.agg(F.min("broker_ts"), F.max("broker_ts")).first()
+        cut = None if low is None else low + (high - low) / 2
+    for landed in (messages.where(F.col("broker_ts") <= F.lit(cut).cast("timestamp")), messages):
+        log.info("minute keys removed from the light history: %s", retain_light_history(spark, landed, out))
+    return VersionedTable(spark, f"{out}/{LIGHT_HISTORY}").read().drop("landed")
+
+
+def fuse_recovered_minutes_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                               unit: str = "F") -> DataFrame:
+    """Fuse the feeds after filling missing light minutes from poll histories and missing
+    temperatures from snapshot files; writes the merged rows and returns them."""
+    out = _out(spark, out_dir, "fuse-recovered")
+    t = tables(spark, tables_dir)
+    merged = recovered.fuse_recovered(
+        feeds.feed_readings(t.pushes(), t.light_messages(), t.thermo_messages()),
+        polls.ingest_light_responses(t.light_polls()), objects.scan_temperature_csv(t.thermo_objects()), unit)
+    write_table(merged, f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged")
 
 
 def light_extract_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -84,10 +84,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/roomsense-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any file system that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     return path[5:] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "use_utc", "split_skewed_joins", "shared_root", "run_folder", "local_path",
+__all__ = ["build_session", "use_utc", "split_skewed_joins", "shared_root", "run_folder", "path_exists",
+           "local_path",
            "CHECKPOINT_DIR_KEY"]

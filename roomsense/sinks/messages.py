@@ -26,6 +26,5 @@ def decode_merged_messages(messages: DataFrame) -> DataFrame:
 
 
 def read_merged_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged rows decoded back from a message folder. For a streaming file
-    sink's folder only committed files are read (its metadata log)."""
+    """Merged rows decoded back from a message folder, whether a job or a stream wrote it."""
     return decode_merged_messages(spark.read.text(folder))

@@ -20,15 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roomsense.operators import decode, envelopes, fuse
-from roomsense.sinks.messages import read_merged_messages
-from roomsense.streaming.landing import Landing, stream_of
-
-
-def feed_streams(spark: SparkSession, landing: Landing, table_schemas: dict,
-                 max_files: int | None = None) -> dict[str, DataFrame]:
-    """The three fusion feed folders as streams."""
-    return {name: stream_of(spark, landing, name, table_schemas[name], max_files)
-            for name in ("feed_pushes", "luxmeter_messages", "thermo_messages")}
 
 
 def merged_stream(streams: dict[str, DataFrame], watermark: str | None = None,
@@ -59,13 +50,6 @@ def start_preview(merged: DataFrame, query_name: str, sink: str = "console",
     return writer.start(path) if path else writer.start()
 
 
-def read_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged rows decoded back from the message folder (committed files only)."""
-    return read_merged_messages(spark, folder)
-
-
-
-
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None):
     """Start queries with ``n`` shuffle (state) partitions. A query fixes its

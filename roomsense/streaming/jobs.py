@@ -19,11 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from roomsense import schemas
 from roomsense.operators import decode, occupancy as occ
 from roomsense.plans.common import tables
+from roomsense.plans.jobs import RAW_PUSHES, REJECTED_PUSHES
 from roomsense.session import run_folder
 from roomsense.sinks.messages import read_merged_messages
-from roomsense.sources import objects, polls
+from roomsense.sinks.tables import append_new
+from roomsense.sinks.topics import MESSAGE_SCHEMA
+from roomsense.sources import objects, polls, pushes
 from roomsense.streaming.fusion import (
     FusionSinks, merged_stream, start_fused_sinks, start_preview, state_partitions)
+from roomsense.streaming.kafka import topic_feeds
 from roomsense.streaming.landing import (
     FUSION_TABLES, Landing, arrival_cuts, land_wave, prepare_folders, stream_of, waves_of)
 from roomsense.streaming.upsert import LatestTable
@@ -73,12 +77,28 @@ def _drive(frames: dict[str, DataFrame], landing: Landing, cuts, queries: list[S
 def start_fusion(spark: SparkSession, landing: Landing, out: str, table_schemas: dict,
                  watermark: str | None = None, preview: str | None = "console",
                  query_name: str = "merged_readings", trigger: dict | None = None,
-                 partitions: int | None = None) -> StreamingQuery:
+                 partitions: int | None = None, max_files: int | None = None) -> StreamingQuery:
     """Start the streaming fusion under ``query_name``: JSON messages in
     ``<out>/messages`` and an append-mode preview ('console', 'parquet' at
-    ``<out>/preview``, or None), one checkpoint folder for the query."""
-    streams = {n: stream_of(spark, landing, n, table_schemas[n]) for n in FUSION_TABLES}
-    merged = merged_stream(streams, watermark)
+    ``<out>/preview``, or None), one checkpoint folder for the query.
+    ``max_files`` bounds the new files of a feed that one batch takes."""
+    streams = {n: stream_of(spark, landing, n, table_schemas[n], max_files) for n in FUSION_TABLES}
+    return _start_merged(spark, merged_stream(streams, watermark), out, preview, query_name, trigger, partitions)
+
+
+def start_topic_fusion(spark: SparkSession, topic_root: str, out: str, watermark: str | None = None,
+                       preview: str | None = "console", query_name: str = "merged_from_topics",
+                       trigger: dict | None = None, partitions: int | None = None,
+                       max_files: int | None = None) -> StreamingQuery:
+    """The same fusion over the folders of published topics, each of which must exist."""
+    topics = [stream_of(spark, Landing(topic_root), schemas.TOPICS[feed], MESSAGE_SCHEMA, max_files, suffix="/run=*")
+              for feed in schemas.FEEDS]
+    merged = merged_stream(topic_feeds(*topics), watermark)
+    return _start_merged(spark, merged, out, preview, query_name, trigger, partitions)
+
+
+def _start_merged(spark: SparkSession, merged: DataFrame, out: str, preview: str | None, query_name: str,
+                  trigger: dict | None, partitions: int | None) -> StreamingQuery:
     sinks = FusionSinks(f"{out}/messages", preview, f"{out}/preview")
     with state_partitions(spark, partitions):
         return start_fused_sinks(merged, sinks, f"{out}/checkpoints/{query_name}", query_name, trigger)
@@ -155,18 +175,51 @@ def stream_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return read_merged_messages(spark, f"{out}/messages")
 
 
+# Push landing ---------------------------------------------------------------
+
+def start_push_collection(spark: SparkSession, landing: Landing, out: str, schema, trigger: dict | None = None,
+                          max_files: int | None = None, checkpoint: str | None = None) -> StreamingQuery:
+    """Land humidity and CO2 pushes in ``<out>/raw_pushes`` and all others, with their route, in
+    ``<out>/rejected_pushes``, each delivery once.
+
+    The tables remember what they hold, so a lost checkpoint, a second run over the same pushes or a
+    copy that comes much later adds nothing.
+    """
+    def land(batch: DataFrame, _: int) -> None:
+        routed = pushes.route_pushes(batch)
+        append_new(pushes.accepted(routed), f"{out}/{RAW_PUSHES}", "push_id", "received_at")
+        append_new(pushes.rejected(routed), f"{out}/{REJECTED_PUSHES}", "push_id", "received_at")
+
+    writer = (stream_of(spark, landing, "feed_pushes", schema, max_files).writeStream.queryName("push_collection")
+              .foreachBatch(land).option("checkpointLocation", checkpoint or f"{out}/checkpoints/pushes"))
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def stream_collect_pushes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          waves: int = DEFAULT_WAVES) -> DataFrame:
+    """Replay the pushes as they arrived, with a restart after each wave; returns the raw table."""
+    out = _out(spark, out_dir, "collect-pushes")
+    frames = _frames(spark, tables_dir, ["feed_pushes"])
+    landing = Landing(f"{out}/landing")
+    prepare_folders(spark, frames, landing)
+    for lower, upper in waves_of(arrival_cuts(frames, waves)):
+        land_wave(frames, landing, lower, upper)
+        start_push_collection(spark, landing, out, frames["feed_pushes"].schema, AVAILABLE_NOW).awaitTermination()
+    return spark.read.parquet(f"{out}/{RAW_PUSHES}").select("push_id", "feed", "received_at", "body")
+
+
 # Inspection -----------------------------------------------------------------
 
 INSPECT_COLUMNS = ["feed", "room_id", "timestamp", "co2", "humidity", "humidity_ratio", "light_level"]
 
 
 def start_inspection(spark: SparkSession, landing: Landing, out: str, table_schemas: dict,
-                     sink: str = "console", trigger: dict | None = None) -> dict[str, StreamingQuery]:
+                     sink: str = "console", trigger: dict | None = None, max_files: int | None = None) -> dict[str, StreamingQuery]:
     """Three named preview queries: CO2 pushes, humidity pushes and light
     messages with the reading still nested. Their ``status`` and
     ``recentProgress`` are readable while they run."""
-    pushes = stream_of(spark, landing, "feed_pushes", table_schemas["feed_pushes"])
-    light = stream_of(spark, landing, "luxmeter_messages", table_schemas["luxmeter_messages"])
+    pushes = stream_of(spark, landing, "feed_pushes", table_schemas["feed_pushes"], max_files)
+    light = stream_of(spark, landing, "luxmeter_messages", table_schemas["luxmeter_messages"], max_files)
     frames = {"co2": decode.decode_co2(pushes), "humidity": decode.decode_humidity(pushes),
               "light": decode.decode_light_nested(light)}
     queries = {}
@@ -203,10 +256,11 @@ def stream_inspect_feeds(spark: SparkSession, tables_dir: str, out_dir: str | No
 # Latest reading per room ------------------------------------------------------
 
 def start_latest_reading(spark: SparkSession, landing: Landing, out: str, table_schemas: dict,
-                         trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, partitions: int | None = None,
+                         max_files: int | None = None) -> StreamingQuery:
     """Keep a latest-reading table keyed by room_id up to date from the
     merged stream (upsert per micro-batch)."""
-    streams = {n: stream_of(spark, landing, n, table_schemas[n]) for n in FUSION_TABLES}
+    streams = {n: stream_of(spark, landing, n, table_schemas[n], max_files) for n in FUSION_TABLES}
     table = LatestTable(spark, f"{out}/latest")
     writer = (merged_stream(streams).writeStream.queryName("latest_reading_per_room")
               .outputMode("append").foreachBatch(table.upsert)
@@ -233,11 +287,11 @@ def stream_latest_reading_per_room(spark: SparkSession, tables_dir: str, out_dir
 
 def start_scoring(spark: SparkSession, landing: Landing, out: str, table_schemas: dict,
                   model_path: str, trigger: dict | None = None,
-                  partitions: int | None = None) -> StreamingQuery:
+                  partitions: int | None = None, max_files: int | None = None) -> StreamingQuery:
     """Score the merged stream with a saved occupancy model (loaded once) and
     append the scored rows to a Parquet sink with its own checkpoint."""
     model = occ.load_model(model_path)
-    streams = {n: stream_of(spark, landing, n, table_schemas[n]) for n in FUSION_TABLES}
+    streams = {n: stream_of(spark, landing, n, table_schemas[n], max_files) for n in FUSION_TABLES}
     scored = occ.predict(model, merged_stream(streams))
     writer = (scored.writeStream.queryName("scored_readings").outputMode("append").format("parquet")
               .option("checkpointLocation", f"{out}/checkpoints/scored"))
@@ -267,14 +321,15 @@ def score_merged_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
 # Periodic ingestion -------------------------------------------------------------
 
 def start_periodic_ingest(spark: SparkSession, landing: Landing, out: str, table_schemas: dict,
-                          period: str = DEFAULT_PERIOD, available_now: bool = False) -> list[StreamingQuery]:
+                          period: str = DEFAULT_PERIOD, available_now: bool = False,
+                          max_files: int | None = None) -> list[StreamingQuery]:
     """Ingest newly landed snapshot objects and light poll responses every
     ``period``, each file once (the file source's checkpoint remembers what
     was read, across restarts). ``available_now`` processes what is there
     and stops (backfill)."""
     trigger = AVAILABLE_NOW if available_now else {"processingTime": period}
-    objs = stream_of(spark, landing, "thermo_objects", table_schemas["thermo_objects"])
-    poll_rows = stream_of(spark, landing, "light_polls", table_schemas["light_polls"])
+    objs = stream_of(spark, landing, "thermo_objects", table_schemas["thermo_objects"], max_files)
+    poll_rows = stream_of(spark, landing, "light_polls", table_schemas["light_polls"], max_files)
     outputs = {"temperature": objects.scan_temperature_csv(objs),
                "light": polls.ingest_light_responses(poll_rows)}
     queries = []

@@ -69,12 +69,13 @@ def waves_of(cuts: list[datetime]) -> list[tuple[datetime | None, datetime | Non
 
 
 def stream_of(spark: SparkSession, landing: Landing, table: str, schema: T.StructType,
-              max_files: int | None = None) -> DataFrame:
-    """A landing folder read as a stream with the table's schema."""
+              max_files: int | None = None, suffix: str = "") -> DataFrame:
+    """A landing folder read as a stream with the table's schema; ``suffix`` names the folders inside it
+    that hold the files. ``max_files`` bounds the new files that one batch takes."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing.folder(table))
+    return reader.parquet(landing.folder(table) + suffix)
 
 
 def prepare_folders(spark: SparkSession, frames: dict[str, DataFrame], landing: Landing) -> None:

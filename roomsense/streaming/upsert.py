@@ -1,11 +1,10 @@
 """A latest-reading table keyed by room_id, upserted per micro-batch.
 
-Each micro-batch writes a new version folder: the previous committed version
-combined with the batch's latest row per room, keeping per room the row with
-the greatest date (a late, older row never replaces a newer one). Versions are
-named by batch id, so a replayed batch rewrites the same version and the
-upsert is idempotent. The table is one row per room, so it grows with the
-number of rooms, not with the readings.
+Each micro-batch writes a new version of the table: the version before it combined
+with the batch's latest row per room, keeping per room the row with the greatest date
+(a late, older row never replaces a newer one). Versions are named by batch id, so a
+replayed batch rewrites the same version and the upsert is idempotent. The table is one
+row per room, so it grows with the number of rooms, not with the readings.
 """
 
 from __future__ import annotations
@@ -13,66 +12,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roomsense.operators.history import latest_per_room
+from roomsense.sinks.versions import VersionedTable
 
 LATEST_COLUMNS = ["room_id", "date", "Temperature", "Humidity", "Light", "CO2", "HumidityRatio"]
 
 
 class LatestTable:
-    """A room-keyed latest-reading table kept as versioned Parquet folders."""
+    """A room-keyed latest-reading table kept in versions, of which only the newest stay."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def committed_versions(self) -> list[int]:
-        """Versions whose write finished (a _SUCCESS marker is present)."""
-        root, fs = self._fs()
-        if not fs.exists(root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
-
-    def _committed(self, version: int) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        _, fs = self._fs()
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self._version_path(version)}/_SUCCESS"))
-
-    def previous_version(self, batch_id: int) -> int | None:
-        """The newest committed version before ``batch_id``. Each batch writes
-        one version, so this is normally ``batch_id - 1`` (checked directly);
-        the folder is listed only when that one is missing."""
-        if batch_id > 0 and self._committed(batch_id - 1):
-            return batch_id - 1
-        earlier = [v for v in self.committed_versions() if v < batch_id]
-        return earlier[-1] if earlier else None
+        self.table = VersionedTable(spark, root)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """foreachBatch writer: fold one micro-batch into a new version."""
-        previous = self.previous_version(batch_id)
+        stored = self.table.before(batch_id)
         fresh = latest_per_room(batch).select(*LATEST_COLUMNS)
-        if previous is not None:
-            stored = self.spark.read.parquet(self._version_path(previous)).select(*LATEST_COLUMNS)
-            fresh = latest_per_room(stored.unionByName(fresh)).select(*LATEST_COLUMNS)
-        fresh.write.mode("overwrite").parquet(self._version_path(batch_id))
+        if stored is not None:
+            fresh = latest_per_room(stored.select(*LATEST_COLUMNS).unionByName(fresh)).select(*LATEST_COLUMNS)
+        self.table.write(fresh, batch_id)
 
     def read(self) -> DataFrame:
-        """The newest committed version of the table."""
-        versions = self.committed_versions()
-        if not versions:
+        """The newest finished version of the table."""
+        found = self.table.read()
+        if found is None:
             return self.spark.createDataFrame(
                 [], "room_id string, date timestamp, Temperature double, Humidity float, "
                     "Light float, CO2 float, HumidityRatio float")
-        return self.spark.read.parquet(self._version_path(versions[-1])).select(*LATEST_COLUMNS)
+        return found.select(*LATEST_COLUMNS)
