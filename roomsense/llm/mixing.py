@@ -59,10 +59,11 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most
     """
     cell = ["source", "band", "lane"]
     given = [c for c in documents.columns if c not in ("size", "source_size", "target", "copies", "taken")]
-    sized = (documents.select(*given)
+    # The given columns stay in one struct, so that none of them meets a working column of its name.
+    sized = (documents.select(F.struct(*given).alias("given"), "source", "doc_id", "text")
              .withColumn("size", word_count(F.col("text")))
              .withColumn("band", F.floor(4 * F.log2(F.col("size") + 1.0)))
-             .withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS))))
+             .withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS))).drop("text"))
     cells = stored(sized.groupBy(*cell).agg(F.count("*").alias("rows"), F.sum("size").alias("words")), "cells")
     targets = source_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)
     ahead = (Window.partitionBy("source").orderBy(F.desc("band"), "lane")
@@ -79,4 +80,4 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most
             .join(broadcast_if_small(placed), [F.col(c).eqNullSafe(F.col(f"cell_{c}")) for c in cell])
             .withColumn("copies", F.floor(last * expected + offset) - F.floor((last - 1) * expected + offset))
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .select(*given, "size", "source_size", "target", "copies", "taken"))
+            .select(*[F.col("given")[c].alias(c) for c in given], "size", "source_size", "target", "copies", "taken"))

@@ -1,9 +1,9 @@
 """Finding and masking personal data by weak supervision.
 
 E-mail addresses, IP addresses, card and phone numbers have fixed forms and are found
-by pattern. Secrets such as passwords and tokens have none: every mixed run of letters
-and digits is a candidate, on which labelers vote by shape, by a gazetteer of words that
-announce secrets, and by context. Expectation-maximisation over the counts of vote
+by pattern. Secrets such as passwords and tokens have none: every long mixed run of letters
+and digits is a candidate, and so is whatever an announcing word and a sign introduce. On these
+labelers vote by shape, by a gazetteer of words that announce secrets, and by context. Expectation-maximisation over the counts of vote
 patterns estimates how reliable each labeler is; the posteriors train a logistic
 classifier, which decides on each span. All work on texts is column expressions; only the
 counts of vote patterns, a fixed number of rows, come to the driver.
@@ -17,18 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BASE_KINDS = ("email", "ip", "card", "phone")
+#: Words that announce a secret.
+GAZETTEER = ("password", "passwd", "pwd", "passphrase", "token", "secret", "api_key", "api key", "apikey", "access_key",
+             "private_key", "credential", "bearer", "passwort", "kennwort", "mot de passe", "contraseña", "clave")
+#: A value right after an announcing word and a sign, quotes and blanks left out. The short tests stand first.
+_ANNOUNCED = (r"""(?<=[=:\x20"'])(?<=[=:]\x20{0,2}["']?)(?<=(?i:%s)["']?\x20{0,2}[=:]\x20{0,2}["']?)"""
+              r"""[^\s"',;<>]*[^\s"',;<>.)]""") % "|".join(GAZETTEER)
 #: Patterns find the same spans as their plain forms without trying a long run from each of its characters.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{12,}+",
+    "secret": _ANNOUNCED + r"|(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{12,}+",
 }
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Words that announce a secret.
-GAZETTEER = ("password", "passwd", "pwd", "passphrase", "token", "secret", "api_key", "api key", "apikey", "access_key",
-             "private_key", "credential", "bearer", "passwort", "kennwort", "mot de passe", "contraseña", "clave")
 VOTES = ("shape", "mixture", "gazetteer", "context")
 SPAN = "struct<kind: string, start: int, end: int, shape: int, mixture: int, gazetteer: int, context: int>"
 
@@ -53,7 +56,7 @@ def _valid(kind: str, match: Column) -> Column:
         "ip": match.rlike(rf"^{_PART}(?:\.{_PART}){{3}}$"),
         "card": F.when(F.length(digits).between(16, 19), _passes_luhn(digits)).otherwise(False),
         "phone": F.length(digits).between(8, 15),
-        "secret": match.rlike("[A-Za-z]"),
+        "secret": F.lit(True),
     }[kind]
 
 
