@@ -13,8 +13,8 @@ from tests import brute
 
 def test_ingest_push_keeps_bodies_and_repeats(spark, odd_dir):
     all_rows = brute.rows(odd_dir, "feed_pushes")
-    for feed, route, fn in [("humidity", "/api/moisturemate", ingest.ingest_humidity_push),
-                            ("co2", "/api/carbonsense", ingest.ingest_co2_push)]:
+    for feed, route, fn in [("humidity", "/api/moisturemate", jobs.ingest_humidity_push),
+                            ("co2", "/api/carbonsense", jobs.ingest_co2_push)]:
         want = Counter((r["push_id"], r["body"]) for r in all_rows if r["route"] == route)
         got = fn(spark, odd_dir)
         assert Counter((r["push_id"], r["body"]) for r in got.collect()) == want

@@ -127,4 +127,4 @@ def test_latest_table_keeps_newest_and_replays_idempotently(spark, scratch_dir):
     table.upsert(late, 1)  # a replayed batch rewrites its own version
     got = {r["room_id"]: (r["date"], r["Temperature"]) for r in table.read().collect()}
     assert got == {"a": (t2, 20.0), "b": (t2, 21.0)}
-    assert table.committed_versions() == [0, 1]
+    assert table.table.versions() == [0, 1]
