@@ -13,10 +13,11 @@ from roomsense.plans.common import tables
 from roomsense.session import run_folder
 from roomsense.sinks import topics
 from roomsense.sinks.tables import read_day_partitioned, replace_days
+from roomsense.sinks.versions import VersionedTable
 from roomsense.sources import pushes
 from roomsense.streaming.kafka import topic_feeds
 
-TOPIC_FOLDER = "topics"
+TOPIC_FOLDER, FUSED_UNTIL = "topics", "fused_until"
 
 
 def publish_pushes(spark: SparkSession, tables_dir: str, topic_root: str) -> None:
@@ -52,20 +53,25 @@ def _reading_days(feeds: dict[str, DataFrame]) -> list[str]:
 def extract_and_fuse(spark: SparkSession, tables_dir: str, out: str, unit: str = "F") -> list[str]:
     """Publish what the sources hold beyond the topics, and fuse anew the days that got readings.
 
-    Returns these days. A run without new sources publishes and writes nothing.
+    Returns these days. A run without new sources publishes and fuses nothing. The time up to which
+    messages have been fused is noted last, so a run that broke off is made up for by the next one.
     """
     root = f"{out}/{TOPIC_FOLDER}"
-    started = spark.sql("select current_timestamp()").first()[0]
+    fused = VersionedTable(spark, f"{out}/{FUSED_UNTIL}")
+    last = fused.read()
+    since = None if last is None else last.first()["until"]
     publish_pushes(spark, tables_dir, root)
     jobs.publish_light(spark, tables_dir, root)
     jobs.publish_temperature(spark, tables_dir, root)
+    until = spark.range(1).select(F.lit(spark.range(1).select(F.current_timestamp()).first()[0]).alias("until"))
     feeds = published_feeds(spark, root)
     arrival = {"feed_pushes": "received_at"}
-    days = _reading_days({name: rows.where(F.col(arrival.get(name, "broker_ts")) >= F.lit(started))
-                          for name, rows in feeds.items()})
+    days = _reading_days(feeds if since is None else {
+        name: rows.where(F.col(arrival.get(name, "broker_ts")) > F.lit(since)) for name, rows in feeds.items()})
     if days:
         merged = jobs.fuse_days(*feeds.values(), days, unit).withColumn(jobs.DAY, F.to_date("date"))
         replace_days(merged, f"{out}/{jobs.MERGED_TABLE}", days)
+    fused.write(until)
     return days
 
 

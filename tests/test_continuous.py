@@ -74,6 +74,8 @@ def test_chain_in_several_goes_equals_one_run(spark, odd_dir, scratch_dir):
         low, high = rows.agg(F.min(arrival), F.max(arrival)).first()
         rows.where(F.col(arrival) < F.lit(low + (high - low) / 2)).write.parquet(f"{early}/{name}.parquet")
     out = f"{scratch_dir}/out"
+    # A run that broke off after it had published something.
+    chain.publish_pushes(spark, early, f"{out}/{chain.TOPIC_FOLDER}")
     assert chain.extract_and_fuse(spark, early, out)
     merged = chain.extract_and_fuse_job(spark, odd_dir, out)
     assert multiset(merged) == multiset(published(spark, odd_dir)) and merged.count() > 0
