@@ -5,14 +5,16 @@ class of the innermost. All
 streams of a host are aligned, in groups and then group by group, into one expression without
 alternatives: slots that follow each other again become repeated groups, slots that
 some pages lack become optional. The wrapper tells which slots can hold an article.
-Slots whose text is the same on different pages hold none. Each page then gives the
-others inside its article element or, where it has none there, all others.
+Slots whose text is the same on different pages hold none, unless they are headings or
+labels of a slot that follows them in the wrapper and does hold some. Each page then gives
+the slots found inside its article element or, where it has none there, all of them.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from hashlib import blake2b
 from html import unescape
@@ -25,13 +27,18 @@ from roomsense.llm.tables import broadcast_if_small, map_rows, stored
 #: Elements whose text is never shown as running text.
 HIDDEN = {"script", "style", "template", "noscript", "textarea", "title", "svg", "iframe", "select", "object"}
 #: Elements that stand around the article and not for it.
+#: Header and form elements can also hold the headline or the whole page; see ``blocks``.
 AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "head"}
 #: Words of class, id and role values that mark such parts.
 AROUND_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
     "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: Words before one of these that say what else a page has, as in ``has-sidebar``.
+BESIDE = re.compile(r"\b(?:has|no|with|without)[-_]?[a-z]+", re.I)
 ARTICLE = {"article", "main"}
+#: Elements that name the text after them. A top heading that never changes names the site.
+LABELS = {"h2", "h3", "h4", "h5", "h6", "dt", "th", "caption", "summary", "legend"}
 #: Elements inside a line of text.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -40,7 +47,8 @@ INLINE = {
 VOID = {"area", "base", "col", "embed", "hr", "input", "link", "meta", "param", "source", "track"}
 #: Elements that end where the next of the same kind begins.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-TAG = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]+|"[^"]*"(?=[\s/>])|'[^']*'(?=[\s/>])|['"])*+)(?:>|\Z)""", re.S)
+HAS_ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Signs that mark groups in a wrapper, which odd element names could hold.
 SIGNS = str.maketrans("()+?", "____")
@@ -49,17 +57,31 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 TOGETHER = 64
 
 
-def blocks(html: str) -> Iterator[tuple[str, str]]:
-    """Slot name and text of each block of text, in page order."""
-    path: list[tuple[str, str, str]] = []
+@dataclass(eq=False)
+class Element:
+    """An open element; ``mark`` is ``-`` or, by its class words alone, ``~`` if it stands around the article."""
+
+    name: str
+    mark: str
+    words: str
+
+
+def blocks(html: str) -> list[tuple[str, str]]:
+    """Slot name and text of each block of text, in page order.
+
+    A form, or an element marked by its class, that holds the top heading or the main element
+    stands around nothing. The same goes for a header inside the article.
+    """
+    path: list[Element] = []
     parts: list[str] = []
-    at = 0
+    found_blocks: list[tuple[tuple[Element, ...], str]] = []
+    at, code = 0, False
 
-    def text() -> Iterator[tuple[str, str]]:
+    def end_block() -> None:
         line = " ".join("".join(parts).split())
         parts.clear()
         if line:
-            yield "/".join(label for _, label, _ in path) + (path[-1][2] if path else ""), line
+            found_blocks.append((tuple(path), line))
 
     while found := TAG.search(html, at):
         if found.start() > at:
@@ -69,31 +91,39 @@ def blocks(html: str) -> Iterator[tuple[str, str]]:
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
-            elif not found[1] and _around(name, found[3]):
+            elif name == "code":
+                code = not found[1]
+            elif not found[1] and not code and _mark(name, found[3]) and all(e.name != "pre" for e in path):
                 at = _end_of(html, name, at)
         elif name in HIDDEN and not found[1]:
             at = _end_of(html, name, at)
         elif name and name not in VOID:
-            yield from text()
-            open_ = [n for n, _, _ in path]
+            end_block()
+            open_ = [e.name for e in path]
             if found[1]:
                 if name in open_:
                     del path[len(open_) - 1 - open_[::-1].index(name):]
             else:
                 if open_ and open_[-1] in SELF_CLOSING and (open_[-1] == name or open_[-1] == "p"):
                     path.pop()
-                path.append((name, f"-{name}" if _around(name, found[3]) else name, _class(found[3])))
+                if name in ("h1", "main"):
+                    for place, element in enumerate(path):
+                        inside = not ARTICLE.isdisjoint(open_[:place])
+                        if element.mark == "~" or element.name == "form" or element.name == "header" and inside:
+                            element.mark = ""
+                path.append(Element(name, _mark(name, found[3]), _class(found[3])))
         elif name:
-            yield from text()
+            end_block()
     parts.append(unescape(html[at:]))
-    yield from text()
+    end_block()
+    return [("/".join(e.mark + e.name for e in own) + (own[-1].words if own else ""), line) for own, line in found_blocks]
 
 
-def _around(name: str, attributes: str) -> bool:
+def _mark(name: str, attributes: str) -> str:
     if name in AROUND:
-        return True
-    words = (w for value in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(value).lower()))
-    return name not in ("html", "body", *ARTICLE) and any(w in AROUND_WORDS for w in words)
+        return "-"
+    words = (w for value in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", BESIDE.sub("", "".join(value)).lower()))
+    return "~" if name not in ("html", "body", *ARTICLE) and any(w in AROUND_WORDS for w in words) else ""
 
 
 def _class(attributes: str) -> str:
@@ -181,20 +211,35 @@ def merge_streams(streams: DataFrame) -> DataFrame:
     return streams
 
 
-def is_open(slot: str) -> bool:
+def is_open(slot: str, marks: tuple[str, ...] = ("-", "~")) -> bool:
     """Whether no element around the slot stands around the article."""
-    return not any(part.startswith("-") for part in slot.split("/"))
+    return not any(part.startswith(marks) for part in slot.split("/"))
 
 
 def in_article(slot: str) -> bool:
     return not ARTICLE.isdisjoint(slot.split("/"))
 
 
+def is_label(slot: str) -> bool:
+    return not LABELS.isdisjoint(slot.split("/"))
+
+
 def article_slots(wrapper: list[str], fixed: set[str]) -> list[str]:
-    """Slots of the wrapper that can hold an article."""
-    slots = {slot for token in wrapper for slot in slots_of(token)}
-    open_ = {slot for slot in slots if is_open(slot)}
-    return sorted(open_ - fixed)
+    """Slots of the wrapper that can hold an article.
+
+    A fixed label is one if the text that comes next in the wrapper is; in a repeated
+    group, the first slots come next after the last ones.
+    """
+    kept: set[str] = set()
+    named = False
+    for token in reversed(wrapper):
+        slots = [slot for slot in slots_of(token) if is_open(slot)]
+        for slot in reversed(slots * 2 if token.startswith("(") else slots):
+            if not is_label(slot):
+                named = slot not in fixed
+            if named or slot not in fixed:
+                kept.add(slot)
+    return sorted(kept)
 
 
 def _digest(text: str) -> int:
@@ -224,14 +269,15 @@ def fixed_slots(outlines: DataFrame) -> DataFrame:
 def extract_articles(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of each page, its article blocks joined by empty lines.
 
+    Where class words alone would leave nothing of a page without an article element, they do not count.
     Null and empty pages, and pages without an article, give an empty text. Pages
-    without a host in their address share a wrapper.
+    without a host in their address share a wrapper. Repeated rows each give their text.
     """
     hosted = pages.select("page_id", "url", "html").withColumn(
         "host", F.lower(F.coalesce(F.regexp_extract("url", r"^[^:/?#]+://([^/?#]*)", 1), F.lit(""))))
 
     def outline(row: dict) -> Iterator[tuple]:
-        found = list(blocks((row["html"] or b"").decode("utf-8", "replace")))
+        found = blocks((row["html"] or b"").decode("utf-8", "replace"))
         texts: dict[str, dict[str, None]] = {}
         for slot, text in found:
             if is_open(slot):
@@ -253,7 +299,11 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def read(row: dict) -> Iterator[tuple]:
         slots = set(row["slots"] or ())
-        kept = [(slot, text) for slot, text in blocks((row["html"] or b"").decode("utf-8", "replace")) if slot in slots]
+        html = (row["html"] or b"").decode("utf-8", "replace")
+        found = blocks(html)
+        kept = [(slot, text) for slot, text in found if slot in slots]
+        if not any(is_open(slot) for slot, _ in found) and not HAS_ARTICLE.search(html):
+            kept = [(slot, text) for slot, text in found if is_open(slot, ("-",))]
         inside = [(slot, text) for slot, text in kept if in_article(slot)]
         yield row["page_id"], row["url"] and row["url"].decode(), "\n\n".join(text for _, text in inside or kept)
 
