@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from roomsense.operators.decode import decode_pushes
+from roomsense.operators.feeds import light_long, temperature_long
 
 # Plain SQL (DuckDB) for the per-hub delivery report.
 DUPLICATE_DELIVERY_SQL = """
@@ -35,12 +37,31 @@ def duplicate_delivery_report(pushes: DataFrame) -> DataFrame:
 def feed_arrival_lag_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per feed: n, approximate p50/p90/p99 of arrival lag in seconds (rank
     error at most n/accuracy) and the exact maximum lag."""
+    return _lag_quantiles(readings, ["feed"], accuracy)
+
+
+def feed_lag_by_hub(pushes: DataFrame, light_messages: DataFrame, thermo_messages: DataFrame,
+                    rooms: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """The same per hub and feed, to find hubs that need their own watermark delay.
+
+    A push names its hub as the sender. Light and temperature readings belong to
+    the hub of their room's site, or to a null hub if the room is not registered."""
+    sent = (decode_pushes(pushes, keep=["received_at", "sender"])
+            .select(F.col("sender").alias("hub"), "feed", "timestamp", F.col("received_at").alias("arrival")))
+    published = (light_long(light_messages).unionByName(temperature_long(thermo_messages))
+                 .select("room_id", "feed", "timestamp", "arrival"))
+    hubs = rooms.groupBy("room_id").agg(F.concat(F.lit("hub-"), F.min("site_id")).alias("hub"))
+    return _lag_quantiles(sent.unionByName(published.join(hubs, "room_id", "left").drop("room_id")),
+                          ["hub", "feed"], accuracy)
+
+
+def _lag_quantiles(readings: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
     lag = ((F.unix_micros("arrival") - F.unix_micros("timestamp")) / F.lit(1e6)).alias("lag")
     q = F.percentile_approx("lag", [0.5, 0.9, 0.99], accuracy)
-    out = (readings.where(F.col("timestamp").isNotNull()).select("feed", lag)
-           .groupBy("feed")
+    out = (readings.where(F.col("timestamp").isNotNull()).select(*keys, lag)
+           .groupBy(*keys)
            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"), F.max("lag").alias("max_lag")))
-    return out.select("feed", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
+    return out.select(*keys, "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                       F.col("q")[2].alias("p99"), "max_lag")
 
 

@@ -38,6 +38,12 @@ def feed_arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.feed_arrival_lag_quantiles(_readings(spark, tables_dir))
 
 
+def feed_lag_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hub and feed: approximate arrival-lag quantiles and the exact maximum."""
+    t = tables(spark, tables_dir)
+    return reports.feed_lag_by_hub(t.pushes(), t.light_messages(), t.thermo_messages(), t.rooms())
+
+
 def approx_reporting_rooms_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct reporting rooms per UTC hour."""
     return reports.approx_reporting_rooms_per_hour(_readings(spark, tables_dir))

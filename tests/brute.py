@@ -158,11 +158,12 @@ def decoded_long(base: str) -> list[dict]:
         if r["route"] == "/api/moisturemate":
             ts, room, h, hr = decode_push(r["body"], ["humidity", "humidity_ratio"])
             out.append(dict(feed="humidity", room_id=room, timestamp=ts, arrival=r["received_at"],
-                            order=(r["received_at"], r["push_id"], 0, 0), humidity=h, humidity_ratio=hr))
+                            order=(r["received_at"], r["push_id"], 0, 0), sender=r["sender"],
+                            humidity=h, humidity_ratio=hr))
         elif r["route"] == "/api/carbonsense":
             ts, room, c = decode_push(r["body"], ["co2"])
             out.append(dict(feed="co2", room_id=room, timestamp=ts, arrival=r["received_at"],
-                            order=(r["received_at"], r["push_id"], 0, 0), co2=c))
+                            order=(r["received_at"], r["push_id"], 0, 0), sender=r["sender"], co2=c))
     for r in rows(base, "luxmeter_messages"):
         room, ts, lvl = decode_light_value(r["value"])
         out.append(dict(feed="light", room_id=room, timestamp=ts, arrival=r["broker_ts"],

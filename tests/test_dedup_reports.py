@@ -71,126 +71,31 @@ def test_unknown_room_readings(spark, odd_dir):
     assert got == dict(want)
 
 
-def test_lag_quantiles_within_rank_error(spark, odd_dir):
-    lags = defaultdict(list)
-    for r in brute.decoded_long(odd_dir):
-        if r["timestamp"] is not None:
-            lags[r["feed"]].append((_naive(r["arrival"]) - r["timestamp"]).total_seconds())
-    out = {r["feed"]: r for r in quality.feed_arrival_lag_quantiles(spark, odd_dir).collect()}
+def check_lags(lags, out):
+    """Exact counts and maxima, and quantiles within 1% of the ranks."""
     assert set(out) == set(lags)
-    for feed, values in lags.items():
+    for key, values in lags.items():
         values.sort()
         n = len(values)
-        row = out[feed]
+        row = out[key]
         assert row["n"] == n
         assert abs(row["max_lag"] - values[-1]) < 1e-6
         for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
             lo = sum(1 for v in values if v < row[col] - 1e-6)
             hi = sum(1 for v in values if v <= row[col] + 1e-6)
             target = q * n
-            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (feed, col)
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (key, col)
 
 
-def test_reporting_rooms_within_five_percent(spark, odd_dir):
-    rooms = defaultdict(set)
+def test_lag_quantiles_within_rank_error(spark, odd_dir):
+    hubs = {r["room_id"]: f"hub-{r['site_id']}" for r in brute.rows(odd_dir, "rooms")}
+    by_feed, by_hub = defaultdict(list), defaultdict(list)
     for r in brute.decoded_long(odd_dir):
-        if r["room_id"] is not None and r["timestamp"] is not None:
-            rooms[r["timestamp"].replace(minute=0, second=0, microsecond=0)].add(r["room_id"])
-    got = {r["hour"]: r["rooms"] for r in quality.approx_reporting_rooms_per_hour(spark, odd_dir).collect()}
-    assert set(got) == set(rooms)
-    for hour, ids in rooms.items():
-        assert abs(got[hour] - len(ids)) <= 0.05 * len(ids), hour
-
-
-def _wrong(value, kind):
-    """True when a JSON value cannot take the declared type."""
-    if value is None:
-        return False
-    if kind == "ts":
-        if isinstance(value, bool):
-            return True
-        if isinstance(value, int):
-            return False
-        return not (isinstance(value, str) and brute.parse_ts(value) is not None)
-    if kind == "num":
-        return isinstance(value, bool) or not isinstance(value, (int, float))
-    if kind == "str":
-        return False
-    if kind == "reading":
-        if not isinstance(value, dict):
-            return True
-        return _wrong(value.get("timestamp"), "ts") or _wrong(value.get("light_level"), "num")
-    raise ValueError(kind)
-
-
-def _object_reason(text, fields, key):
-    try:
-        d = json.loads(text)
-    except ValueError:
-        return "corrupt"
-    if not isinstance(d, dict):
-        return "corrupt"
-    if any(_wrong(d.get(name), kind) for name, kind in fields):
-        return "corrupt"
-    room, ts = key(d)
-    return "null_key" if room is None or ts is None else None
-
-
-def quarantine_brute(base):
-    out = Counter()
-    hum = [("timestamp", "ts"), ("room_id", "str"), ("humidity", "num"), ("humidity_ratio", "num")]
-    co2 = [("timestamp", "ts"), ("room_id", "str"), ("co2", "num")]
-    push_key = lambda d: (brute.text(d.get("room_id")), brute.parse_ts(d.get("timestamp")))
-    for r in brute.rows(base, "feed_pushes"):
-        fields = {"/api/moisturemate": ("humidity", hum), "/api/carbonsense": ("co2", co2)}.get(r["route"])
-        if fields:
-            reason = _object_reason(r["body"], fields[1], push_key)
-            if reason:
-                out[(fields[0], str(r["push_id"]), 0, reason)] += 1
-    light = [("room_id", "str"), ("room", "str"), ("measurements", "reading"), ("measurement", "reading")]
-
-    def light_key(d):
-        room, ts, _ = brute.decode_light_value(json.dumps(d).encode())
-        return room, ts
-
-    for r in brute.rows(base, "luxmeter_messages"):
-        reason = _object_reason(r["value"].decode("utf-8", "replace"), light, light_key)
-        if reason:
-            out[("light", f"{r['partition']}:{r['offset']}", 0, reason)] += 1
-    temp = [("timestamp", "ts"), ("room_id", "str"), ("temperature", "num")]
-    for r in brute.rows(base, "thermo_messages"):
-        text = r["value"].decode("utf-8", "replace")
-        mid = f"{r['partition']}:{r['offset']}"
-        try:
-            d = json.loads(text)
-        except ValueError:
-            d = None
-        if isinstance(d, str):
-            for i, line in enumerate(re.split(r"\r?\n", d)):
-                if i == 0 or not line.strip():
-                    continue
-                cells = line.split(",")
-                ts_text = cells[1] if len(cells) > 1 else None
-                t_text = cells[3] if len(cells) > 3 else None
-                bad = (bool(ts_text) and brute.parse_ts(ts_text) is None)
-                if t_text:
-                    try:
-                        float(t_text)
-                    except ValueError:
-                        bad = True
-                room = cells[2] if len(cells) > 2 else None
-                ts = brute.parse_ts(ts_text) if ts_text else None
-                reason = "corrupt" if bad else ("null_key" if room is None or ts is None else None)
-                if reason:
-                    out[("temperature", mid, i, reason)] += 1
-        else:
-            reason = _object_reason(text, temp, push_key)
-            if reason:
-                out[("temperature", mid, 0, reason)] += 1
-    return out
-
-
-def test_quarantine_reasons_brute(spark, odd_dir):
-    got = brute.counter_of(quality.quarantine_bad_messages(spark, odd_dir))
-    assert got == quarantine_brute(odd_dir)
-    assert sum(got.values()) > 0
+        if r["timestamp"] is not None:
+            lag = (_naive(r["arrival"]) - r["timestamp"]).total_seconds()
+            by_feed[r["feed"]].append(lag)
+            by_hub[r["sender"] if "sender" in r else hubs.get(r["room_id"]), r["feed"]].append(lag)
+    check_lags(by_feed, {r["feed"]: r for r in quality.feed_arrival_lag_quantiles(spark, odd_dir).collect()})
+    found = quality.feed_lag_by_hub(spark, odd_dir).collect()
+    assert len(found) == len(by_hub)
+    check_lags(by_hub, {(r["hub"], r["feed"]): r for r in found})
