@@ -9,15 +9,22 @@ Plan shape: every join keys on the same (room_id, timestamp) pair, so Spark
 hash-partitions each input once and the chained joins reuse that partitioning
 (one shuffle per feed, none between the joins). Where a key is skewed, adaptive
 execution splits its partition and shuffles again if a later join needs it.
+
+``fuse_arriving`` gives the same rows for streams whose parts may come at any time: it
+keeps the parts of each key together, so a stream holds one state row for a key
+where three joins hold one for each part and each partial result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from roomsense.functions.units import to_celsius
 from roomsense.operators.decode import (
-    decode_co2, decode_humidity, decode_light, decode_temperature_csv_messages)
+    decode_co2, decode_humidity, decode_light, decode_pushes, decode_temperature_csv_messages)
 
 KEYS = ["room_id", "timestamp"]
 
@@ -86,3 +93,38 @@ def fuse_sensors(pushes: DataFrame, light_messages: DataFrame,
     """
     return fuse_decoded(decode_humidity(pushes), decode_co2(pushes), decode_light(light_messages),
                         decode_temperature_csv_messages(thermo_messages), unit)
+
+
+def fuse_arriving(pushes: DataFrame, light_messages: DataFrame,
+                  thermo_messages: DataFrame, unit: str = "F") -> DataFrame:
+    """The fusion of streaming feeds without a watermark; run it in update mode.
+
+    Each micro-batch gives the merged rows that hold at least one part of this batch, so
+    every merged row comes once, with its last part, and none is changed later. A part
+    carries the time of its batch, which Spark keeps in the checkpoint: a batch that is
+    run again gives the same rows.
+    """
+    measures = ["humidity", "humidity_ratio", "co2", "light_level", "temperature"]
+
+    def parts(rows: DataFrame, feed: Column) -> DataFrame:
+        carried = [(F.col(m) if m in rows.columns else F.lit(None)).cast("float").alias(m) for m in measures]
+        return keyed(rows.select(*KEYS, F.struct(feed.alias("feed"), F.current_timestamp().alias("batch"), *carried)
+                                 .alias("part")), "part")
+
+    rows = (parts(decode_pushes(pushes), F.col("feed"))
+            .unionByName(parts(decode_light(light_messages), F.lit("light")))
+            .unionByName(parts(decode_temperature_csv_messages(thermo_messages), F.lit("temperature")))
+            .groupBy(*KEYS).agg(F.collect_list("part").alias("parts")))
+    feeds = ["humidity", "co2", "light", "temperature"]
+
+    def parts_of(feed: str) -> Column:
+        return F.filter("parts", lambda part: part["feed"] == F.lit(feed))
+
+    rows = rows.withColumns({f"{feed}_parts": parts_of(feed) for feed in feeds})
+    rows = rows.where(reduce(and_, (F.size(f"{feed}_parts") > 0 for feed in feeds)))
+    for feed in feeds:
+        rows = rows.withColumn(f"{feed}_part", F.explode(f"{feed}_parts"))
+    fresh = reduce(or_, (F.col(f"{feed}_part.batch") == F.current_timestamp() for feed in feeds))
+    return project_merged_schema(rows.where(fresh).select(
+        *KEYS, "humidity_part.humidity", "humidity_part.humidity_ratio", "co2_part.co2",
+        "light_part.light_level", "temperature_part.temperature"), unit)

@@ -26,7 +26,7 @@ from roomsense.sinks.tables import append_new
 from roomsense.sinks.topics import MESSAGE_SCHEMA
 from roomsense.sources import objects, polls, pushes
 from roomsense.streaming.fusion import (
-    FusionSinks, merged_stream, start_fused_sinks, start_preview, state_partitions)
+    FusionSinks, merged_stream, output_mode, start_fused_sinks, start_preview, state_partitions)
 from roomsense.streaming.kafka import topic_feeds
 from roomsense.streaming.landing import (
     FUSION_TABLES, Landing, arrival_cuts, land_wave, prepare_folders, stream_of, waves_of)
@@ -83,7 +83,8 @@ def start_fusion(spark: SparkSession, landing: Landing, out: str, table_schemas:
     ``<out>/preview``, or None), one checkpoint folder for the query.
     ``max_files`` bounds the new files of a feed that one batch takes."""
     streams = {n: stream_of(spark, landing, n, table_schemas[n], max_files) for n in FUSION_TABLES}
-    return _start_merged(spark, merged_stream(streams, watermark), out, preview, query_name, trigger, partitions)
+    return _start_merged(spark, merged_stream(streams, watermark), out, preview, query_name, trigger, partitions,
+                         output_mode(watermark))
 
 
 def start_topic_fusion(spark: SparkSession, topic_root: str, out: str, watermark: str | None = None,
@@ -94,14 +95,14 @@ def start_topic_fusion(spark: SparkSession, topic_root: str, out: str, watermark
     topics = [stream_of(spark, Landing(topic_root), schemas.TOPICS[feed], MESSAGE_SCHEMA, max_files, suffix="/run=*")
               for feed in schemas.FEEDS]
     merged = merged_stream(topic_feeds(*topics), watermark)
-    return _start_merged(spark, merged, out, preview, query_name, trigger, partitions)
+    return _start_merged(spark, merged, out, preview, query_name, trigger, partitions, output_mode(watermark))
 
 
 def _start_merged(spark: SparkSession, merged: DataFrame, out: str, preview: str | None, query_name: str,
-                  trigger: dict | None, partitions: int | None) -> StreamingQuery:
+                  trigger: dict | None, partitions: int | None, mode: str) -> StreamingQuery:
     sinks = FusionSinks(f"{out}/messages", preview, f"{out}/preview")
     with state_partitions(spark, partitions):
-        return start_fused_sinks(merged, sinks, f"{out}/checkpoints/{query_name}", query_name, trigger)
+        return start_fused_sinks(merged, sinks, f"{out}/checkpoints/{query_name}", query_name, trigger, mode)
 
 
 def replay_fusion(spark: SparkSession, tables_dir: str, out: str, waves: int,
@@ -263,7 +264,7 @@ def start_latest_reading(spark: SparkSession, landing: Landing, out: str, table_
     streams = {n: stream_of(spark, landing, n, table_schemas[n], max_files) for n in FUSION_TABLES}
     table = LatestTable(spark, f"{out}/latest")
     writer = (merged_stream(streams).writeStream.queryName("latest_reading_per_room")
-              .outputMode("append").foreachBatch(table.upsert)
+              .outputMode(output_mode()).foreachBatch(table.upsert)
               .option("checkpointLocation", f"{out}/checkpoints/latest"))
     writer = writer.trigger(**trigger) if trigger else writer
     with state_partitions(spark, partitions):
@@ -289,15 +290,20 @@ def start_scoring(spark: SparkSession, landing: Landing, out: str, table_schemas
                   model_path: str, trigger: dict | None = None,
                   partitions: int | None = None, max_files: int | None = None) -> StreamingQuery:
     """Score the merged stream with a saved occupancy model (loaded once) and
-    append the scored rows to a Parquet sink with its own checkpoint."""
+    append the scored rows to ``<out>/scored`` with its own checkpoint. A batch
+    that is run again replaces its own rows."""
     model = occ.load_model(model_path)
+
+    def append_scored(batch: DataFrame, batch_id: int) -> None:
+        occ.predict(model, batch).write.mode("overwrite").parquet(f"{out}/scored/batch={batch_id}")
+
     streams = {n: stream_of(spark, landing, n, table_schemas[n], max_files) for n in FUSION_TABLES}
-    scored = occ.predict(model, merged_stream(streams))
-    writer = (scored.writeStream.queryName("scored_readings").outputMode("append").format("parquet")
+    writer = (merged_stream(streams).writeStream.queryName("scored_readings").outputMode(output_mode())
+              .foreachBatch(append_scored)
               .option("checkpointLocation", f"{out}/checkpoints/scored"))
     writer = writer.trigger(**trigger) if trigger else writer
     with state_partitions(spark, partitions):
-        return writer.start(f"{out}/scored")
+        return writer.start()
 
 
 def score_merged_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -315,7 +321,7 @@ def score_merged_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     q = start_scoring(spark, landing, out, {n: df.schema for n, df in frames.items()}, model_path,
                       partitions=_replay_partitions(spark))
     _drive(frames, landing, arrival_cuts(frames, waves), [q])
-    return spark.read.parquet(f"{out}/scored")
+    return spark.read.parquet(f"{out}/scored").drop("batch")
 
 
 # Periodic ingestion -------------------------------------------------------------

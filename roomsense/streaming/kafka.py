@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roomsense.operators import envelopes
 from roomsense.operators.decode import CO2_ROUTE, HUMIDITY_ROUTE
 from roomsense.schemas import TOPICS
-from roomsense.streaming.fusion import merged_stream, state_partitions
+from roomsense.streaming.fusion import merged_stream, output_mode, state_partitions
 
 TOPIC_ROUTES = {TOPICS["humidity"]: HUMIDITY_ROUTE, TOPICS["co2"]: CO2_ROUTE}
 
@@ -58,7 +58,7 @@ def start_kafka_fusion(spark: SparkSession, servers: str, checkpoint: str, start
     feeds = topic_feeds(streams[TOPICS["humidity"]], streams[TOPICS["co2"]],
                         streams[TOPICS["light"]], streams[TOPICS["temperature"]])
     msgs = envelopes.encode_json_rows(merged_stream(feeds, watermark)).select("value")
-    writer = (msgs.writeStream.queryName(query_name).format("kafka")
+    writer = (msgs.writeStream.queryName(query_name).outputMode(output_mode(watermark)).format("kafka")
               .option("kafka.bootstrap.servers", servers).option("topic", TOPICS["merged"])
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(**trigger) if trigger else writer

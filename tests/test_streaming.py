@@ -128,3 +128,10 @@ def test_latest_table_keeps_newest_and_replays_idempotently(spark, scratch_dir):
     got = {r["room_id"]: (r["date"], r["Temperature"]) for r in table.read().collect()}
     assert got == {"a": (t2, 20.0), "b": (t2, 21.0)}
     assert table.table.versions() == [0, 1]
+
+
+def test_all_parts_of_a_room_and_minute_share_one_state_row(spark, tiny_dir, scratch_dir):
+    keys = {(r["room_id"], r["timestamp"]) for r in brute.decoded_long(tiny_dir)
+            if r["room_id"] is not None and r["timestamp"] is not None}
+    progress = jobs.replay_fusion(spark, tiny_dir, scratch_dir, 2, None, None)
+    assert sum(op["numRowsTotal"] for op in progress["stateOperators"]) == len(keys)
