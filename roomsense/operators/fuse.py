@@ -104,27 +104,29 @@ def fuse_arriving(pushes: DataFrame, light_messages: DataFrame,
     carries the time of its batch, which Spark keeps in the checkpoint: a batch that is
     run again gives the same rows.
     """
-    measures = ["humidity", "humidity_ratio", "co2", "light_level", "temperature"]
-
-    def parts(rows: DataFrame, feed: Column) -> DataFrame:
-        carried = [(F.col(m) if m in rows.columns else F.lit(None)).cast("float").alias(m) for m in measures]
-        return keyed(rows.select(*KEYS, F.struct(feed.alias("feed"), F.current_timestamp().alias("batch"), *carried)
-                                 .alias("part")), "part")
-
-    rows = (parts(decode_pushes(pushes), F.col("feed"))
-            .unionByName(parts(decode_light(light_messages), F.lit("light")))
-            .unionByName(parts(decode_temperature_csv_messages(thermo_messages), F.lit("temperature")))
-            .groupBy(*KEYS).agg(F.collect_list("part").alias("parts")))
-    feeds = ["humidity", "co2", "light", "temperature"]
-
-    def parts_of(feed: str) -> Column:
+    humidity, co2, light, temperature = range(4)
+
+    def parts(rows: DataFrame, feed: Column, value: Column, ratio: Column | None = None) -> DataFrame:
+        ratio = F.lit(None).cast("float") if ratio is None else ratio
+        part = F.struct(feed.alias("feed"), F.current_timestamp().alias("batch"), value.alias("value"), ratio.alias("ratio"))
+        return keyed(rows.select(*KEYS, part.alias("part")), "part")
+
+    pushed = F.when(F.col("feed") == F.lit("humidity"), F.lit(humidity)).otherwise(F.lit(co2))
+    rows = (parts(decode_pushes(pushes), pushed, F.coalesce("humidity", "co2"), F.col("humidity_ratio"))
+            .unionByName(parts(decode_light(light_messages), F.lit(light), F.col("light_level")))
+            .unionByName(parts(decode_temperature_csv_messages(thermo_messages), F.lit(temperature), F.col("temperature")))
+            # Parts of a key lie in different feeds, so lists made before the shuffle would hold one part each.
+            .repartition(*KEYS).groupBy(*KEYS).agg(F.collect_list("part").alias("parts")))
+    feeds = {"h": humidity, "c": co2, "l": light, "t": temperature}
+
+    def parts_of(feed: int) -> Column:
         return F.filter("parts", lambda part: part["feed"] == F.lit(feed))
 
-    rows = rows.withColumns({f"{feed}_parts": parts_of(feed) for feed in feeds})
-    rows = rows.where(reduce(and_, (F.size(f"{feed}_parts") > 0 for feed in feeds)))
-    for feed in feeds:
-        rows = rows.withColumn(f"{feed}_part", F.explode(f"{feed}_parts"))
-    fresh = reduce(or_, (F.col(f"{feed}_part.batch") == F.current_timestamp() for feed in feeds))
+    rows = rows.withColumns({f"{name}_parts": parts_of(feed) for name, feed in feeds.items()})
+    rows = rows.where(reduce(and_, (F.size(f"{name}_parts") > 0 for name in feeds)))
+    for name in feeds:
+        rows = rows.withColumn(name, F.explode(f"{name}_parts"))
+    fresh = reduce(or_, (F.col(f"{name}.batch") == F.current_timestamp() for name in feeds))
     return project_merged_schema(rows.where(fresh).select(
-        *KEYS, "humidity_part.humidity", "humidity_part.humidity_ratio", "co2_part.co2",
-        "light_part.light_level", "temperature_part.temperature"), unit)
+        *KEYS, F.col("h.value").alias("humidity"), F.col("h.ratio").alias("humidity_ratio"), F.col("c.value").alias("co2"),
+        F.col("l.value").alias("light_level"), F.col("t.value").alias("temperature")), unit)

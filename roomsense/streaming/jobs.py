@@ -10,6 +10,7 @@ is consumed, stops them and returns what the sinks committed, read back.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -57,11 +58,27 @@ def _replay_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _drive(frames: dict[str, DataFrame], landing: Landing, cuts, queries: list[StreamingQuery]) -> None:
-    """Land each wave, then let every query consume it; always stop them.
+def _drive_merged(frames: dict[str, DataFrame], landing: Landing, waves: int,
+                  start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Land the first wave of every feed, start the query on it, then drive the query through the others.
+
+    The first wave is often the largest. As the query meets it whole, the parts of a room and minute
+    come in one batch, and their state is written once and not once for each feed.
+    """
+    first, *others = waves_of(arrival_cuts(frames, waves))
+    land_wave(frames, landing, *first)
+    query = start()
+    _drive(frames, landing, others, [query])
+    return query
+
+
+def _drive(frames: dict[str, DataFrame], landing: Landing, bounds: list[tuple], queries: list[StreamingQuery]) -> None:
+    """Let every query consume what has landed, then each further wave; always stop them.
     Each query's last progress report stays readable after the stop."""
     try:
-        for lower, upper in waves_of(cuts):
+        for q in queries:
+            q.processAllAvailable()
+        for lower, upper in bounds:
             land_wave(frames, landing, lower, upper)
             for q in queries:
                 q.processAllAvailable()
@@ -77,14 +94,16 @@ def _drive(frames: dict[str, DataFrame], landing: Landing, cuts, queries: list[S
 def start_fusion(spark: SparkSession, landing: Landing, out: str, table_schemas: dict,
                  watermark: str | None = None, preview: str | None = "console",
                  query_name: str = "merged_readings", trigger: dict | None = None,
-                 partitions: int | None = None, max_files: int | None = None) -> StreamingQuery:
+                 partitions: int | None = None, max_files: int | None = None,
+                 count_state: bool = True) -> StreamingQuery:
     """Start the streaming fusion under ``query_name``: JSON messages in
     ``<out>/messages`` and an append-mode preview ('console', 'parquet' at
     ``<out>/preview``, or None), one checkpoint folder for the query.
-    ``max_files`` bounds the new files of a feed that one batch takes."""
+    ``max_files`` bounds the new files of a feed that one batch takes; ``count_state``
+    puts the rows in state into the progress reports."""
     streams = {n: stream_of(spark, landing, n, table_schemas[n], max_files) for n in FUSION_TABLES}
     return _start_merged(spark, merged_stream(streams, watermark), out, preview, query_name, trigger, partitions,
-                         output_mode(watermark))
+                         output_mode(watermark), count_state)
 
 
 def start_topic_fusion(spark: SparkSession, topic_root: str, out: str, watermark: str | None = None,
@@ -99,26 +118,26 @@ def start_topic_fusion(spark: SparkSession, topic_root: str, out: str, watermark
 
 
 def _start_merged(spark: SparkSession, merged: DataFrame, out: str, preview: str | None, query_name: str,
-                  trigger: dict | None, partitions: int | None, mode: str) -> StreamingQuery:
+                  trigger: dict | None, partitions: int | None, mode: str, count_state: bool = True) -> StreamingQuery:
     sinks = FusionSinks(f"{out}/messages", preview, f"{out}/preview")
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions, count_state):
         return start_fused_sinks(merged, sinks, f"{out}/checkpoints/{query_name}", query_name, trigger, mode)
 
 
 def replay_fusion(spark: SparkSession, tables_dir: str, out: str, waves: int,
-                  watermark: str | None, preview: str | None) -> dict:
+                  watermark: str | None, preview: str | None, count_state: bool = True) -> dict:
     """Replay the fusion feeds in ``waves`` arrival-time waves through
-    ``start_fusion``; returns the query's last progress report (state-store
-    sizes are under ``stateOperators``)."""
+    ``start_fusion``; returns the query's last progress report (with ``count_state``,
+    state-store sizes are under ``stateOperators``)."""
     frames = _frames(spark, tables_dir, FUSION_TABLES)
     landing = Landing(f"{out}/landing")
-    prepare_folders(spark, frames, landing)
-    query = start_fusion(spark, landing, out, {n: df.schema for n, df in frames.items()},
-                         watermark, preview, partitions=_replay_partitions(spark))
-    _drive(frames, landing, arrival_cuts(frames, waves), [query])
+    query = _drive_merged(frames, landing, waves, lambda: start_fusion(
+        spark, landing, out, {n: df.schema for n, df in frames.items()}, watermark, preview,
+        partitions=_replay_partitions(spark), count_state=count_state))
     progress = query.lastProgress or {}
-    states = progress.get("stateOperators", [])
-    log.info("fusion state rows after replay: %s", [op.get("numRowsTotal") for op in states])
+    if count_state:
+        states = progress.get("stateOperators", [])
+        log.info("fusion state rows after replay: %s", [op.get("numRowsTotal") for op in states])
     return progress
 
 
@@ -127,7 +146,7 @@ def stream_fuse_sensors(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Replay the feeds as streams and fuse them without a watermark; returns
     the merged rows decoded from the message sink."""
     out = _out(spark, out_dir, "stream-fusion")
-    replay_fusion(spark, tables_dir, out, waves, None, "parquet")
+    replay_fusion(spark, tables_dir, out, waves, None, "parquet", count_state=False)
     return read_merged_messages(spark, f"{out}/messages")
 
 
@@ -135,14 +154,14 @@ def sink_merged_topic(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Merged rows written as keyless JSON messages under a checkpoint,
     decoded again from the message folder."""
     out = _out(spark, out_dir, "merged-topic")
-    replay_fusion(spark, tables_dir, out, DEFAULT_WAVES, None, None)
+    replay_fusion(spark, tables_dir, out, DEFAULT_WAVES, None, None, count_state=False)
     return read_merged_messages(spark, f"{out}/messages")
 
 
 def sink_preview(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The rows the append-mode preview sink received (Parquet preview)."""
     out = _out(spark, out_dir, "preview")
-    replay_fusion(spark, tables_dir, out, DEFAULT_WAVES, None, "parquet")
+    replay_fusion(spark, tables_dir, out, DEFAULT_WAVES, None, "parquet", count_state=False)
     return spark.read.parquet(f"{out}/preview").select(*schemas.MERGED_COLUMNS)
 
 
@@ -172,7 +191,7 @@ def stream_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     for lower, upper in waves_of(cuts):
         land_wave(frames, landing, lower, upper)
         start_fusion(spark, landing, out, table_schemas, preview=None, trigger=AVAILABLE_NOW,
-                     partitions=_replay_partitions(spark)).awaitTermination()
+                     partitions=_replay_partitions(spark), count_state=False).awaitTermination()
     return read_merged_messages(spark, f"{out}/messages")
 
 
@@ -239,7 +258,7 @@ def stream_inspect_feeds(spark: SparkSession, tables_dir: str, out_dir: str | No
     landing = Landing(f"{out}/landing")
     prepare_folders(spark, frames, landing)
     queries = start_inspection(spark, landing, out, {n: df.schema for n, df in frames.items()}, "parquet")
-    _drive(frames, landing, arrival_cuts(frames, waves), list(queries.values()))
+    _drive(frames, landing, waves_of(arrival_cuts(frames, waves)), list(queries.values()))
     for feed, q in queries.items():
         log.info("%s: %d progress reports", q.name, len(q.recentProgress))
 
@@ -258,7 +277,7 @@ def stream_inspect_feeds(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def start_latest_reading(spark: SparkSession, landing: Landing, out: str, table_schemas: dict,
                          trigger: dict | None = None, partitions: int | None = None,
-                         max_files: int | None = None) -> StreamingQuery:
+                         max_files: int | None = None, count_state: bool = True) -> StreamingQuery:
     """Keep a latest-reading table keyed by room_id up to date from the
     merged stream (upsert per micro-batch)."""
     streams = {n: stream_of(spark, landing, n, table_schemas[n], max_files) for n in FUSION_TABLES}
@@ -267,7 +286,7 @@ def start_latest_reading(spark: SparkSession, landing: Landing, out: str, table_
               .outputMode(output_mode()).foreachBatch(table.upsert)
               .option("checkpointLocation", f"{out}/checkpoints/latest"))
     writer = writer.trigger(**trigger) if trigger else writer
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions, count_state):
         return writer.start()
 
 
@@ -277,10 +296,9 @@ def stream_latest_reading_per_room(spark: SparkSession, tables_dir: str, out_dir
     out = _out(spark, out_dir, "latest-reading")
     frames = _frames(spark, tables_dir, FUSION_TABLES)
     landing = Landing(f"{out}/landing")
-    prepare_folders(spark, frames, landing)
-    q = start_latest_reading(spark, landing, out, {n: df.schema for n, df in frames.items()},
-                             partitions=_replay_partitions(spark))
-    _drive(frames, landing, arrival_cuts(frames, waves), [q])
+    _drive_merged(frames, landing, waves, lambda: start_latest_reading(
+        spark, landing, out, {n: df.schema for n, df in frames.items()}, partitions=_replay_partitions(spark),
+        count_state=False))
     return LatestTable(spark, f"{out}/latest").read()
 
 
@@ -288,7 +306,8 @@ def stream_latest_reading_per_room(spark: SparkSession, tables_dir: str, out_dir
 
 def start_scoring(spark: SparkSession, landing: Landing, out: str, table_schemas: dict,
                   model_path: str, trigger: dict | None = None,
-                  partitions: int | None = None, max_files: int | None = None) -> StreamingQuery:
+                  partitions: int | None = None, max_files: int | None = None,
+                  count_state: bool = True) -> StreamingQuery:
     """Score the merged stream with a saved occupancy model (loaded once) and
     append the scored rows to ``<out>/scored`` with its own checkpoint. A batch
     that is run again replaces its own rows."""
@@ -302,7 +321,7 @@ def start_scoring(spark: SparkSession, landing: Landing, out: str, table_schemas
               .foreachBatch(append_scored)
               .option("checkpointLocation", f"{out}/checkpoints/scored"))
     writer = writer.trigger(**trigger) if trigger else writer
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions, count_state):
         return writer.start()
 
 
@@ -317,10 +336,9 @@ def score_merged_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
         train_occupancy_job(spark, tables_dir, model_path)
     frames = _frames(spark, tables_dir, FUSION_TABLES)
     landing = Landing(f"{out}/landing")
-    prepare_folders(spark, frames, landing)
-    q = start_scoring(spark, landing, out, {n: df.schema for n, df in frames.items()}, model_path,
-                      partitions=_replay_partitions(spark))
-    _drive(frames, landing, arrival_cuts(frames, waves), [q])
+    _drive_merged(frames, landing, waves, lambda: start_scoring(
+        spark, landing, out, {n: df.schema for n, df in frames.items()}, model_path,
+        partitions=_replay_partitions(spark), count_state=False))
     return spark.read.parquet(f"{out}/scored").drop("batch")
 
 
@@ -397,7 +415,7 @@ def source_topic_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     rows = topic_stream(spark, landing, table, frames[table].schema, start)
     q = (rows.writeStream.queryName(f"{TOPIC_TABLES[table]}_raw").format("parquet")
          .option("checkpointLocation", f"{out}/checkpoints/raw").start(f"{out}/raw"))
-    _drive(frames, landing, arrival_cuts(frames, DEFAULT_WAVES), [q])
+    _drive(frames, landing, waves_of(arrival_cuts(frames, DEFAULT_WAVES)), [q])
     return spark.read.parquet(f"{out}/raw")
 
 

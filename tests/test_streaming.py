@@ -2,8 +2,10 @@
 latest-reading upserts, periodic ingestion and the raw topic source."""
 
 from datetime import timedelta
+from pathlib import Path
 
 from roomsense.plans import fusion, ingest
+from roomsense.sinks.messages import read_merged_messages
 from roomsense.streaming import jobs
 from tests import brute
 
@@ -135,3 +137,9 @@ def test_all_parts_of_a_room_and_minute_share_one_state_row(spark, tiny_dir, scr
             if r["room_id"] is not None and r["timestamp"] is not None}
     progress = jobs.replay_fusion(spark, tiny_dir, scratch_dir, 2, None, None)
     assert sum(op["numRowsTotal"] for op in progress["stateOperators"]) == len(keys)
+
+
+def test_the_feeds_of_the_first_wave_share_one_batch(spark, tiny_dir, scratch_dir):
+    jobs.replay_fusion(spark, tiny_dir, scratch_dir, 1, None, None, count_state=False)
+    assert [folder.name for folder in Path(scratch_dir, "messages").iterdir()] == ["batch=0"]
+    assert brute.counter_of(read_merged_messages(spark, f"{scratch_dir}/messages"), MERGED) == brute.fused(tiny_dir)
