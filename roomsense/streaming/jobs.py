@@ -10,6 +10,7 @@ is consumed, stops them and returns what the sinks committed, read back.
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -27,7 +28,7 @@ from roomsense.sinks.tables import append_new
 from roomsense.sinks.topics import MESSAGE_SCHEMA
 from roomsense.sources import objects, polls, pushes
 from roomsense.streaming.fusion import (
-    FusionSinks, merged_stream, output_mode, start_fused_sinks, start_preview, state_partitions)
+    FusionSinks, followed_by, merged_stream, output_mode, start_fused_sinks, start_preview, state_partitions)
 from roomsense.streaming.kafka import topic_feeds
 from roomsense.streaming.landing import (
     FUSION_TABLES, Landing, arrival_cuts, land_wave, prepare_folders, stream_of, waves_of)
@@ -59,16 +60,26 @@ def _replay_partitions(spark: SparkSession) -> int:
 
 
 def _drive_merged(frames: dict[str, DataFrame], landing: Landing, waves: int,
-                  start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    """Land the first wave of every feed, start the query on it, then drive the query through the others.
+                  start: Callable[[Callable[[], None]], StreamingQuery]) -> StreamingQuery:
+    """Land the first wave of every feed and start the query on it; each further wave lands while the
+    query handles the one before. ``start`` gets what the query has to call after every batch.
 
-    The first wave is often the largest. As the query meets it whole, the parts of a room and minute
-    come in one batch, and their state is written once and not once for each feed.
+    A query looks for new files between batches only, so it meets each wave whole: the parts of a room
+    and minute come in one batch, and their state is read and written once and not once for each feed.
     """
-    first, *others = waves_of(arrival_cuts(frames, waves))
-    land_wave(frames, landing, *first)
-    query = start()
-    _drive(frames, landing, others, [query])
+    bounds = deque(waves_of(arrival_cuts(frames, waves)))
+
+    def land_next() -> None:
+        if bounds:
+            land_wave(frames, landing, *bounds.popleft())
+
+    land_next()
+    query = start(land_next)
+    try:
+        query.processAllAvailable()
+        log.info("query %s: %s", query.name, query.status)
+    finally:
+        query.stop()
     return query
 
 
@@ -95,15 +106,15 @@ def start_fusion(spark: SparkSession, landing: Landing, out: str, table_schemas:
                  watermark: str | None = None, preview: str | None = "console",
                  query_name: str = "merged_readings", trigger: dict | None = None,
                  partitions: int | None = None, max_files: int | None = None,
-                 count_state: bool = True) -> StreamingQuery:
+                 count_state: bool = True, after_batch: Callable[[], None] | None = None) -> StreamingQuery:
     """Start the streaming fusion under ``query_name``: JSON messages in
     ``<out>/messages`` and an append-mode preview ('console', 'parquet' at
     ``<out>/preview``, or None), one checkpoint folder for the query.
     ``max_files`` bounds the new files of a feed that one batch takes; ``count_state``
-    puts the rows in state into the progress reports."""
+    puts the rows in state into the progress reports; ``after_batch`` is called once a batch is written."""
     streams = {n: stream_of(spark, landing, n, table_schemas[n], max_files) for n in FUSION_TABLES}
     return _start_merged(spark, merged_stream(streams, watermark), out, preview, query_name, trigger, partitions,
-                         output_mode(watermark), count_state)
+                         output_mode(watermark), count_state, after_batch)
 
 
 def start_topic_fusion(spark: SparkSession, topic_root: str, out: str, watermark: str | None = None,
@@ -118,8 +129,9 @@ def start_topic_fusion(spark: SparkSession, topic_root: str, out: str, watermark
 
 
 def _start_merged(spark: SparkSession, merged: DataFrame, out: str, preview: str | None, query_name: str,
-                  trigger: dict | None, partitions: int | None, mode: str, count_state: bool = True) -> StreamingQuery:
-    sinks = FusionSinks(f"{out}/messages", preview, f"{out}/preview")
+                  trigger: dict | None, partitions: int | None, mode: str, count_state: bool = True,
+                  after_batch: Callable[[], None] | None = None) -> StreamingQuery:
+    sinks = followed_by(FusionSinks(f"{out}/messages", preview, f"{out}/preview"), after_batch)
     with state_partitions(spark, partitions, count_state):
         return start_fused_sinks(merged, sinks, f"{out}/checkpoints/{query_name}", query_name, trigger, mode)
 
@@ -131,9 +143,9 @@ def replay_fusion(spark: SparkSession, tables_dir: str, out: str, waves: int,
     state-store sizes are under ``stateOperators``)."""
     frames = _frames(spark, tables_dir, FUSION_TABLES)
     landing = Landing(f"{out}/landing")
-    query = _drive_merged(frames, landing, waves, lambda: start_fusion(
+    query = _drive_merged(frames, landing, waves, lambda land_next: start_fusion(
         spark, landing, out, {n: df.schema for n, df in frames.items()}, watermark, preview,
-        partitions=_replay_partitions(spark), count_state=count_state))
+        partitions=_replay_partitions(spark), count_state=count_state, after_batch=land_next))
     progress = query.lastProgress or {}
     if count_state:
         states = progress.get("stateOperators", [])
@@ -277,13 +289,14 @@ def stream_inspect_feeds(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def start_latest_reading(spark: SparkSession, landing: Landing, out: str, table_schemas: dict,
                          trigger: dict | None = None, partitions: int | None = None,
-                         max_files: int | None = None, count_state: bool = True) -> StreamingQuery:
+                         max_files: int | None = None, count_state: bool = True,
+                         after_batch: Callable[[], None] | None = None) -> StreamingQuery:
     """Keep a latest-reading table keyed by room_id up to date from the
     merged stream (upsert per micro-batch)."""
     streams = {n: stream_of(spark, landing, n, table_schemas[n], max_files) for n in FUSION_TABLES}
     table = LatestTable(spark, f"{out}/latest")
     writer = (merged_stream(streams).writeStream.queryName("latest_reading_per_room")
-              .outputMode(output_mode()).foreachBatch(table.upsert)
+              .outputMode(output_mode()).foreachBatch(followed_by(table.upsert, after_batch))
               .option("checkpointLocation", f"{out}/checkpoints/latest"))
     writer = writer.trigger(**trigger) if trigger else writer
     with state_partitions(spark, partitions, count_state):
@@ -296,9 +309,9 @@ def stream_latest_reading_per_room(spark: SparkSession, tables_dir: str, out_dir
     out = _out(spark, out_dir, "latest-reading")
     frames = _frames(spark, tables_dir, FUSION_TABLES)
     landing = Landing(f"{out}/landing")
-    _drive_merged(frames, landing, waves, lambda: start_latest_reading(
+    _drive_merged(frames, landing, waves, lambda land_next: start_latest_reading(
         spark, landing, out, {n: df.schema for n, df in frames.items()}, partitions=_replay_partitions(spark),
-        count_state=False))
+        count_state=False, after_batch=land_next))
     return LatestTable(spark, f"{out}/latest").read()
 
 
@@ -307,7 +320,7 @@ def stream_latest_reading_per_room(spark: SparkSession, tables_dir: str, out_dir
 def start_scoring(spark: SparkSession, landing: Landing, out: str, table_schemas: dict,
                   model_path: str, trigger: dict | None = None,
                   partitions: int | None = None, max_files: int | None = None,
-                  count_state: bool = True) -> StreamingQuery:
+                  count_state: bool = True, after_batch: Callable[[], None] | None = None) -> StreamingQuery:
     """Score the merged stream with a saved occupancy model (loaded once) and
     append the scored rows to ``<out>/scored`` with its own checkpoint. A batch
     that is run again replaces its own rows."""
@@ -318,7 +331,7 @@ def start_scoring(spark: SparkSession, landing: Landing, out: str, table_schemas
 
     streams = {n: stream_of(spark, landing, n, table_schemas[n], max_files) for n in FUSION_TABLES}
     writer = (merged_stream(streams).writeStream.queryName("scored_readings").outputMode(output_mode())
-              .foreachBatch(append_scored)
+              .foreachBatch(followed_by(append_scored, after_batch))
               .option("checkpointLocation", f"{out}/checkpoints/scored"))
     writer = writer.trigger(**trigger) if trigger else writer
     with state_partitions(spark, partitions, count_state):
@@ -336,9 +349,9 @@ def score_merged_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
         train_occupancy_job(spark, tables_dir, model_path)
     frames = _frames(spark, tables_dir, FUSION_TABLES)
     landing = Landing(f"{out}/landing")
-    _drive_merged(frames, landing, waves, lambda: start_scoring(
+    _drive_merged(frames, landing, waves, lambda land_next: start_scoring(
         spark, landing, out, {n: df.schema for n, df in frames.items()}, model_path,
-        partitions=_replay_partitions(spark), count_state=False))
+        partitions=_replay_partitions(spark), count_state=False, after_batch=land_next))
     return spark.read.parquet(f"{out}/scored").drop("batch")
 
 

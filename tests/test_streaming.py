@@ -143,3 +143,9 @@ def test_the_feeds_of_the_first_wave_share_one_batch(spark, tiny_dir, scratch_di
     jobs.replay_fusion(spark, tiny_dir, scratch_dir, 1, None, None, count_state=False)
     assert [folder.name for folder in Path(scratch_dir, "messages").iterdir()] == ["batch=0"]
     assert brute.counter_of(read_merged_messages(spark, f"{scratch_dir}/messages"), MERGED) == brute.fused(tiny_dir)
+
+
+def test_each_later_wave_comes_in_one_batch_too(spark, tiny_dir, scratch_dir):
+    jobs.replay_fusion(spark, tiny_dir, scratch_dir, 3, None, None, count_state=False)
+    assert sorted(folder.name for folder in Path(scratch_dir, "messages").iterdir()) == ["batch=0", "batch=1", "batch=2"]
+    assert brute.counter_of(read_merged_messages(spark, f"{scratch_dir}/messages"), MERGED) == brute.fused(tiny_dir)
