@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from roomsense import schemas
-from roomsense.functions.jsonio import JSON_READ_OPTIONS
+from roomsense.functions.jsonio import JSON_READ_OPTIONS, parse_timestamp_text
 from roomsense.operators import envelopes
 
 
@@ -20,9 +21,13 @@ def write_merged_messages(merged: DataFrame, folder: str) -> None:
 
 
 def decode_merged_messages(messages: DataFrame) -> DataFrame:
-    """Merged rows parsed from message texts in ``value`` (omitted fields null)."""
-    parsed = F.from_json(F.col("value"), schemas.MERGED, JSON_READ_OPTIONS)
-    return messages.select(parsed.alias("m")).select("m.*")
+    """Merged rows parsed from message texts in ``value`` (omitted fields null).
+
+    ``date`` is read as text first: a cast is much faster than the parser's pattern for times.
+    """
+    texts = T.StructType([T.StructField("date", T.StringType()), *(f for f in schemas.MERGED.fields if f.name != "date")])
+    parsed = F.from_json(F.col("value"), texts, JSON_READ_OPTIONS)
+    return messages.select(parsed.alias("m")).select("m.*").withColumn("date", parse_timestamp_text("date"))
 
 
 def read_merged_messages(spark: SparkSession, folder: str) -> DataFrame:
