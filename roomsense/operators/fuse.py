@@ -116,7 +116,8 @@ def fuse_arriving(pushes: DataFrame, light_messages: DataFrame,
             .unionByName(parts(decode_light(light_messages), F.lit(light), F.col("light_level")))
             .unionByName(parts(decode_temperature_csv_messages(thermo_messages), F.lit(temperature), F.col("temperature")))
             # Parts of a key lie in different feeds, so lists made before the shuffle would hold one part each.
-            .repartition(*KEYS).groupBy(*KEYS).agg(F.collect_list("part").alias("parts")))
+            # Times sort faster than ids of rooms, which begin alike.
+            .repartition("timestamp", "room_id").groupBy("timestamp", "room_id").agg(F.collect_list("part").alias("parts")))
     feeds = {"h": humidity, "c": co2, "l": light, "t": temperature}
 
     def parts_of(feed: int) -> Column:
