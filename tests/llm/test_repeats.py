@@ -91,6 +91,41 @@ def test_near_duplicates(documents):
     assert len(set(group.values())) < len(group)
 
 
+@pytest.mark.parametrize("held, streamed", [(1024, 1024), (3, 2)])
+def test_near_duplicates_in_blocks(spark, monkeypatch, held, streamed):
+    """Chains of near copies that also share a passage, a repeated id and rows without id or text."""
+    monkeypatch.setattr(jaccard, "HELD", held)
+    monkeypatch.setattr(jaccard, "STREAMED", streamed)
+    rng = np.random.default_rng(3)
+    common, rows = [f"c{k}" for k in range(40)], [(None, "a b c d e f"), (900, None), (900, "x y z"), (901, "x y z")]
+    for family in range(6):
+        own = [f"f{family}w{k}" for k in range(10 + 4 * family)]
+        for step in range(5):
+            own[rng.integers(len(own))] = f"n{family}s{step}"
+            rows.append((family + 10 * step, " ".join(common + own)))
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows[4:]}
+    group = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = jaccard.link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == group | {None: None, 900: 900, 901: 900}
+    assert len(found) == len(rows) and 1 < len(set(group.values())) < len(group)
+
+
+def test_each_text_of_a_small_cluster_is_fetched_once(spark):
+    """Members of several sizes and groups share one cell, in which each stands once."""
+    clusters = spark.createDataFrame(
+        [((0, 0, 100), (n, n, 60 + 10 * n)) for n in range(1, 9)],
+        "lead struct<node: long, sign: long, size: int>, member struct<node: long, sign: long, size: int>")
+    groups = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
+    cells = jaccard._outside_largest_group(clusters, groups, 75).collect()
+    assert sorted(r["node"] for r in cells) == list(range(1, 9))
+    assert len({r["cell"] for r in cells}) == 1
+
+
 def test_suffix_array_and_common_prefixes():
     rng = np.random.default_rng(0)
     for _ in range(300):
