@@ -246,6 +246,24 @@ def test_wrap_light_message_one_row_per_element(spark, odd_dir):
     assert out.where("pos < 1").count() == 0
 
 
+def test_wrap_light_message_converts_each_array_once(spark):
+    """Odd bodies made up for the test: null, broken, an error, no or null readings, and a repeated poll."""
+    from datetime import datetime
+    from roomsense.operators.envelopes import wrap_light_message
+    from roomsense.sources.polls import ingest_light_responses
+    at = datetime(2026, 3, 5, 10)
+    good = '{"room_id": "x", "measurements": [{"timestamp": "2026-03-05T10:00:00", "light_level": 7}, null, 5]}'
+    bodies = [(1, "a", good), (1, "a", good), (2, None, good), (3, "b", None), (4, "b", "{broken"), (5, "b", '{"error": "no room"}'),
+              (6, "b", '{"measurements": []}'), (7, "b", '{"measurements": null}'), (8, "b", '{"measurements": "none"}')]
+    polls = spark.createDataFrame([(n, room, at, body) for n, room, body in bodies],
+                                  "poll_id long, room_id string, polled_at timestamp, body string")
+    out = wrap_light_message(ingest_light_responses(polls))
+    want = [(n, pos, room, reading) for n, room in [(1, "a"), (1, "a"), (2, None)]
+            for pos, reading in enumerate([(at, 7.0), None, None], 1)]
+    assert sorted(map(str, ((r[0], r[1], r[2], r[3] and tuple(r[3])) for r in out.collect()))) == sorted(map(str, want))
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("transform(") == 1
+
+
 def test_reports_from_stored_decoded_readings(spark, odd_dir, scratch_dir):
     from roomsense.operators import dedup, reports
     from roomsense.plans import quality
